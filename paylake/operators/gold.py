@@ -78,3 +78,12 @@ def hourly_fraud_rate(silver: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("payments"), F.count_if(_flagged()).alias("flagged"))
         .withColumn("flagged_rate", F.col("flagged") / F.col("payments"))
     )
+
+
+def rule_vs_label(silver: DataFrame) -> DataFrame:
+    """How many payments the emptied-balance rule and the label catch, alone and together."""
+    from paylake.functions import label_hit_col, rule_hit_col
+
+    return silver.groupBy(rule_hit_col().alias("rule_hit"), label_hit_col().alias("label_hit")).agg(
+        F.count(F.lit(1)).alias("payments")
+    )
