@@ -50,3 +50,12 @@ def write_read(df: DataFrame, spark: SparkSession, job: str, name: str) -> DataF
     path = f"{run_dir(spark, job)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def job_database(spark: SparkSession, job: str) -> str:
+    """A catalog database of this run's own, located in the run's shared folder."""
+    from paylake.sources.managed import ensure_database
+
+    root = run_dir(spark, job)
+    name = f"paylake_{job}_{root.rsplit('/', 1)[-1]}"
+    return ensure_database(spark, name, f"{root}/db")
