@@ -173,3 +173,23 @@ SELECT coalesce(type IN ('TRANSFER', 'CASH_OUT') AND new_balance = 0 AND amount
        coalesce(is_fraud = 1, false) AS label_hit, count(*) AS payments
 FROM silver GROUP BY 1, 2
 """
+
+
+def fraud_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the fraud model; report its held-out quality."""
+    from paylake.config import run_dir
+    from paylake.operators import fraud_model
+
+    path = f"{run_dir(spark, 'fraud_model')}/model"
+    return fraud_model.train(c.silver(spark, tables_dir), path)
+
+
+def fraud_model_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train (and save) the model, then score every distinct payment with the stored model."""
+    from paylake.config import run_dir
+    from paylake.operators import fraud_model
+
+    path = f"{run_dir(spark, 'fraud_model')}/model"
+    silver = c.silver(spark, tables_dir)
+    fraud_model.train(silver, path).collect()
+    return fraud_model.score(path, silver)

@@ -179,3 +179,90 @@ LAKE_TYPES_SQL = """
 SELECT transaction_id, account_id, strftime(date, '%Y-%m-%d') AS date, description, amount
 FROM bank_transactions
 """
+
+
+def _quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paylake.operators import quality
+
+    silver = c.silver(spark, tables_dir)
+    checks = quality.default_checks(silver, fraud_alerts(silver), gold.gold_daily_volume(silver))
+    return quality.quality_report(checks)
+
+
+def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality(spark, tables_dir)
+
+
+def quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paylake.operators import quality
+
+    return quality.quality_summary(_quality(spark, tables_dir))
+
+
+QUALITY_REPORT_SQL = SILVER_PAYMENTS_SQL + """
+, g AS (""" + GOLD_DAILY_VOLUME_SQL.replace(SILVER_PAYMENTS_SQL, "") + """)
+SELECT 'row_count' AS check_name, 'payments' AS table_name, count(*) > 0 AS passed, count(*) AS value FROM silver
+UNION ALL
+SELECT 'amount_positive', 'payments', count(*) FILTER (WHERE amount <= 0) = 0, count(*) FILTER (WHERE amount <= 0)
+FROM silver
+UNION ALL
+SELECT 'fraud_alerts_present', 'fraud_alerts', true, count(*) FROM silver WHERE fraud_flag = 'Yes'
+UNION ALL
+SELECT 'gold_daily_volume', 'gold_daily_volume', count(*) > 0, count(*) FROM g
+"""
+
+QUALITY_SUMMARY_SQL = (
+    "SELECT count(*) FILTER (WHERE passed) AS quality_passed, count(*) AS quality_total FROM ("
+    + QUALITY_REPORT_SQL
+    + ") r"
+)
+
+
+def medallion_managed_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the managed-table medallion job twice; the rerun replaces, so counts are unchanged."""
+    from paylake.plans.medallion import run_medallion
+
+    db = c.job_database(spark, "medallion")
+    run_medallion(spark, db, c.raw_payments(spark, tables_dir), c.accounts(spark, tables_dir)).collect()
+    return run_medallion(spark, db, c.raw_payments(spark, tables_dir), c.accounts(spark, tables_dir))
+
+
+def lakehouse_batch_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily batch with a publication root and an embedded warehouse configured."""
+    import datetime as dt
+
+    from paylake.config import run_dir
+    from paylake.plans.batch_run import BatchConfig, run_batch
+    from paylake.sources.warehouse import derby
+
+    root = run_dir(spark, "lakehouse_batch_run")
+    cfg = BatchConfig(
+        lake_root=f"{root}/lake",
+        index_dir=f"{root}/index",
+        as_of=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
+        publish_root=f"{root}/publish",
+        warehouse=derby(f"{root}/warehouse"),
+    )
+    return run_batch(
+        spark,
+        cfg,
+        c.raw_payments(spark, tables_dir),
+        c.accounts(spark, tables_dir),
+        c.bank_transactions(spark, tables_dir),
+        c.policy_docs(spark, tables_dir),
+    )
+
+
+MEDALLION_MANAGED_TABLES_SQL = GOLD_ROW_COUNTS_SQL
+
+LAKEHOUSE_BATCH_RUN_SQL = SILVER_PAYMENTS_SQL + """
+SELECT (SELECT count(DISTINCT payment_id) FROM payments) AS payments,
+       (SELECT count(DISTINCT account_id) FROM accounts) AS accounts,
+       (SELECT count(DISTINCT transaction_id) FROM bank_transactions) AS bank_transactions,
+       (SELECT count(*) FROM silver WHERE fraud_flag = 'Yes') AS fraud_alerts,
+       CAST(3 AS BIGINT) AS gold_tables,
+       q.quality_passed, q.quality_total,
+       (SELECT count(*) FROM policy_docs WHERE suffix(file, '.md')) AS documents_indexed,
+       'ok' AS publish_status, 'ok' AS warehouse_status
+FROM (""" + QUALITY_SUMMARY_SQL + """) q
+"""

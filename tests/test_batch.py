@@ -2,6 +2,7 @@ import math
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from paylake import schemas
 from paylake.jobs import batch
@@ -110,3 +111,56 @@ def test_kpis_missing_table_counts_zero(spark, sf01, tmp_path):
     row = reports.kpis(None, None, None, payments).collect()[0]
     assert row.payments == 0 and row.accounts == 0 and row.bank_transactions == 0 and row.fraud_alerts > 0
     assert not math.isnan(row.fraud_alerts)
+
+
+@pytest.mark.parametrize("job,sql", [("quality_report_job", "QUALITY_REPORT_SQL"), ("quality_summary_job", "QUALITY_SUMMARY_SQL")])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_quality_matches_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(getattr(batch, job)(spark, tables_dir), duck(tables_dir), getattr(batch, sql))
+
+
+def test_quality_on_empty_and_failing_inputs(spark):
+    from paylake.operators import quality
+
+    empty = silver_payments(_payments(spark, []))
+    rep = {r.check_name: r.passed for r in quality.quality_report(
+        quality.default_checks(empty, empty, gold.gold_daily_volume(empty))).collect()}
+    assert rep == {"row_count": False, "amount_positive": True, "fraud_alerts_present": True, "gold_daily_volume": False}
+    edge = silver_payments(_payments(spark, [r[:8] for r in EDGE]))
+    rep = {r.check_name: (r.passed, r.value) for r in quality.quality_report(
+        quality.default_checks(edge, edge.where("fraud_flag = 'Yes'"), gold.gold_daily_volume(edge))).collect()}
+    assert rep["amount_positive"] == (False, 2)
+    extra = quality.Check("no_null_type", "payments", edge.agg(F.count_if(F.col("type").isNull()).alias("value")), lambda v: v == 0)
+    summary = quality.quality_summary(quality.quality_report([*quality.default_checks(edge, edge, gold.gold_daily_volume(edge)), extra])).collect()[0]
+    assert (summary.quality_passed, summary.quality_total) == (3, 5)
+
+
+@pytest.mark.parametrize("job,sql", [("medallion_managed_tables_job", "MEDALLION_MANAGED_TABLES_SQL"), ("lakehouse_batch_run_job", "LAKEHOUSE_BATCH_RUN_SQL")])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_pipelines_match_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(getattr(batch, job)(spark, tables_dir), duck(tables_dir), getattr(batch, sql))
+
+
+def test_batch_run_reports_failed_and_skipped_steps(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from paylake.jobs import _common as c
+    from paylake.plans.batch_run import BatchConfig, run_batch
+    from paylake.sources.warehouse import Warehouse
+
+    cfg = BatchConfig(
+        lake_root=str(tmp_path / "lake"),
+        index_dir=str(tmp_path / "index"),
+        as_of=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
+        publish_root=None,
+        warehouse=Warehouse(url="jdbc:nosuchdriver://nowhere/db"),
+    )
+    row = run_batch(
+        spark, cfg, c.raw_payments(spark, sf01), c.accounts(spark, sf01), c.bank_transactions(spark, sf01), c.policy_docs(spark, sf01)
+    ).collect()[0]
+    assert (row.publish_status, row.warehouse_status) == ("skipped", "failed")
+    assert "warehouse" in cfg.notes and row.gold_tables == 3 and row.quality_total == 4
+    # Bronze holds the raw rows unchanged.
+    assert spark.read.parquet(str(tmp_path / "lake/bronze/payments")).count() == spark.read.parquet(f"{sf01}/payments.parquet").count()
