@@ -1,8 +1,9 @@
 """Event time parsing.
 
 Event times arrive as ISO-8601 text ending in 'Z' or '+00:00', with or without
-fractional seconds.  ``try_to_timestamp`` with an offset pattern reads both
-suffixes; text that matches neither becomes null instead of failing the job.
+fractional seconds.  Spark's string-to-timestamp cast reads both suffixes and
+any fraction length; ``try_cast`` turns text that is not a time into null
+instead of failing the job.
 """
 
 from __future__ import annotations
@@ -12,12 +13,6 @@ from pyspark.sql import functions as F
 
 
 def parse_event_ts(c: Column | str) -> Column:
-    """ISO-8601 UTC text to a timestamp; null when it does not parse."""
+    """ISO-8601 text to a timestamp; null when it does not parse."""
     c = F.col(c) if isinstance(c, str) else c
-    # 'Z' and '+00:00' normalise to one offset form before parsing.
-    norm = F.regexp_replace(c, r"Z$", "+00:00")
-    return F.coalesce(
-        F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
-        F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-    )
+    return c.try_cast("timestamp")

@@ -175,21 +175,59 @@ FROM silver GROUP BY 1, 2
 """
 
 
+def _model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the fraud model trained on ``tables_dir`` is stored (one per source)."""
+    import hashlib
+
+    from paylake.config import shared_root
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/paylake/models/fraud/{digest}"
+
+
 def fraud_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save the fraud model; report its held-out quality."""
-    from paylake.config import run_dir
+    """Train the fraud model, store it as the current model, and report held-out quality."""
     from paylake.operators import fraud_model
 
-    path = f"{run_dir(spark, 'fraud_model')}/model"
-    return fraud_model.train(c.silver(spark, tables_dir), path)
+    return fraud_model.train(c.silver(spark, tables_dir), _model_dir(spark, tables_dir))
 
 
 def fraud_model_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train (and save) the model, then score every distinct payment with the stored model."""
-    from paylake.config import run_dir
+    """Score every distinct payment with the stored model; train and store one first if none exists."""
     from paylake.operators import fraud_model
 
-    path = f"{run_dir(spark, 'fraud_model')}/model"
+    path = _model_dir(spark, tables_dir)
     silver = c.silver(spark, tables_dir)
-    fraud_model.train(silver, path).collect()
+    if not fraud_model.model_exists(spark, path):
+        fraud_model.train(silver, path).collect()
     return fraud_model.score(path, silver)
+
+
+def alert_review_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts ranked by the stored model's score (trained first if none is stored)."""
+    from paylake.operators import fraud_model
+
+    path = _model_dir(spark, tables_dir)
+    silver = c.silver(spark, tables_dir)
+    if not fraud_model.model_exists(spark, path):
+        fraud_model.train(silver, path).collect()
+    alerts = fraud_alerts(silver)
+    return fraud_model.review_queue(alerts, fraud_model.score(path, alerts))
+
+
+def customer_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payment velocity per customer with burst days flagged."""
+    return customers.customer_velocity(c.silver(spark, tables_dir))
+
+
+CUSTOMER_VELOCITY_SQL = SILVER_PAYMENTS_SQL + """
+, daily AS (
+  SELECT customer_id, CAST(floor((step - 1) / 24) + 1 AS BIGINT) AS day, count(*) AS payments,
+         CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount
+  FROM silver GROUP BY 1, 2
+),
+med AS (SELECT customer_id, quantile_cont(payments, 0.5) AS median_daily FROM daily GROUP BY customer_id)
+SELECT d.customer_id, d.day, d.payments, d.amount, m.median_daily,
+       d.payments >= 5 AND d.payments > 3.0 * m.median_daily AS burst
+FROM daily d JOIN med m ON d.customer_id = m.customer_id
+"""

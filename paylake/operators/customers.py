@@ -54,3 +54,24 @@ def heavy_hitters(silver: DataFrame, k: int = 20) -> DataFrame:
     return top.crossJoin(total).select(
         "rank", "customer_id", "payments", (F.col("payments") / F.col("total")).alias("share")
     )
+
+
+def customer_velocity(silver: DataFrame, multiple: float = 3.0, min_payments: int = 5) -> DataFrame:
+    """Per customer and simulated day: payments and amount, with bursts flagged.
+
+    A day is a burst when it has at least ``min_payments`` payments and more
+    than ``multiple`` times the customer's median daily count (exact median
+    over the customer's active days).  Days are aggregated first, so each
+    customer's history is at most one row per day whatever their volume.
+    """
+    day = (F.floor((F.col("step") - 1) / 24) + 1).cast("bigint")
+    daily = (
+        silver.withColumn("day", day)
+        .groupBy("customer_id", "day")
+        .agg(F.count(F.lit(1)).alias("payments"), exact_sum("amount").alias("amount"))
+    )
+    median = daily.groupBy("customer_id").agg(F.percentile("payments", 0.5).alias("median_daily"))
+    burst = (F.col("payments") >= min_payments) & (F.col("payments") > F.lit(multiple) * F.col("median_daily"))
+    return daily.join(median, "customer_id").select(
+        "customer_id", "day", "payments", "amount", "median_daily", burst.alias("burst")
+    )

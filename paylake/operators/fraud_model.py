@@ -81,3 +81,26 @@ def score(model_path: str, payments: DataFrame) -> DataFrame:
     model = PipelineModel.load(model_path)
     scored = model.transform(features(payments))
     return scored.select("payment_id", vector_to_array("probability")[1].alias("fraud_score"))
+
+
+def model_exists(spark, path: str) -> bool:
+    """True when a saved pipeline model is at ``path``."""
+    try:
+        PipelineModel.load(path)
+        return True
+    except Exception as e:
+        if "does not exist" in str(e) or "PATH_NOT_FOUND" in str(e) or "Input path" in str(e):
+            return False
+        raise
+
+
+def review_queue(alerts: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every alert with its model score, most suspicious first (ties by payment_id).
+
+    A global sort (range-partitioned), so no single task orders the queue.
+    """
+    return (
+        alerts.join(scored, "payment_id")
+        .select("payment_id", "customer_id", "type", "amount", "step", "fraud_score")
+        .orderBy(F.col("fraud_score").desc(), F.col("payment_id").asc())
+    )

@@ -9,8 +9,11 @@ from paylake.functions import exact_sum, strip_ws
 
 
 def unique_transactions(ledger: DataFrame) -> DataFrame:
-    """Each transaction_id once (rows sharing an id are identical copies)."""
-    return ledger.distinct()
+    """Each transaction_id once (rows sharing an id are identical copies).
+
+    Keyed on the id so that unused columns are pruned before the shuffle.
+    """
+    return ledger.dropDuplicates(["transaction_id"])
 
 
 def account_activity(accounts: DataFrame, ledger: DataFrame) -> DataFrame:

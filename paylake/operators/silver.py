@@ -14,13 +14,14 @@ from paylake.schemas import PAYMENTS
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Each payment_id once; NaN amounts become null.
 
-    Rows that share a payment_id are identical copies, so a ``distinct`` over
-    the projected columns keeps one of each.  It plans as a hash aggregate
-    with a map-side partial step: copies collapse before the shuffle, and the
-    shuffle is hashed on all columns, so no single value can make a hot key.
+    Rows that share a payment_id are identical copies, so keeping any one per
+    id is exact.  De-duplicating on the key alone (rather than ``distinct``
+    over every column) lets the optimizer prune the columns a consumer does
+    not use, down to the Parquet scan, so a report that needs five columns
+    reads and shuffles five.  Ids are near-unique, so there is no hot key.
     """
-    cols = [nan_to_null("amount").alias(f.name) if f.name == "amount" else F.col(f.name) for f in PAYMENTS.fields]
-    return raw.select(*cols).distinct()
+    cols = [f.name for f in PAYMENTS.fields]
+    return raw.select(*cols).dropDuplicates(["payment_id"]).withColumn("amount", nan_to_null("amount"))
 
 
 def flag_fraud(

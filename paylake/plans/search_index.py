@@ -45,7 +45,7 @@ def write_index(index: SearchIndex, index_dir: str, postings_files: int | None =
     spark = index.documents.sparkSession
     if index.documents.limit(1).count() == 0:
         raise EmptyCorpusError("the policy corpus has no documents; refusing to build an empty index")
-    index.documents.write.mode("overwrite").parquet(f"{index_dir}/documents")
+    index.documents.sortWithinPartitions("file").write.mode("overwrite").parquet(f"{index_dir}/documents")
     index.vocabulary.write.mode("overwrite").parquet(f"{index_dir}/vocabulary")
     post = index.postings
     post = post.repartitionByRange(postings_files, "term") if postings_files else post.repartitionByRange("term")

@@ -1,17 +1,22 @@
 """Interactive policy search: one question at a time against the stored index.
 
-The vocabulary and postings are cached once.  A question is tokenised with
-the index's rules on Spark, then only the postings of its own terms are read
-(a semi-join on term against the cached, term-sorted postings), so the per
-question work is proportional to the postings of its terms, not the corpus.
+Per question: the question is tokenised and weighted on Spark against the
+vocabulary (cached; it grows with distinct terms, not with documents), its
+few kept terms come back to the Spark driver, and only the postings of
+those terms are read, with a literal ``term IN (...)`` filter pushed to the
+Parquet scan.  Postings are stored range-partitioned and sorted by term, so
+the scan skips every file and row group whose term range misses the
+question, and the work per question follows the postings of its own terms.
+The best documents' text is read the same way, by file name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.operators import retrieval
-from paylake.plans.search_index import SearchIndex, load_index
+from paylake.plans.search_index import load_index
 
 
 class PolicySearch:
@@ -19,19 +24,23 @@ class PolicySearch:
         self.spark = spark
         self.k = k
         idx = load_index(spark, index_dir)
-        self.index = SearchIndex(
-            idx.documents.cache(), idx.vocabulary.cache(), idx.postings.cache(), idx.stop_words
-        )
-        self.index.vocabulary.count()
-        self.index.postings.count()
+        self.documents = idx.documents
+        self.postings = idx.postings
+        self.stop_words = idx.stop_words
+        self.vocabulary = idx.vocabulary.cache()
+        self.vocabulary.count()
 
     def ask_df(self, question: str | None, question_id: int = 0) -> DataFrame:
-        """The answer row for one question, as a DataFrame (empty when the question is rejected)."""
+        """The answer row for one question (no row when the question is rejected)."""
         q = self.spark.createDataFrame([(question_id, question)], "question_id bigint, question string")
-        qv = retrieval.query_vectors(q, self.index.vocabulary, self.index.stop_words)
-        post = self.index.postings.join(qv.select("term"), "term", "left_semi")
+        qv = retrieval.query_vectors(q, self.vocabulary, self.stop_words)
+        # A question keeps a handful of terms; they select the postings to read.
+        terms = [r.term for r in qv.select("term").collect()]
+        post = self.postings.where(F.col("term").isin(terms)) if terms else self.postings.limit(0)
         hits = retrieval.top_k(retrieval.scores(qv, post), self.k)
-        return retrieval.answers(q, hits, self.index.documents)
+        best = [r.file for r in hits.select("file").collect()]
+        docs = self.documents.where(F.col("file").isin(best)) if best else self.documents.limit(0)
+        return retrieval.answers(q, hits, docs)
 
     def ask(self, question: str | None) -> Row | None:
         rows = self.ask_df(question).collect()

@@ -7,6 +7,7 @@ changes only the reader and writer options.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +30,28 @@ def read_log_decoded(spark: SparkSession, log_dir: str) -> DataFrame:
     log = spark.read.schema("key string, value string").parquet(log_dir)
     parsed = F.from_json("value", _EVENT_DDL)
     return log.select("key", *[parsed[f].alias(f) for f in EVENT_FIELDS])
+
+
+def publish_to_log(events: DataFrame, log_dir: str, shards: int = 4, key: str = "customer_id") -> DataFrame:
+    """Append events to the log as full log records and return what was appended.
+
+    Records get partition_key = ``key``, a shard from a hash of the key, the
+    arrival time of this append, and sequence numbers above every number
+    already in the log (unique and increasing with arrival, not contiguous).
+    """
+    spark = events.sparkSession
+    try:
+        start = spark.read.parquet(log_dir).agg(F.max("seq_no")).collect()[0][0]
+    except AnalysisException:
+        start = None
+    base = 0 if start is None else start + 1
+    shard = F.concat(F.lit("shard-"), F.lpad(F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).cast("string"), 4, "0"))
+    records = encode_events(events, key).select(
+        (F.lit(base) + F.monotonically_increasing_id()).alias("seq_no"),
+        shard.alias("shard_id"),
+        F.col("key").alias("partition_key"),
+        F.current_timestamp().alias("arrival_ts"),
+        F.col("value").alias("payload"),
+    )
+    records.write.mode("append").parquet(log_dir)
+    return spark.read.parquet(log_dir).where(F.col("seq_no") >= base)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paylake.functions import exact_sum, parse_event_ts
 from paylake.operators.events import EVENT_FIELDS, decode_log, event_hour_parts
 from paylake.schemas import EVENT
-from paylake.sources.landing import PARTITION_COLUMNS
+from paylake.sources.landing import HOUR_SPREAD, PARTITION_COLUMNS, spread_by_hour
 from paylake.streaming import changelog
 from paylake.streaming.sources import use_rocksdb_state
 
@@ -43,7 +43,9 @@ class IngestPaths:
     checkpoints: str
 
 
-def start_ingest(log: DataFrame, paths: IngestPaths) -> tuple[StreamingQuery, StreamingQuery]:
+def start_ingest(
+    log: DataFrame, paths: IngestPaths, hour_spread: int = HOUR_SPREAD
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Land each valid event once as JSON under event-hour folders; audit every record.
 
     Two checkpointed queries on the same log: the landing query (decode,
@@ -51,11 +53,16 @@ def start_ingest(log: DataFrame, paths: IngestPaths) -> tuple[StreamingQuery, St
     event_id, validity and, for invalid records, reason and payload).  File
     sinks commit each batch through their metadata log, so a restart never
     lands a file twice.
+
+    Rows are spread over ``hour_spread`` writer tasks per hour folder.  A
+    replay of many hours then writes few files per folder; a live stream,
+    whose micro-batches fall mostly into the current hour, should raise it
+    towards the number of writer tasks a batch needs.
     """
     spark = log.sparkSession
     use_rocksdb_state(spark)
     ev = unique_valid_events(log)
-    landed = ev.select(*EVENT_FIELDS, *event_hour_parts(parse_event_ts("event_ts")))
+    landed = spread_by_hour(ev.select(*EVENT_FIELDS, *event_hour_parts(parse_event_ts("event_ts"))), hour_spread)
     q1 = (
         landed.writeStream.format("json")
         .option("ignoreNullFields", "false")
@@ -80,8 +87,8 @@ def start_ingest(log: DataFrame, paths: IngestPaths) -> tuple[StreamingQuery, St
     return q1, q2
 
 
-def run_ingest(log: DataFrame, paths: IngestPaths) -> None:
-    for q in start_ingest(log, paths):
+def run_ingest(log: DataFrame, paths: IngestPaths, hour_spread: int = HOUR_SPREAD) -> None:
+    for q in start_ingest(log, paths, hour_spread):
         _run(q)
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("payment_validation_job", "PAYMENT_VALIDATION_SQL", False),
     ("account_validation_job", "ACCOUNT_VALIDATION_SQL", False),
     ("fraud_rule_vs_label_job", "FRAUD_RULE_VS_LABEL_SQL", False),
+    ("customer_velocity_job", "CUSTOMER_VELOCITY_SQL", False),
 ]
 
 

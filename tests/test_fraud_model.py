@@ -36,3 +36,15 @@ def test_holdout_depends_on_id_only(spark):
     ha = {r.payment_id for r in a.where(fraud_model.is_holdout()).collect()}
     hb = {r.payment_id for r in b.where(fraud_model.is_holdout()).collect()}
     assert ha == hb and 150 < len(ha) < 250
+
+
+def test_review_queue_orders_every_alert(spark, sf01, tmp_path):
+    silver = silver_payments(spark.read.parquet(f"{sf01}/payments.parquet"))
+    path = str(tmp_path / "model")
+    fraud_model.train(silver, path).collect()
+    alerts = silver.where(F.col("fraud_flag") == "Yes")
+    rows = fraud_model.review_queue(alerts, fraud_model.score(path, alerts)).collect()
+    assert sorted(r.payment_id for r in rows) == sorted(r.payment_id for r in alerts.collect())
+    keys = [(-r.fraud_score, r.payment_id) for r in rows]
+    assert keys == sorted(keys)
+    assert fraud_model.model_exists(spark, path) and not fraud_model.model_exists(spark, str(tmp_path / "none"))

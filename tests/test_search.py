@@ -118,7 +118,7 @@ def test_stored_index_is_reused_and_service_answers(spark, sf01, tmp_path):
             assert got.best_file == want[r.question_id].best_file
         else:
             assert got is None
-        assert elapsed < 5
+        assert elapsed < 3
 
 
 def _jaccard(a, b):

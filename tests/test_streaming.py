@@ -96,3 +96,22 @@ def test_misra_gries_merge_bound(spark):
     for cust, cnt in truth.items():
         if cnt > total / (k + 1):
             assert cust in got
+
+
+def test_bronze_to_silver_appends_only_new_rows(spark, sf01, tmp_path):
+    from paylake.sources.managed import ensure_database, overwrite_table
+    from paylake.streaming.table_stream import append_new_rows
+
+    db = ensure_database(spark, "b2s_test", str(tmp_path / "db"))
+    landed = spark.read.parquet(f"{sf01}/landed_events.parquet")
+    first, rest = landed.where("object_key < 'landing/payments/2026/02'"), landed.where("object_key >= 'landing/payments/2026/02'")
+    overwrite_table(first, f"{db}.bronze")
+    ck = str(tmp_path / "ck")
+    assert append_new_rows(spark, f"{db}.bronze", f"{db}.silver", ck).count() == first.count()
+    assert append_new_rows(spark, f"{db}.bronze", f"{db}.silver", ck).count() == first.count()
+    rest.write.mode("append").saveAsTable(f"{db}.bronze")
+    out = append_new_rows(spark, f"{db}.bronze", f"{db}.silver", ck)
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, landed.collect()), key=repr)
+    # A new checkpoint copies everything again.
+    again = append_new_rows(spark, f"{db}.bronze", f"{db}.silver", str(tmp_path / "ck2"))
+    assert again.count() == 2 * landed.count()
