@@ -45,7 +45,7 @@ def publish_to_log(events: DataFrame, log_dir: str, shards: int = 4, key: str =
     except AnalysisException:
         start = None
     base = 0 if start is None else start + 1
-    shard = F.concat(F.lit("shard-"), F.lpad(F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).cast("string"), 4, "0"))
+    shard = F.concat(F.lit("shard-"), F.lpad(F.pmod(F.xxhash64(F.col("key")), F.lit(shards)).cast("string"), 4, "0"))
     records = encode_events(events, key).select(
         (F.lit(base) + F.monotonically_increasing_id()).alias("seq_no"),
         shard.alias("shard_id"),

@@ -2,22 +2,55 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _committed(spark: SparkSession, marker: str) -> bool:
+    try:
+        spark.read.parquet(marker).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _sink_writer(sink: str, checkpoint: str):
+    """Append each micro-batch to ``sink`` once per checkpoint.
+
+    After a batch is appended, a marker for its id is written in this query's
+    checkpoint folder; a batch replayed after a restart finds its marker and
+    is skipped.  Markers belong to the checkpoint, so a query on a new
+    checkpoint copies everything again.  (A driver crash between an append's
+    commit and its marker would append that batch again on replay.)
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marker = f"{checkpoint}/sink_commits/{batch_id}"
+        if _committed(spark, marker):
+            return
+        batch.write.mode("append").saveAsTable(sink)
+        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(marker)
+
+    return write
+
+
 def append_new_rows(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Stream ``source``'s new rows into ``sink`` unchanged, then stop; returns the sink table.
 
-    The checkpoint records which source files were copied, so a rerun with
-    nothing new adds nothing and a new checkpoint copies everything again.
-    The source must only ever be appended to.
+    The checkpoint records which source files were read, so a rerun with
+    nothing new adds nothing and rows appended later are copied once by the
+    next run.  The source must only ever be appended to.
     """
+    if not spark.catalog.tableExists(sink):
+        spark.table(source).limit(0).write.saveAsTable(sink)
     q = (
         spark.readStream.table(source)
-        .writeStream.outputMode("append")
+        .writeStream.foreachBatch(_sink_writer(sink, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(sink)
+        .start()
     )
     q.awaitTermination()
+    spark.catalog.refreshTable(sink)
     return spark.table(sink)

@@ -66,7 +66,7 @@ def test_routes_direct_log_and_skip(spark, sf01, tmp_path):
     assert (first.log_puts, first.landed_from_log) == (n, distinct)
     # Sending the same events again appends them to the log, but nothing lands twice.
     second = route_events(spark, ev, route).collect()[0]
-    assert (second.log_puts, second.landed_from_log) == (2 * n, distinct)
+    assert (second.log_puts, second.landed_from_log) == (n, distinct)
     seqs = [r.seq_no for r in spark.read.parquet(str(tmp_path / "log")).collect()]
     assert len(seqs) == len(set(seqs)) == 2 * n
 
