@@ -90,7 +90,7 @@ def kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.table_preview(c.silver(spark, tables_dir), limit=50, alerts_only=False)
+    return reports.preview_raw(c.raw_payments(spark, tables_dir), limit=50, alerts_only=False)
 
 
 def lake_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:

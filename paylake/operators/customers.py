@@ -48,7 +48,8 @@ def top_fraud_customers(alerts: DataFrame, k: int = 20) -> DataFrame:
 def heavy_hitters(silver: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the most payments, exactly, with their share of all payments."""
     per = silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments"))
-    total = silver.agg(F.count(F.lit(1)).alias("total"))
+    # The total comes from the per-customer counts, so silver is aggregated once.
+    total = per.agg(F.sum("payments").alias("total"))
     order = [F.col("payments").desc(), F.col("customer_id").asc_nulls_last()]
     top = _ranked(per, order, k)
     return top.crossJoin(total).select(

@@ -53,7 +53,7 @@ def _pipeline(seed: int) -> Pipeline:
             StringIndexer(inputCol="f_type", outputCol="f_type_idx", handleInvalid="keep"),
             VectorAssembler(inputCols=["f_type_idx", *numeric], outputCol="features", handleInvalid="keep"),
             RandomForestClassifier(
-                labelCol="label", featuresCol="features", numTrees=40, maxDepth=8, seed=seed, subsamplingRate=1.0
+                labelCol="label", featuresCol="features", numTrees=20, maxDepth=6, seed=seed, subsamplingRate=1.0
             ),
         ]
     )

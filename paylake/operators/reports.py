@@ -91,3 +91,22 @@ def kpis(
         count_of(silver, "fraud_alerts", lambda: F.count_if(F.col("fraud_flag") == "Yes")),
     ]
     return reduce(DataFrame.crossJoin, parts)
+
+
+def preview_raw(raw: DataFrame, limit: int = 50, alerts_only: bool = False) -> DataFrame:
+    """``table_preview`` computed from raw payments without de-duplicating the whole table.
+
+    Copies of a payment are identical, so the flag can be computed per raw
+    row and filtered before de-duplication.  Only the ids are shuffled to
+    find the ``limit`` smallest distinct ones; those (at most 200 rows) are
+    broadcast and only their rows are de-duplicated.
+    """
+    from paylake.functions import fraud_flag_col
+    from paylake.operators.silver import silver_payments
+
+    if not isinstance(limit, int) or isinstance(limit, bool) or not 1 <= limit <= 200:
+        raise ValueError(f"limit must be an integer from 1 to 200, got {limit!r}")
+    rows = raw.where(fraud_flag_col() == "Yes") if alerts_only else raw
+    ids = rows.select("payment_id").distinct().orderBy("payment_id").limit(limit)
+    picked = rows.join(F.broadcast(ids), "payment_id", "left_semi")
+    return silver_payments(picked).orderBy(F.col("payment_id").asc()).limit(limit)

@@ -164,3 +164,13 @@ def test_batch_run_reports_failed_and_skipped_steps(spark, sf01, tmp_path):
     assert "warehouse" in cfg.notes and row.gold_tables == 3 and row.quality_total == 4
     # Bronze holds the raw rows unchanged.
     assert spark.read.parquet(str(tmp_path / "lake/bronze/payments")).count() == spark.read.parquet(f"{sf01}/payments.parquet").count()
+
+
+@pytest.mark.parametrize("alerts_only", [False, True])
+@pytest.mark.parametrize("limit", [1, 7, 200])
+def test_raw_preview_equals_silver_preview(spark, odd, alerts_only, limit):
+    raw = spark.read.parquet(f"{odd}/payments.parquet")
+    want = reports.table_preview(silver_payments(raw), limit, alerts_only).collect()
+    got = reports.preview_raw(raw, limit, alerts_only).collect()
+    # repr keeps NaN balances comparable.
+    assert [repr(r) for r in got] == [repr(r) for r in want]
