@@ -19,6 +19,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Checkpoint only the state that changed in a batch, not whole snapshots.
+    key = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(key, None) in (None, ""):
+        spark.conf.set(key, "true")
 
 
 def log_stream(

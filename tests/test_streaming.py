@@ -115,3 +115,21 @@ def test_bronze_to_silver_appends_only_new_rows(spark, sf01, tmp_path):
     # A new checkpoint copies everything again.
     again = append_new_rows(spark, f"{db}.bronze", f"{db}.silver", str(tmp_path / "ck2"))
     assert again.count() == 2 * landed.count()
+
+
+def test_changelog_compaction_keeps_current_table(spark, sf01, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from paylake.streaming import changelog
+
+    log_dir = tmp_path / "log"
+    log_dir.mkdir()
+    files = _split_log(f"{sf01}/payment_log.parquet", str(log_dir), 4)
+    out, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    schema = _parse_datatype_string(jobs.CUSTOMER_SCHEMA)
+    for i, (p, t) in enumerate(files):
+        pq.write_table(t, p)
+        jobs.start_customer_totals(log_stream(spark, str(log_dir)), out, ck).awaitTermination()
+        if i == 1:
+            assert changelog.compact(spark, out, ["customer_id"], schema) is not None
+    assert_same(jobs.customer_totals(spark, out), duck(sf01), streams.STREAM_CUSTOMER_TOTALS_SQL)
