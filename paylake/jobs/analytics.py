@@ -72,7 +72,7 @@ def fraud_rule_vs_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rule_vs_label(c.silver(spark, tables_dir))
 
 
-# Reference SQL (DuckDB / Spark SQL) over the source tables.
+# SQL stating each result over the source tables (DuckDB dialect), used by the tests.
 
 CUSTOMER_PAYMENT_PROFILE_SQL = SILVER_PAYMENTS_SQL + """
 SELECT customer_id, count(*) AS payments,

@@ -97,9 +97,9 @@ def lake_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lake_types(c.bank_transactions(spark, tables_dir))
 
 
-# Reference SQL for the batch reports, in a portable dialect (DuckDB and Spark
-# SQL both run it) over tables registered under their source names.  Tests
-# compare each job with its statement.
+# SQL stating what the batch reports return (DuckDB dialect), over tables
+# registered under their source names.  Tests compare each job with its
+# statement.
 
 SILVER_PAYMENTS_SQL = """
 WITH silver AS (

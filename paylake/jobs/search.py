@@ -75,7 +75,7 @@ def near_duplicate_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(retrieval.ingest_docs(c.policy_docs(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB) for the search jobs, with the same default stop list.
+# SQL stating what the search jobs return (DuckDB dialect), with the same default stop list.
 
 _STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words())
 

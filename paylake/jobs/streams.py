@@ -74,7 +74,7 @@ def bronze_to_silver_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
-# Reference SQL (DuckDB) for the final sink contents.
+# SQL stating the final sink contents (DuckDB dialect), used by the tests.
 
 _UNIQUE_EVENTS = DECODED_LOG_SQL + """
 , ev AS (
