@@ -241,6 +241,7 @@ def lakehouse_batch_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         index_dir=f"{root}/index",
         as_of=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
         publish_root=f"{root}/publish",
+        catalog_database=c.job_database(spark, "lakehouse_batch_run"),
         warehouse=derby(f"{root}/warehouse"),
     )
     return run_batch(

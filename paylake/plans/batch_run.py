@@ -1,6 +1,7 @@
 """The daily batch: bronze, silver, gold, change feed, quality, search index, publication, warehouse.
 
-Required steps raise on failure.  Publication and the warehouse load are
+Required steps raise on failure.  Publication (files, then the catalog of
+the batch's own lake when a database is named) and the warehouse load are
 optional: each reports 'ok', 'skipped' (no destination configured) or
 'failed' (with the error kept in the run's notes) and never stops the run.
 Tables are read back from what was written, so the summary counts the
@@ -16,10 +17,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake import schemas
 from paylake.operators import quality
 from paylake.operators.gold import gold_models
 from paylake.operators.silver import fraud_alerts, silver_payments
 from paylake.plans import search_index
+from paylake.plans.lake_catalog import register_lake
 from paylake.plans.publish import publish
 from paylake.sources import changefeed, warehouse
 from paylake.sources.lake import lake_path, write_lake
@@ -31,6 +34,8 @@ class BatchConfig:
     index_dir: str
     as_of: dt.datetime
     publish_root: str | None = None
+    catalog_database: str | None = None
+    landing_root: str | None = None
     warehouse: warehouse.Warehouse | None = None
     notes: dict[str, str] = field(default_factory=dict)
 
@@ -73,12 +78,14 @@ def run_batch(
     report = quality.quality_report(quality.default_checks(silver, alerts, gold["gold_daily_volume"]))
     search_index.write_index(search_index.build_index(policy_files), cfg.index_dir)
 
-    publish_status = _optional(
-        lambda: publish(spark, cfg.publish_root, bronze("payments"), bronze("accounts"), ledger).collect(),
-        cfg,
-        "publish",
-        bool(cfg.publish_root),
-    )
+    def publish_step() -> None:
+        publish(spark, cfg.publish_root, bronze("payments"), bronze("accounts"), ledger).collect()
+        if cfg.catalog_database:
+            register_lake(
+                spark, cfg.catalog_database, root, cfg.landing_root, ledger_schema=schemas.BANK_TRANSACTIONS
+            ).collect()
+
+    publish_status = _optional(publish_step, cfg, "publish", bool(cfg.publish_root))
     warehouse_status = _optional(
         lambda: warehouse.load_gold(spark, cfg.warehouse, gold).collect(),
         cfg,

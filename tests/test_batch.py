@@ -174,3 +174,26 @@ def test_raw_preview_equals_silver_preview(spark, odd, alerts_only, limit):
     got = reports.preview_raw(raw, limit, alerts_only).collect()
     # repr keeps NaN balances comparable.
     assert [repr(r) for r in got] == [repr(r) for r in want]
+
+
+def test_batch_run_registers_its_lake(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from paylake.jobs import _common as c
+    from paylake.plans.batch_run import BatchConfig, run_batch
+    from paylake.sources.managed import ensure_database
+
+    db = ensure_database(spark, "batch_catalog_test", str(tmp_path / "db"))
+    cfg = BatchConfig(
+        lake_root=str(tmp_path / "lake"),
+        index_dir=str(tmp_path / "index"),
+        as_of=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
+        publish_root=str(tmp_path / "publish"),
+        catalog_database=db,
+    )
+    row = run_batch(
+        spark, cfg, c.raw_payments(spark, sf01), c.accounts(spark, sf01), c.bank_transactions(spark, sf01), c.policy_docs(spark, sf01)
+    ).collect()[0]
+    assert (row.publish_status, row.warehouse_status) == ("ok", "skipped"), cfg.notes
+    assert spark.table(f"{db}.fraud_alerts").count() == row.fraud_alerts
+    assert spark.table(f"{db}.bank_transactions").count() == spark.read.parquet(f"{sf01}/bank_transactions.parquet").count()
