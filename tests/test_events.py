@@ -81,3 +81,23 @@ def test_policy_folder_reader(spark, tmp_path):
     (tmp_path / "upper.MD").write_text("skipped")
     rows = ingest_docs(read_policy_folder(spark, str(tmp_path))).collect()
     assert [(r.file, r.title, r.text) for r in rows] == [("wire_transfers.md", "wire transfers", "Wire review steps.")]
+
+
+def test_landing_by_arrival_hour(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from paylake.sources import landing
+
+    decoded = events.decode_log(spark.read.parquet(f"{sf01}/payment_log.parquet"))
+    ev = events.distinct_events(decoded)
+    root = landing.land_events(ev, str(tmp_path / "by_arrival"), by="arrival")
+    got = {tuple(r[:4]): r[4] for r in landing.read_landed(spark, root).groupBy(*landing.PARTITION_COLUMNS).count().collect()}
+    want = {
+        tuple(r[:4]): r[4]
+        for r in ev.groupBy(
+            F.year("first_arrival"), F.month("first_arrival"), F.dayofmonth("first_arrival"), F.hour("first_arrival")
+        ).count().collect()
+    }
+    assert got == want and sum(got.values()) == ev.count()
+    with pytest.raises(ValueError):
+        landing.with_hour_parts(ev, by="landing")
