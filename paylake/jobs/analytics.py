@@ -2,73 +2,89 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paylake.config import shared_root
 from paylake.jobs import _common as c
 from paylake.jobs.batch import SILVER_PAYMENTS_SQL
-from paylake.operators import customers, ledger, sketches, validation
+from paylake.operators import customers, fraud_model, ledger, sketches, validation
+from paylake.operators.gold import rule_vs_label
 from paylake.operators.silver import clean_payments, fraud_alerts
 
 
 def customer_payment_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer over the whole history: payments, exact total, flagged payments, first and last step."""
     return customers.customer_profile(c.silver(spark, tables_dir))
 
 
 def top_fraud_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 customers with the largest flagged amount, ranked, for the review queue."""
     return customers.top_fraud_customers(fraud_alerts(c.silver(spark, tables_dir)), k=20)
 
 
 def heavy_hitter_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 customers with the most payments, exactly, with their share of all payments."""
     return customers.heavy_hitters(c.silver(spark, tables_dir), k=20)
 
 
 def account_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account with its ledger activity (count, exact amount, latest date), including idle accounts."""
     return ledger.account_activity(c.accounts(spark, tables_dir), c.bank_transactions(spark, tables_dir))
 
 
 def orphan_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger transactions whose account id matches no account."""
     return ledger.orphan_transactions(c.accounts(spark, tables_dir), c.bank_transactions(spark, tables_dir))
 
 
 def monthly_spend_by_description_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger spend per calendar month and cleaned description category."""
     return ledger.monthly_spend(c.bank_transactions(spark, tables_dir))
 
 
 def balance_mismatch_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose new balance disagrees with max(old balance - amount, 0), or that lack the inputs."""
     return validation.balance_mismatches(clean_payments(c.raw_payments(spark, tables_dir)))
 
 
 def payment_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load ids occurring in more than one raw row, with the copy count and whether the copies agree."""
     return validation.payment_duplicates(c.raw_payments(spark, tables_dir))
 
 
 def payment_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per payment and problem found (unknown type, missing or non-positive amount, missing label or balance)."""
     return validation.payment_problems(clean_payments(c.raw_payments(spark, tables_dir)))
 
 
 def account_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per account and problem (nonstandard or missing type, missing balance, padded name)."""
     return validation.account_problems(c.accounts(spark, tables_dir))
 
 
 def approx_distinct_customers_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per payment type (HyperLogLog++, about 1% error)."""
     return sketches.approx_distinct(c.raw_payments(spark, tables_dir), "type", "customer_id", rsd=0.01)
 
 
 def amount_quantiles_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count and approximate median, 90th and 99th percentile of amount per type."""
     return sketches.approx_quantiles(
         c.silver(spark, tables_dir), "type", "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
     )
 
 
 def account_balance_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count and approximate balance quartiles per account type as stored."""
     return sketches.approx_quantiles(
         c.accounts(spark, tables_dir), "account_type", "balance", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
     )
 
 
 def fraud_rule_vs_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from paylake.operators.gold import rule_vs_label
-
+    """How many payments the emptied-balance rule and the fraud label catch, alone and together."""
     return rule_vs_label(c.silver(spark, tables_dir))
 
 
@@ -177,25 +193,17 @@ FROM silver GROUP BY 1, 2
 
 def _model_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where the fraud model trained on ``tables_dir`` is stored (one per source)."""
-    import hashlib
-
-    from paylake.config import shared_root
-
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/paylake/models/fraud/{digest}"
 
 
 def fraud_model_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the fraud model, store it as the current model, and report held-out quality."""
-    from paylake.operators import fraud_model
-
     return fraud_model.train(c.silver(spark, tables_dir), _model_dir(spark, tables_dir))
 
 
 def fraud_model_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every distinct payment with the stored model; train and store one first if none exists."""
-    from paylake.operators import fraud_model
-
     path = _model_dir(spark, tables_dir)
     silver = c.silver(spark, tables_dir)
     if not fraud_model.model_exists(spark, path):
@@ -205,8 +213,6 @@ def fraud_model_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_review_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts ranked by the stored model's score (trained first if none is stored)."""
-    from paylake.operators import fraud_model
-
     path = _model_dir(spark, tables_dir)
     silver = c.silver(spark, tables_dir)
     if not fraud_model.model_exists(spark, path):

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paylake import schemas
+from paylake.config import run_dir
 from paylake.jobs import _common as c
-from paylake.operators import gold, reports
-from paylake.operators.silver import fraud_alerts
+from paylake.operators import gold, quality, reports
+from paylake.operators.silver import fraud_alerts, silver_payments
+from paylake.plans.batch_run import BatchConfig, run_batch
+from paylake.plans.medallion import run_medallion
+from paylake.schemas import GOLD_DAILY_VOLUME
+from paylake.sources.lake import read_lake, write_lake
+from paylake.sources.tables import read_table_or_none
+from paylake.sources.warehouse import derby
 
 
 def fraud_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,26 +30,32 @@ def fraud_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold volume per payment type (count, exact amount, flagged count), written and read back."""
     return c.write_read(gold.gold_daily_volume(c.silver(spark, tables_dir)), spark, "gold", "gold_daily_volume")
 
 
 def gold_fraud_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold fraud summary per type over flagged payments, written and read back."""
     return c.write_read(gold.gold_fraud_summary(c.silver(spark, tables_dir)), spark, "gold", "gold_fraud_summary")
 
 
 def gold_account_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold balances per account type as stored (count, exact total), written and read back."""
     return c.write_read(gold.gold_account_balances(c.accounts(spark, tables_dir)), spark, "gold", "gold_account_balances")
 
 
 def amount_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total amount per payment type, as charted on the dashboard."""
     return gold.amount_by_type(c.silver(spark, tables_dir))
 
 
 def daily_volume_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume per simulated day and type (steps 1-24 are day 1)."""
     return gold.daily_volume_by_day(c.silver(spark, tables_dir))
 
 
 def hourly_fraud_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of flagged payments per hour of the day."""
     return gold.hourly_fraud_rate(c.silver(spark, tables_dir))
 
 
@@ -49,6 +65,7 @@ def gold_volume_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_fraud_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud summary by alert amount, largest first."""
     return reports.rank_fraud(gold.gold_fraud_summary(c.silver(spark, tables_dir)))
 
 
@@ -59,41 +76,36 @@ def silver_volume_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each of the three gold models."""
     models = gold.gold_models(c.silver(spark, tables_dir), c.accounts(spark, tables_dir))
     return reports.row_counts(models)
 
 
 def gold_volume_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume columns read from the stored gold table; a missing table gives no rows."""
-    from paylake.config import run_dir
-    from paylake.schemas import GOLD_DAILY_VOLUME
-    from paylake.sources.lake import read_lake, write_lake
-
     root = run_dir(spark, "gold_volume_report")
     write_lake(gold.gold_daily_volume(c.silver(spark, tables_dir)), root, "gold", "gold_daily_volume")
     return reports.volume_report(read_lake(spark, root, "gold", "gold_daily_volume", GOLD_DAILY_VOLUME))
 
 
 def kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from paylake import schemas
-    from paylake.sources.tables import read_table_or_none
-
+    """One row of headline counts; a missing source table counts as zero."""
     payments = read_table_or_none(spark, tables_dir, "payments", schemas.PAYMENTS)
     accounts = read_table_or_none(spark, tables_dir, "accounts", schemas.ACCOUNTS)
     ledger = read_table_or_none(spark, tables_dir, "bank_transactions", schemas.BANK_TRANSACTIONS)
     silver = None
     if payments is not None:
-        from paylake.operators.silver import silver_payments
-
         silver = silver_payments(payments)
     return reports.kpis(payments, accounts, ledger, silver)
 
 
 def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 silver payments by payment_id, for browsing."""
     return reports.preview_raw(c.raw_payments(spark, tables_dir), limit=50, alerts_only=False)
 
 
 def lake_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with the posting date as YYYY-MM-DD text, as published."""
     return reports.lake_types(c.bank_transactions(spark, tables_dir))
 
 
@@ -182,20 +194,18 @@ FROM bank_transactions
 
 
 def _quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from paylake.operators import quality
-
     silver = c.silver(spark, tables_dir)
     checks = quality.default_checks(silver, fraud_alerts(silver), gold.gold_daily_volume(silver))
     return quality.quality_report(checks)
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four default quality checks over silver, alerts and gold volume, one row each."""
     return _quality(spark, tables_dir)
 
 
 def quality_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from paylake.operators import quality
-
+    """How many quality checks passed out of how many ran."""
     return quality.quality_summary(_quality(spark, tables_dir))
 
 
@@ -220,8 +230,6 @@ QUALITY_SUMMARY_SQL = (
 
 def medallion_managed_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the managed-table medallion job twice; the rerun replaces, so counts are unchanged."""
-    from paylake.plans.medallion import run_medallion
-
     db = c.job_database(spark, "medallion")
     run_medallion(spark, db, c.raw_payments(spark, tables_dir), c.accounts(spark, tables_dir)).collect()
     return run_medallion(spark, db, c.raw_payments(spark, tables_dir), c.accounts(spark, tables_dir))
@@ -229,12 +237,6 @@ def medallion_managed_tables_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def lakehouse_batch_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily batch with a publication root and an embedded warehouse configured."""
-    import datetime as dt
-
-    from paylake.config import run_dir
-    from paylake.plans.batch_run import BatchConfig, run_batch
-    from paylake.sources.warehouse import derby
-
     root = run_dir(spark, "lakehouse_batch_run")
     cfg = BatchConfig(
         lake_root=f"{root}/lake",

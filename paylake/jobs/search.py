@@ -16,28 +16,34 @@ def _index(spark: SparkSession, tables_dir: str) -> search_index.SearchIndex:
 
 
 def docs_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markdown policy files with stripped text and a title from the file stem."""
     return retrieval.ingest_docs(c.policy_docs(spark, tables_dir))
 
 
 def doc_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-stop terms and their counts per policy document."""
     return retrieval.doc_terms(retrieval.ingest_docs(c.policy_docs(spark, tables_dir)))
 
 
 def tfidf_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF postings: smoothed idf times count, unit length per document."""
     return _index(spark, tables_dir).postings
 
 
 def query_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each question weighted with the corpus idf and scaled to unit length."""
     idx = _index(spark, tables_dir)
     return retrieval.query_vectors(c.policy_questions(spark, tables_dir), idx.vocabulary, idx.stop_words)
 
 
 def cosine_topk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every question, the two most similar documents by cosine similarity."""
     hits, _ = search_index.search(_index(spark, tables_dir), c.policy_questions(spark, tables_dir), k=2)
     return hits
 
 
 def policy_answer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each answerable question with its best document's opening text, or a fixed fallback."""
     _, answers = search_index.search(_index(spark, tables_dir), c.policy_questions(spark, tables_dir), k=2)
     return answers
 
@@ -64,14 +70,17 @@ def policy_search_service_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def term_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most widespread non-stop terms with document frequency and occurrences."""
     return retrieval.top_terms(doc_terms_job(spark, tables_dir), k=50)
 
 
 def duplicate_policy_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy files whose stripped text is an exact copy of another file's."""
     return retrieval.exact_duplicates(c.policy_docs(spark, tables_dir))
 
 
 def near_duplicate_docs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of documents with highly similar 3-token shingle sets (MinHash LSH)."""
     return near_duplicates.near_duplicates(retrieval.ingest_docs(c.policy_docs(spark, tables_dir)))
 
 

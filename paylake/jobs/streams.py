@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.config import run_dir
 from paylake.jobs import _common as c
 from paylake.jobs.events import DECODED_LOG_SQL
+from paylake.sources.managed import overwrite_table
 from paylake.streaming import heavy_hitters, jobs, table_stream
 from paylake.streaming.sources import log_stream
 
@@ -28,6 +29,7 @@ def _paths(spark: SparkSession, job: str) -> jobs.IngestPaths:
 
 
 def event_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log into the hour-folder landing zone, then restart; returns the landed events."""
     paths = _paths(spark, "event_stream_ingest")
     for _ in range(RESTARTS):
         jobs.run_ingest(_log(spark, tables_dir), paths)
@@ -35,6 +37,7 @@ def event_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per event-hour and type totals over distinct events, late ones included."""
     root = run_dir(spark, "stream_hourly_volume")
     for _ in range(RESTARTS):
         jobs.start_hourly_volume(_log(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -42,6 +45,7 @@ def stream_hourly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_customer_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-customer totals over distinct events."""
     root = run_dir(spark, "stream_customer_totals")
     for _ in range(RESTARTS):
         jobs.start_customer_totals(_log(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -49,6 +53,7 @@ def stream_customer_totals_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_fraud_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming forward of each flagged event once to an alert sink."""
     root = run_dir(spark, "stream_fraud_alerts")
     for _ in range(RESTARTS):
         jobs.start_fraud_alerts(_log(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -56,6 +61,7 @@ def stream_fraud_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_customers_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming heavy-hitter customers from a bounded Misra-Gries summary."""
     root = run_dir(spark, "approx_top_customers_stream")
     for _ in range(RESTARTS):
         heavy_hitters.start(_log(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -64,8 +70,6 @@ def approx_top_customers_stream_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def bronze_to_silver_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed events as a bronze table, stream it into silver, and rerun (adds nothing)."""
-    from paylake.sources.managed import overwrite_table
-
     db = c.job_database(spark, "bronze_to_silver_stream")
     overwrite_table(c.landed_events(spark, tables_dir), f"{db}.bronze_landed_events")
     checkpoint = f"{run_dir(spark, 'bronze_to_silver_stream')}/checkpoint"

@@ -2,7 +2,6 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from paylake.jobs import analytics
 from paylake.operators import fraud_model
 from paylake.operators.silver import silver_payments
 

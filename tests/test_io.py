@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from paylake import schemas
 from paylake.jobs import batch, io
