@@ -87,7 +87,7 @@ _UNIQUE_EVENTS = DECODED_LOG_SQL + """
          arg_min_null(fraud_flag, seq_no) AS fraud_flag, min(seq_no) AS first_seq_no
   FROM decoded_v WHERE valid GROUP BY event_id
 ),
-evt AS (SELECT *, TRY_CAST(event_ts AS TIMESTAMPTZ) AS ts FROM ev)
+evt AS (SELECT *, (TRY_CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS ts FROM ev)
 """
 
 EVENT_STREAM_INGEST_SQL = _UNIQUE_EVENTS + """
