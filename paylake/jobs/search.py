@@ -110,7 +110,7 @@ vocab AS (
   FROM terms CROSS JOIN n GROUP BY term
 ),
 post AS (
-  SELECT file, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY file)) AS weight
+  SELECT file, term, raw / sqrt(CAST(sum(CAST(raw * raw AS DECIMAL(38, 18))) OVER (PARTITION BY file) AS DOUBLE)) AS weight
   FROM (SELECT file, term, count * idf AS raw FROM terms JOIN vocab USING (term)) r
 ),
 qterms AS (
@@ -123,11 +123,11 @@ qterms AS (
   GROUP BY question_id, term
 ),
 qvec AS (
-  SELECT question_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY question_id)) AS weight
+  SELECT question_id, term, raw / sqrt(CAST(sum(CAST(raw * raw AS DECIMAL(38, 18))) OVER (PARTITION BY question_id) AS DOUBLE)) AS weight
   FROM (SELECT question_id, term, count * idf AS raw FROM qterms JOIN vocab USING (term)) r
 ),
 scored AS (
-  SELECT question_id, file, sum(q.weight * p.weight) AS score
+  SELECT question_id, file, CAST(sum(CAST(q.weight * p.weight AS DECIMAL(38, 18))) AS DOUBLE) AS score
   FROM qvec q JOIN post p USING (term) GROUP BY question_id, file
 ),
 ranked AS (

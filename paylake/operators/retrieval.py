@@ -9,7 +9,8 @@ term and on (question, document).
 
 Formulas: idf = ln((1 + N) / (1 + df)) + 1 with N the number of documents
 (documents without terms included); a document's weights are raw counts times
-idf, scaled to unit length.
+idf, scaled to unit length.  Sums of squares and dot products are exact
+decimal sums, so results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -58,10 +59,20 @@ def vocabulary(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return df.crossJoin(n_docs).select("term", "df", idf.alias("idf"))
 
 
+# Sums of squares and dot products go through this decimal type: exact and
+# independent of the order rows arrive in, so weights and scores are
+# bit-for-bit repeatable across runs and partitionings.
+_EXACT = "decimal(38,18)"
+
+
+def _exact_sum(c: Column) -> Column:
+    return F.sum(c.cast(_EXACT)).cast("double")
+
+
 def _unit_length(weighted: DataFrame, key: str) -> DataFrame:
     """Divide each raw weight by the L2 norm of its ``key``'s vector."""
     w = Window.partitionBy(key)
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(w))
+    norm = F.sqrt(F.sum((F.col("raw") * F.col("raw")).cast(_EXACT)).over(w).cast("double"))
     return weighted.withColumn("weight", F.col("raw") / norm).drop("raw")
 
 
@@ -92,7 +103,7 @@ def scores(qvec: DataFrame, post: DataFrame) -> DataFrame:
     """
     q = qvec.select("question_id", "term", F.col("weight").alias("wq"))
     d = post.select("file", "term", F.col("weight").alias("wd"))
-    return q.join(d, "term").groupBy("question_id", "file").agg(F.sum(F.col("wq") * F.col("wd")).alias("score"))
+    return q.join(d, "term").groupBy("question_id", "file").agg(_exact_sum(F.col("wq") * F.col("wd")).alias("score"))
 
 
 def top_k(scored: DataFrame, k: int = 2) -> DataFrame:

@@ -139,3 +139,14 @@ def test_near_duplicates_against_brute_force(spark, sf01):
             assert pair in got
     for pair, s in got.items():
         assert truth[pair] >= 0.7 and abs(truth[pair] - s) <= 0.1
+
+
+def test_weights_and_scores_do_not_depend_on_partitioning(spark, sf01):
+    files = spark.read.parquet(f"{sf01}/policy_docs.parquet")
+    questions = spark.read.parquet(f"{sf01}/policy_questions.parquet")
+    runs = []
+    for parts in (1, 7):
+        idx = search_index.build_index(files.repartition(parts))
+        hits, _ = search_index.search(idx, questions.repartition(parts))
+        runs.append((sorted(map(tuple, idx.postings.collect())), sorted(map(tuple, hits.collect()))))
+    assert runs[0] == runs[1]
