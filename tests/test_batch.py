@@ -197,3 +197,35 @@ def test_batch_run_registers_its_lake(spark, sf01, tmp_path):
     assert (row.publish_status, row.warehouse_status) == ("ok", "skipped"), cfg.notes
     assert spark.table(f"{db}.fraud_alerts").count() == row.fraud_alerts
     assert spark.table(f"{db}.bank_transactions").count() == spark.read.parquet(f"{sf01}/bank_transactions.parquet").count()
+
+
+def test_batch_rerun_gives_same_tables_and_summary(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from paylake.jobs import _common as c
+    from paylake.plans.batch_run import BatchConfig, run_batch
+    from paylake.sources.managed import ensure_database
+    from paylake.sources.warehouse import derby, read_table
+
+    cfg = BatchConfig(
+        lake_root=str(tmp_path / "lake"),
+        index_dir=str(tmp_path / "index"),
+        as_of=dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
+        publish_root=str(tmp_path / "publish"),
+        catalog_database=ensure_database(spark, "rerun_test", str(tmp_path / "db")),
+        warehouse=derby(str(tmp_path / "wh")),
+    )
+    inputs = (c.raw_payments(spark, sf01), c.accounts(spark, sf01), c.bank_transactions(spark, sf01), c.policy_docs(spark, sf01))
+    first = run_batch(spark, cfg, *inputs).collect()
+    def counts():
+        return (
+            spark.read.parquet(str(tmp_path / "lake/silver/silver_payments")).count(),
+            spark.read.json(str(tmp_path / "lake/cdc/silver_payments")).count(),
+            read_table(spark, cfg.warehouse, "GOLD_DAILY_VOLUME").count(),
+            spark.table("rerun_test.payments").count(),
+        )
+
+    before = counts()
+    second = run_batch(spark, cfg, *inputs).collect()
+    assert first == second and counts() == before
+    assert first[0].publish_status == "ok" and first[0].warehouse_status == "ok"
