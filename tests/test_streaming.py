@@ -132,3 +132,18 @@ def test_changelog_compaction_keeps_current_table(spark, sf01, tmp_path):
         if i == 1:
             assert changelog.compact(spark, out, ["customer_id"], schema) is not None
     assert_same(jobs.customer_totals(spark, out), duck(sf01), streams.STREAM_CUSTOMER_TOTALS_SQL)
+
+
+def test_readers_before_any_batch_are_empty(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from paylake.streaming import changelog
+
+    missing = str(tmp_path / "never_written")
+    totals = changelog.current(spark, missing, ["customer_id"], _parse_datatype_string(jobs.CUSTOMER_SCHEMA))
+    assert totals.count() == 0 and totals.columns == ["customer_id", "events", "amount", "flagged", "last_event_ts"]
+    assert changelog.compact(spark, missing, ["customer_id"], _parse_datatype_string(jobs.CUSTOMER_SCHEMA)) is None
+    hh = heavy_hitters.report(spark, missing)
+    assert hh.count() == 0 and hh.columns == ["customer_id", "events_estimate"]
+    alerts = jobs.fraud_alerts(spark, missing)
+    assert alerts.count() == 0 and alerts.columns == jobs.ALERT_COLUMNS
