@@ -229,3 +229,13 @@ def test_batch_rerun_gives_same_tables_and_summary(spark, sf01, tmp_path):
     second = run_batch(spark, cfg, *inputs).collect()
     assert first == second and counts() == before
     assert first[0].publish_status == "ok" and first[0].warehouse_status == "ok"
+
+
+def test_kpis_job_on_folder_missing_tables(spark, sf01, tmp_path):
+    import shutil
+
+    shutil.copy(f"{sf01}/payments.parquet", tmp_path / "payments.parquet")
+    row = batch.kpis_job(spark, str(tmp_path)).collect()[0]
+    full = batch.kpis_job(spark, sf01).collect()[0]
+    assert (row.accounts, row.bank_transactions) == (0, 0)
+    assert (row.payments, row.fraud_alerts) == (full.payments, full.fraud_alerts)
