@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paylake.config import run_dir
 from paylake.llm import html_text, quality_rules, repeated_spans, sharding, url_filter, warc, word_bpe
 from paylake.llm.decontaminate import contaminated
+from paylake.llm.line_dedup import dedup_lines
 from paylake.llm.near_duplicates import near_duplicates
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -96,3 +97,9 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to an earlier line of the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select("doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 # Words are runs of anything but blanks: space, tab, line feed, vertical tab, form feed, return.
 BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -73,17 +73,15 @@ class Texts:
 
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(starts, ends, runs per text) of the maximal runs of flagged bytes within each text."""
-        n = len(self.data)
-        edge = np.zeros(n + 1, bool)
-        edge[self.offsets] = True
-        after = np.empty(n + 1, bool)  # whether the byte before is outside
-        after[0] = True
-        np.logical_not(inside, out=after[1:])
-        opens = inside & (edge[:n] | after[:n])
-        closes = inside & (edge[1:] | np.append(after[2:], True))
-        starts = np.flatnonzero(opens)
-        bounds = np.searchsorted(starts, self.offsets)
-        return starts, np.flatnonzero(closes) + 1, np.diff(bounds)
+        framed = np.zeros(len(inside) + 2, bool)
+        framed[1:-1] = inside
+        turns = np.flatnonzero(framed[1:] != framed[:-1])
+        starts, ends = turns[::2], turns[1::2]
+        # A run that goes on across the end of a text is two runs.
+        within = self.offsets[(self.offsets > 0) & (self.offsets < len(inside))]
+        if len(within := np.unique(within[framed[within] & framed[within + 1]])):
+            starts, ends = np.sort(np.append(starts, within)), np.sort(np.append(ends, within))
+        return starts, ends, np.diff(np.searchsorted(starts, self.offsets))
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
