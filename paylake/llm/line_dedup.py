@@ -24,7 +24,10 @@ from paylake.llm.components import stored
 from paylake.llm.membership import bitmap, marked
 from paylake.llm.texthash import Texts, group_bounds, grouped, mix, slices
 
-COUNTERS = 1 << 16
+COUNTER_BITS = 20
+COUNTERS = 1 << COUNTER_BITS
+# Words met more rarely than this in a task's share of the corpus pass for rare ones.
+COUNTED_FROM = 3
 WORD_BITS = 38
 SIZE_BITS = 12
 SMALL_GROUP = 512
@@ -57,7 +60,7 @@ class Lines:
             line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
             at = np.arange(len(line)) + np.repeat(self.first[low : low + len(sizes)] - np.cumsum(sizes) + sizes, sizes)
             hashes = texts.word_hashes[at]
-            key = line << np.uint64(46) | rarity[hashes >> np.uint64(48)] << np.uint64(WORD_BITS) | hashes >> np.uint64(26)
+            key = line << np.uint64(46) | rarity[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(WORD_BITS) | hashes >> np.uint64(26)
             key.sort()
             key = key[np.append(True, key[1:] != key[:-1])]
             bounds = np.searchsorted(key, np.arange(len(sizes) + 1, dtype=np.uint64) << np.uint64(46))
@@ -67,9 +70,10 @@ class Lines:
 
 def _scan(docs: DataFrame, schema: str, min_words: int, rows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch, texts in slices(batches, "text"):
             lines = Lines(texts, min_words)
-            yield from rows(texts, lines, batch["doc_id"].to_numpy(zero_copy_only=False)[lines.text])
+            yield from rows(texts, lines, batch["doc_id"].to_numpy(zero_copy_only=False)[lines.text], seen)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -85,10 +89,10 @@ def occurrences(docs: DataFrame, min_words: int) -> DataFrame:
         counts = np.zeros(COUNTERS, np.int64)
         for batch, texts in slices(batches, "text"):
             lines = Lines(texts, min_words)
-            counts += np.bincount((texts.word_hashes >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+            np.add.at(counts, (texts.word_hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)[lines.text]
             yield _batch(line=lines.hash, doc_id=ids.astype(np.int64), number=lines.number)
-        met = np.flatnonzero(counts)
+        met = np.flatnonzero(counts >= COUNTED_FROM)
         yield pa.RecordBatch.from_pydict({"line": met, "doc_id": pa.nulls(len(met), pa.int64()), "number": counts[met]})
 
     return docs.select("doc_id", "text").mapInArrow(run, "line long, doc_id long, number long")
@@ -99,17 +103,20 @@ def word_rarity(found: DataFrame) -> tuple[np.ndarray, int]:
     counted = found.where("doc_id IS NULL").groupBy("line").agg(F.sum("number").alias("n")).toArrow()
     counts = np.zeros(COUNTERS)
     counts[counted["line"].to_numpy()] = counted["n"].to_numpy()
-    classes = np.minimum(255, np.log2(counts + 1) * 6).astype(np.uint64)
+    classes = np.minimum(255, np.log2(counts + 1) * 6).astype(np.uint8)
     return classes, int(np.log2(counts.sum() / 1000 + 2) * 6)
 
 
 def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words: int) -> DataFrame:
-    """(key, line, parity, doc_id): a row for each prefix word of each distinct line, with its first document.
+    """(key, line, parity, doc_id): a row for each prefix word of each line, with a document that holds it.
 
-    The low bits of ``key`` hold the line's number of distinct words.
+    The low bits of ``key`` hold the line's number of distinct words.  A task gives each of its
+    lines once.
     """
 
-    def rows(texts, lines, ids):
+    def rows(texts, lines, ids, seen):
+        new = [h not in seen and not seen.add(h) for h in lines.hash.tolist()]
+        lines.first, lines.last, lines.hash, ids = (x[new] for x in (lines.first, lines.last, lines.hash, ids))
         for number, bounds, words, classes in lines.word_sets(texts, rarity.value):
             sizes = np.diff(bounds)
             common_words = np.ceil(similarity * sizes - 1e-9).astype(int)
@@ -138,8 +145,7 @@ def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words:
             at = number[owner]
             yield _batch(key=keys, line=lines.hash[at], parity=parity[owner], doc_id=ids[at].astype(np.int64))
 
-    found = _scan(docs, "key long, line long, parity long, doc_id long", min_words, rows)
-    return found.groupBy("key", "line", "parity").agg(F.min("doc_id").alias("doc_id"))
+    return _scan(docs, "key long, line long, parity long, doc_id long", min_words, rows)
 
 
 def _alike(size_a, size_b, parity_a, parity_b, similarity: float) -> np.ndarray:
@@ -210,7 +216,9 @@ def candidates(rows: DataFrame, similarity: float, unmatched=None) -> DataFrame:
             later, earlier, more, need = _partners(table, similarity, everything)
             yield pa.RecordBatch.from_pydict({"a": line[later], "b": line[earlier], "more": more, "need": need})
 
-    rows = rows.withColumn("group", F.shiftright("key", SIZE_BITS)).repartition("group").sortWithinPartitions("group")
+    rows = rows.withColumn("group", F.shiftright("key", SIZE_BITS)).repartition("group")
+    rows = rows.groupBy("group", "key", "line", "parity").agg(F.min("doc_id").alias("doc_id"))
+    rows = rows.sortWithinPartitions("group")
     pairs = rows.mapInArrow(run, "a long, b long, more boolean, need long").groupBy("a", "b")
     met = pairs.agg(F.bool_or("more").alias("more"), F.count("*").alias("met"), F.min("need").alias("need"))
     return met.where("met >= need").select("a", "b", "more")
@@ -221,11 +229,12 @@ def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, min_words: in
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     bits = docs.sparkSession.sparkContext.broadcast(bitmap(ends, F.col("line")))
 
-    def rows(texts, lines, ids):
-        none = np.zeros(COUNTERS, np.uint64)
+    none = np.zeros(COUNTERS, np.uint8)
+
+    def rows(texts, lines, ids, seen):
         for number, bounds, words, _ in lines.word_sets(texts, none):
             pick = np.flatnonzero(marked(bits.value, lines.hash[number]))
-            pick = pick[np.unique(lines.hash[number[pick]], return_index=True)[1]]
+            pick = pick[[h not in seen and not seen.add(h) for h in lines.hash[number[pick]].tolist()]]
             sizes = np.diff(bounds)[pick]
             at = np.arange(sizes.sum()) + np.repeat(bounds[pick] - np.cumsum(sizes) + sizes, sizes)
             sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(words[at].view(np.int64)))
@@ -239,33 +248,34 @@ def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, min_words: in
     return pairs.join(a, "a").join(b, "b").where(alike).select("a", "b")
 
 
-def similar_lines(docs: DataFrame, found: DataFrame, similarity: float, min_words: int) -> DataFrame:
-    """(a, b): different lines with similar word sets.  Every line that has an earlier match has one here."""
-    classes, common = word_rarity(found)
-    rarity = docs.sparkSession.sparkContext.broadcast(classes)
-    pairs = stored(candidates(prefixes(docs, rarity, common, similarity, min_words), similarity), "line-dedup")
-    matches = stored(_similar(pairs, docs, similarity, min_words), "line-dedup")
-    rest = stored(pairs.where("more").select("a").distinct().join(matches, "a", "left_anti"), "line-dedup")
-    if rest.isEmpty():
-        return matches
-    bits = docs.sparkSession.sparkContext.broadcast(bitmap(rest, F.col("a")))
-    more = candidates(prefixes(docs, rarity, common, similarity, min_words), similarity, bits)
-    return matches.union(_similar(stored(more, "line-dedup"), docs, similarity, min_words))
-
-
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """(doc_id, numbers): the lines, counted from 0, that are similar to an earlier line.
 
     Earlier means in a document with a smaller doc_id, or above in the same one.
     """
-    found = stored(occurrences(docs.where("doc_id IS NOT NULL"), min_words), "line-dedup")
+    docs = docs.where("doc_id IS NOT NULL")
+    found = stored(occurrences(docs, min_words), "line-dedup")
     lines = found.where("doc_id IS NOT NULL")
-    matches = similar_lines(docs.where("doc_id IS NOT NULL"), found, similarity, min_words)
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.select("line", "first", "n"), "line-dedup")
     a, b = (firsts.select(F.col("line").alias(x), F.col("first").alias(f"first_{x}")) for x in "ab")
-    placed = matches.join(a, "a").join(b, "b")
-    later = placed.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line")).distinct()
+
+    def later_lines(pairs: DataFrame) -> DataFrame:
+        placed = _similar(pairs, docs, similarity, min_words).join(a, "a").join(b, "b")
+        later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
+        return stored(placed.select(later.alias("line")).distinct(), "line-dedup")
+
+    classes, common = word_rarity(found)
+    rarity = docs.sparkSession.sparkContext.broadcast(classes)
+    rows = prefixes(docs, rarity, common, similarity, min_words)
+    pairs = stored(candidates(rows, similarity), "line-dedup")
+    later = later_lines(pairs)
+    # Lines with more partners than were compared, none of them similar and earlier.
+    rest = stored(pairs.where("more").select(F.col("a").alias("line")).distinct().join(later, "line", "left_anti"), "line-dedup")
+    if not rest.isEmpty():
+        unmatched = docs.sparkSession.sparkContext.broadcast(bitmap(rest, F.col("line")))
+        later = later.union(later_lines(stored(candidates(rows, similarity, unmatched), "line-dedup"))).distinct()
+
     drop = firsts.join(later.withColumn("matched", F.lit(True)), "line", "left").where("matched OR n > 1")
     here = F.struct("doc_id", "number")
     gone = lines.join(drop, "line").where(F.coalesce("matched", F.lit(False)) | (here > F.col("first")))
