@@ -146,7 +146,8 @@ def _partly_repeated(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         start, end, data = anchors.start[pick], anchors.end[pick], texts.data.tobytes()
         return _batch(
             context=anchors.context[pick], doc_id=ids[pick], place=anchors.place[pick],
-            before=anchors.at[pick] - start, bytes=[data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)],
+            before=anchors.at[pick] - start,
+            bytes=pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()),
         )
 
     found = _scan(docs, "context long, doc_id long, place long, before long, bytes binary", rows)
