@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from paylake.llm.texthash import slices
 
 SHORT_WORD = 64
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -142,38 +142,48 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes whole texts, remembering words."""
+    """Encodes whole texts, remembering the pieces between blanks, which no word crosses."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.words = regex.compile(vocabulary.pattern).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
+        self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
-
-    def _split(self, text: str) -> list[str]:
-        text = text if text.isascii() else unicodedata.normalize("NFC", text)
-        # Lower case letter by letter: a capital sigma has one small form, also at a word's end.
-        return self.words(text.replace("Σ", "σ").lower())
+        self.letters = 0
+
+    def _learn(self, pieces: list[str]) -> None:
+        split = []
+        for piece in pieces:
+            self.letters += len(piece)
+            text = piece if piece.isascii() else unicodedata.normalize("NFC", piece)
+            # Lower case letter by letter: a capital sigma has one small form, also at a word's end.
+            split.append(self.words(text.replace("Σ", "σ").lower()))
+        self.known.update(self.vocabulary.encode_words(list(set().union(*split).difference(self.known))))
+        known = self.known
+        self.pieces.update(
+            (piece, known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words]))
+            for piece, words in zip(pieces, split, strict=True)
+        )
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         special = self.vocabulary.special
-        pieces = []
+        split = []
         for text in texts:
             if any(token in text for token in special):
                 parts = self.special(text)
-                pieces.append([w for p in parts for w in ((p,) if p in special else self._split(p))])
+                split.append([w for p in parts for w in ((p,) if p in special else p.replace("\n", " ").split(" "))])
             else:
-                pieces.append(self._split(text))
-        words = set().union(*pieces)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        if new := words - self.known.keys() - special.keys():
-            self.known.update(self.vocabulary.encode_words(list(new)))
-        for token in words & special.keys():
-            self.known[token] = array("I", [special[token]]).tobytes()
-        known = self.known
-        return [b"".join([known[word] for word in words]) for words in pieces]
+                split.append(text.replace("\n", " ").split(" "))
+        if len(self.pieces) > REMEMBERED or self.letters > 32 * REMEMBERED:
+            self.pieces, self.known, self.letters = {}, {}, 0
+        for token, i in special.items():
+            self.pieces[token] = array("I", [i]).tobytes()
+        if new := set().union(*split).difference(self.pieces):
+            self._learn(list(new))
+        pieces = self.pieces
+        return [b"".join([pieces[piece] for piece in text]) for text in split]
 
 
 _encoders: dict[int, Encoder] = {}
