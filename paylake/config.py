@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Money columns hold two decimals; sums go through decimal(MONEY_PRECISION, MONEY_SCALE).
-MONEY_PRECISION = 18
+MONEY_PRECISION = 28
 MONEY_SCALE = 2
 
 

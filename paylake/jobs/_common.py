@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake import schemas
 from paylake.config import ensure_utc, run_dir
-from paylake.operators.silver import silver_payments
+from paylake.operators.silver import raw_fraud_alerts, silver_payments
 from paylake.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_payments(raw_payments(spark, tables_dir))
 
 
+def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagged silver payments."""
+    return raw_fraud_alerts(raw_payments(spark, tables_dir))
+
+
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "accounts", schemas.ACCOUNTS)
 

@@ -11,7 +11,7 @@ from paylake.jobs import _common as c
 from paylake.jobs.batch import SILVER_PAYMENTS_SQL
 from paylake.operators import customers, fraud_model, ledger, sketches, validation
 from paylake.operators.gold import rule_vs_label
-from paylake.operators.silver import clean_payments, fraud_alerts
+from paylake.operators.silver import clean_payments
 
 
 def customer_payment_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def customer_payment_profile_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def top_fraud_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 customers with the largest flagged amount, ranked, for the review queue."""
-    return customers.top_fraud_customers(fraud_alerts(c.silver(spark, tables_dir)), k=20)
+    return customers.top_fraud_customers(c.alerts(spark, tables_dir), k=20)
 
 
 def heavy_hitter_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,10 +214,9 @@ def fraud_model_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_review_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud alerts ranked by the stored model's score (trained first if none is stored)."""
     path = _model_dir(spark, tables_dir)
-    silver = c.silver(spark, tables_dir)
     if not fraud_model.model_exists(spark, path):
-        fraud_model.train(silver, path).collect()
-    alerts = fraud_alerts(silver)
+        fraud_model.train(c.silver(spark, tables_dir), path).collect()
+    alerts = c.alerts(spark, tables_dir)
     return fraud_model.review_queue(alerts, fraud_model.score(path, alerts))
 
 

@@ -26,7 +26,7 @@ def fraud_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert table: flagged silver payments, written and read back."""
-    return c.write_read(fraud_alerts(c.silver(spark, tables_dir)), spark, "fraud_alerts", "fraud_alerts")
+    return c.write_read(c.alerts(spark, tables_dir), spark, "fraud_alerts", "fraud_alerts")
 
 
 def gold_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def gold_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_fraud_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold fraud summary per type over flagged payments, written and read back."""
-    return c.write_read(gold.gold_fraud_summary(c.silver(spark, tables_dir)), spark, "gold", "gold_fraud_summary")
+    return c.write_read(gold.gold_fraud_summary(c.alerts(spark, tables_dir)), spark, "gold", "gold_fraud_summary")
 
 
 def gold_account_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def gold_volume_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_fraud_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud summary by alert amount, largest first."""
-    return reports.rank_fraud(gold.gold_fraud_summary(c.silver(spark, tables_dir)))
+    return reports.rank_fraud(gold.gold_fraud_summary(c.alerts(spark, tables_dir)))
 
 
 def silver_volume_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def doc_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF postings: smoothed idf times count, unit length per document."""
-    return _index(spark, tables_dir).postings
+    index = _index(spark, tables_dir)
+    search_index.require_documents(index)
+    return index.postings
 
 
 def query_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

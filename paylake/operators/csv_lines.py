@@ -26,6 +26,9 @@ COLUMN_MAP = {
 # Export columns that must parse as numbers for a line to load.
 NUMERIC_REQUIRED = ("step", "amount", "isFraud")
 
+# Plain or scientific notation; NaN, Infinity and suffixes such as 12d are no numbers here.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # A comma that is outside double quotes (an even number of quotes follows it).
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -54,22 +57,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         pos = F.array_position(F.col("header"), F.lit(name))
         return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
+    def number(name: str) -> Column:
+        return F.when(field(name).rlike(_NUMBER), field(name).try_cast("double"))
+
+    required = {"step": number("step").try_cast("bigint"), "amount": number("amount"), "isFraud": number("isFraud").try_cast("bigint")}
     bad_number = F.lit(False)
     for name in NUMERIC_REQUIRED:
-        bad_number = bad_number | field(name).try_cast("double").isNull()
+        bad_number = bad_number | required[name].isNull()
     reason = (
         F.when(F.col("text") == F.col("header_text"), F.lit("header"))
         .when(F.size("fields") != F.size("header"), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
     typed = {
-        "step": field("step").try_cast("double").cast("bigint"),
+        "step": required["step"],
         "type": field("type"),
-        "amount": field("amount").try_cast("double"),
+        "amount": required["amount"],
         "customer_id": field("nameOrig"),
-        "old_balance": field("oldbalanceOrg").try_cast("double"),
-        "new_balance": field("newbalanceOrig").try_cast("double"),
-        "is_fraud": field("isFraud").try_cast("double").cast("bigint"),
+        "old_balance": number("oldbalanceOrg"),
+        "new_balance": number("newbalanceOrig"),
+        "is_fraud": required["isFraud"],
     }
     return joined.select(
         "file_name", "line_no", "line", reason.alias("reason"), *[v.alias(k) for k, v in typed.items()]

@@ -20,8 +20,21 @@ EVENT_FIELDS = [f.name for f in EVENT.fields]
 _EVENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT.fields)
 
 
-def _is_object(payload: Column) -> Column:
-    return F.json_object_keys(payload).isNotNull()
+def _kinds(payload: Column) -> tuple[Column, Column]:
+    """Whether the payload is exactly one JSON object, and whether its event_id is a non-empty string.
+
+    Parsed as the only element of an array, text after the object or a second
+    object shows up as an error or as a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, path, "variant")), F.lit(""))
+
+    one_object = kind("$[0]").startswith("OBJECT") & (kind("$[1]") == "")
+    event_id = F.try_variant_get(parsed, "$[0].event_id", "string")
+    named = (kind("$[0].event_id") == "STRING") & (F.length(event_id) > 0)
+    return one_object, one_object & F.coalesce(named, F.lit(False))
 
 
 def decode_log(log: DataFrame) -> DataFrame:
@@ -30,11 +43,10 @@ def decode_log(log: DataFrame) -> DataFrame:
     Fields are null when absent, null in the JSON, or when the payload is not
     a JSON object; extra fields are ignored.
     """
-    obj = _is_object(F.col("payload"))
+    obj, valid = _kinds(F.col("payload"))
     parsed = F.from_json("payload", _EVENT_DDL)
     fields = [F.when(obj, parsed[f]).alias(f) for f in EVENT_FIELDS]
     out = log.select("seq_no", "shard_id", "partition_key", "arrival_ts", "payload", *fields)
-    valid = obj & F.coalesce(F.length("event_id") > 0, F.lit(False))
     reason = F.when(~obj, F.lit("invalid_json")).when(~valid, F.lit("missing_event_id"))
     return out.withColumn("valid", valid).withColumn("reason", reason)
 

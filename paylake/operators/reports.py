@@ -84,11 +84,20 @@ def kpis(
             return spark.range(1).select(F.lit(0).cast("bigint").alias(name))
         return df.agg(agg().alias(name))
 
+    flagged = F.count_if(F.col("fraud_flag") == "Yes").alias("fraud_alerts")
+    if payments is not None and silver is not None:
+        # Silver holds each payment once, so one pass over it gives both counts.
+        both = silver.agg(F.count("payment_id").alias("payments"), flagged)
+        rest = [
+            count_of(accounts, "accounts", lambda: F.count(F.lit(1))),
+            count_of(bank_transactions, "bank_transactions", lambda: F.count_distinct("transaction_id")),
+        ]
+        return reduce(DataFrame.crossJoin, rest, both).select("payments", "accounts", "bank_transactions", "fraud_alerts")
     parts = [
         count_of(payments, "payments", lambda: F.count_distinct("payment_id")),
         count_of(accounts, "accounts", lambda: F.count(F.lit(1))),
         count_of(bank_transactions, "bank_transactions", lambda: F.count_distinct("transaction_id")),
-        count_of(silver, "fraud_alerts", lambda: F.count_if(F.col("fraud_flag") == "Yes")),
+        count_of(silver, "fraud_alerts", lambda: flagged),
     ]
     return reduce(DataFrame.crossJoin, parts)
 

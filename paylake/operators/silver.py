@@ -42,6 +42,21 @@ def silver_payments(
     return flag_fraud(clean_payments(raw), types, threshold)
 
 
+def raw_fraud_alerts(
+    raw: DataFrame,
+    types: Sequence[str] = FRAUD_TYPES,
+    threshold: float = FRAUD_THRESHOLD,
+) -> DataFrame:
+    """The flagged silver payments straight from raw ones.
+
+    Copies of a payment are identical, so the flag is tested first and only
+    flagged rows are shuffled to drop their copies.
+    """
+    cols = [f.name for f in PAYMENTS.fields]
+    payments = raw.select(*cols).withColumn("amount", nan_to_null("amount"))
+    return fraud_alerts(flag_fraud(payments, types, threshold)).dropDuplicates(["payment_id"])
+
+
 def fraud_alerts(silver: DataFrame) -> DataFrame:
     """The flagged silver payments, all columns."""
     return silver.where(F.col("fraud_flag") == "Yes")

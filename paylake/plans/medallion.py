@@ -17,16 +17,16 @@ from paylake.sources.managed import overwrite_table, refresh_model
 GOLD_QUERIES = {
     "gold_daily_volume": """
         SELECT type, count(*) AS txn_count,
-               CAST(sum(try_cast(amount AS DECIMAL(18, 2))) AS DOUBLE) AS txn_amount,
+               CAST(sum(CAST(amount AS DECIMAL(28, 2))) AS DOUBLE) AS txn_amount,
                count_if(fraud_flag = 'Yes') AS fraud_count
         FROM {db}.silver_payments GROUP BY type""",
     "gold_fraud_summary": """
         SELECT type, count(*) AS alert_count,
-               CAST(sum(try_cast(amount AS DECIMAL(18, 2))) AS DOUBLE) AS alert_amount
+               CAST(sum(CAST(amount AS DECIMAL(28, 2))) AS DOUBLE) AS alert_amount
         FROM {db}.silver_payments WHERE fraud_flag = 'Yes' GROUP BY type""",
     "gold_account_balances": """
         SELECT account_type, count(*) AS account_count,
-               CAST(sum(try_cast(balance AS DECIMAL(18, 2))) AS DOUBLE) AS total_balance
+               CAST(sum(CAST(nanvl(balance, NULL) AS DECIMAL(28, 2))) AS DOUBLE) AS total_balance
         FROM {db}.bronze_accounts GROUP BY account_type""",
 }
 

@@ -40,11 +40,16 @@ def build_index(files: DataFrame, stop_words: Sequence[str] | None = None) -> Se
     return SearchIndex(docs, vocab, retrieval.postings(terms, vocab), stop)
 
 
+def require_documents(index: SearchIndex) -> None:
+    """An index over nothing is an error, since it would answer every question with nothing."""
+    if index.documents.isEmpty():
+        raise EmptyCorpusError("the policy corpus has no documents; refusing to build an empty index")
+
+
 def write_index(index: SearchIndex, index_dir: str, postings_files: int | None = None) -> None:
     """Persist the index; the stop list is stored with it so searches tokenise the same way."""
     spark = index.documents.sparkSession
-    if index.documents.limit(1).count() == 0:
-        raise EmptyCorpusError("the policy corpus has no documents; refusing to build an empty index")
+    require_documents(index)
     index.documents.sortWithinPartitions("file").write.mode("overwrite").parquet(f"{index_dir}/documents")
     index.vocabulary.write.mode("overwrite").parquet(f"{index_dir}/vocabulary")
     post = index.postings
