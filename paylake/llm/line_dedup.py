@@ -8,6 +8,10 @@ rest are compared exactly.
 
 A prefix word that is itself very common would gather too many lines.  Such a word counts
 only together with the next two common words, which similar lines must share as well.
+
+In a large group a line is first compared with a few earlier lines.  Lines that stay without
+a match are then compared with all earlier ones inside the group's task, which returns the
+matches and never the pairs.
 """
 
 from __future__ import annotations
@@ -31,8 +35,10 @@ COUNTED_FROM = 3
 WORD_BITS = 38
 SIZE_BITS = 12
 SMALL_GROUP = 512
-# Partners of a line that are compared exactly at first; lines with more and no match get all.
+# Partners of a line in a large group that are compared at first; lines with more and no match get all.
 FIRST_PARTNERS = 4
+# Words of a line are told apart by this many parity bits where whole groups are compared.
+PARITY_BITS = 512
 # From this many words on, a pair must share several prefix words and not just one.
 COUNTED_SIZE = 64
 
@@ -70,7 +76,7 @@ class Lines:
 
 def _scan(docs: DataFrame, schema: str, min_words: int, rows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen: dict[int, int] = {}
         for batch, texts in slices(batches, "text"):
             lines = Lines(texts, min_words)
             yield from rows(texts, lines, batch["doc_id"].to_numpy(zero_copy_only=False)[lines.text], seen)
@@ -78,6 +84,16 @@ def _scan(docs: DataFrame, schema: str, min_words: int, rows) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _fresh(seen: dict[int, int], hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each line is new to ``seen`` or was met in documents with larger ids only."""
+    fresh = np.zeros(len(hashes), bool)
+    for i, (line, doc_id) in enumerate(zip(hashes.tolist(), ids.tolist(), strict=True)):
+        if line not in seen or doc_id < seen[line]:
+            seen[line] = doc_id
+            fresh[i] = True
+    return fresh
+
+
 def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
 
@@ -107,16 +123,21 @@ def word_rarity(found: DataFrame) -> tuple[np.ndarray, int]:
     return classes, int(np.log2(counts.sum() / 1000 + 2) * 6)
 
 
+PREFIX_ROWS = "key long, line long, parity long, doc_id long, number long"
+
+
 def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words: int) -> DataFrame:
-    """(key, line, parity, doc_id): a row for each prefix word of each line, with a document that holds it.
+    """(key, line, parity, doc_id, number): a row for each prefix word of each line, with its place.
 
-    The low bits of ``key`` hold the line's number of distinct words.  A task gives each of its
-    lines once.
+    The low bits of ``key`` hold the line's number of distinct words.  A task gives a line again
+    only if it meets it in a document with a smaller id, so the least place is the line's first.
     """
 
     def rows(texts, lines, ids, seen):
-        new = [h not in seen and not seen.add(h) for h in lines.hash.tolist()]
-        lines.first, lines.last, lines.hash, ids = (x[new] for x in (lines.first, lines.last, lines.hash, ids))
+        new = _fresh(seen, lines.hash, ids)
+        lines.first, lines.last, lines.hash, lines.number, ids = (
+            x[new] for x in (lines.first, lines.last, lines.hash, lines.number, ids)
+        )
         for number, bounds, words, classes in lines.word_sets(texts, rarity.value):
             sizes = np.diff(bounds)
             common_words = np.ceil(similarity * sizes - 1e-9).astype(int)
@@ -143,9 +164,10 @@ def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words:
             low = np.minimum(sizes, (1 << SIZE_BITS) - 1).astype(np.uint64)[owner]
             keys = keys >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | low
             at = number[owner]
-            yield _batch(key=keys, line=lines.hash[at], parity=parity[owner], doc_id=ids[at].astype(np.int64))
+            place = {"doc_id": ids[at].astype(np.int64), "number": lines.number[at]}
+            yield _batch(key=keys, line=lines.hash[at], parity=parity[owner], **place)
 
-    return _scan(docs, "key long, line long, parity long, doc_id long", min_words, rows)
+    return _scan(docs, PREFIX_ROWS, min_words, rows)
 
 
 def _alike(size_a, size_b, parity_a, parity_b, similarity: float) -> np.ndarray:
@@ -166,11 +188,26 @@ def _shared_keys(size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> n
     return np.where(counted, np.maximum(least, 1), 1).astype(np.int64)
 
 
-def _partners(table: pa.Table, similarity: float, everything: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def _by_group(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``group``, the key without the size; each group in one task, earlier lines first."""
+    dealt = rows.withColumn("group", F.shiftright("key", SIZE_BITS)).repartition("group")
+    return dealt.sortWithinPartitions("group", "doc_id", "number", "line")
+
+
+def _each_once(table: pa.Table) -> pa.Table:
+    """The first row of each line in each group."""
+    group, line = table["group"].to_numpy(), table["line"].to_numpy()
+    order = np.lexsort((line, group))
+    new = np.ones(len(order), bool)
+    new[1:] = (line[order][1:] != line[order][:-1]) | (group[order][1:] != group[order][:-1])
+    return table if new.all() else table.take(np.sort(order[new]))
+
+
+def _partners(table: pa.Table, similarity: float) -> tuple[np.ndarray, ...]:
     """(later row, earlier row, whether partners were left out, keys to share) of lines that may be similar."""
     key = table["key"].to_numpy().view(np.uint64)
     size = (key & np.uint64((1 << SIZE_BITS) - 1)).astype(np.int64)
-    parity, ids = table["parity"].to_numpy().view(np.uint64), table["doc_id"].to_numpy()
+    parity = table["parity"].to_numpy().view(np.uint64)
     bounds = group_bounds(table, ["group"])
     sizes = np.diff(bounds)
     last = np.repeat(bounds[1:], sizes)
@@ -183,71 +220,117 @@ def _partners(table: pa.Table, similarity: float, everything: np.ndarray | None)
         other = row + step
         near = _alike(size[row], size[other], parity[row], parity[other], similarity)
         found.append(np.stack([row[near], other[near]], axis=1))
-    left_out = np.zeros(len(key), bool)
+    met = np.zeros(len(key), int)
     for start, end in zip(bounds[:-1][sizes > SMALL_GROUP].tolist(), bounds[1:][sizes > SMALL_GROUP].tolist(), strict=True):
-        order = start + np.argsort(ids[start:end], kind="stable")
-        met = np.zeros(len(order), int)
-        for i, one in enumerate(order[:-1].tolist()):
-            rest = i + 1 + np.flatnonzero((met[i + 1 :] < FIRST_PARTNERS) if everything is None else everything[order[i + 1 :]])
-            if not len(rest):
+        for one in range(start, end - 1):
+            later = one + 1 + np.flatnonzero(met[one + 1 : end] < FIRST_PARTNERS)
+            if not len(later):
                 break
-            later = order[rest]
-            near = _alike(size[one], size[later], parity[one], parity[later], similarity)
-            met[rest[near]] += 1
-            found.append(np.stack([np.full(near.sum(), one), later[near]], axis=1))
-        left_out[order[met >= FIRST_PARTNERS]] = True
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-    swap = ids[pairs[:, 0]] > ids[pairs[:, 1]]
-    earlier, later = np.where(swap, pairs[:, 1], pairs[:, 0]), np.where(swap, pairs[:, 0], pairs[:, 1])
+            later = later[_alike(size[one], size[later], parity[one], parity[later], similarity)]
+            met[later] += 1
+            found.append(np.stack([np.full(len(later), one), later], axis=1))
+    earlier, later = np.concatenate(found).T if found else np.zeros((2, 0), np.int64)
     need = np.where(np.repeat(sizes, sizes)[later] > SMALL_GROUP, 1, _shared_keys(size[later], size[earlier], similarity))
-    return later, earlier, left_out[later], need
+    return later, earlier, met[later] >= FIRST_PARTNERS, need
 
 
-def candidates(rows: DataFrame, similarity: float, unmatched=None) -> DataFrame:
-    """Distinct (a, b, more): lines that share a key and may be similar; ``more`` if a has further partners.
-
-    With ``unmatched``, a broadcast bitmap, all partners of its lines are given.
-    """
+def candidates(rows: DataFrame, similarity: float) -> DataFrame:
+    """Distinct (a, b, more): a and an earlier line b that may be similar; ``more`` if a has further partners."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in grouped(batches, ["group"]):
+        for table in map(_each_once, grouped(batches, ["group"])):
             line = table["line"].to_numpy()
-            everything = None if unmatched is None else marked(unmatched.value, line.view(np.uint64))
-            later, earlier, more, need = _partners(table, similarity, everything)
+            later, earlier, more, need = _partners(table, similarity)
             yield pa.RecordBatch.from_pydict({"a": line[later], "b": line[earlier], "more": more, "need": need})
 
-    rows = rows.withColumn("group", F.shiftright("key", SIZE_BITS)).repartition("group")
-    rows = rows.groupBy("group", "key", "line", "parity").agg(F.min("doc_id").alias("doc_id"))
-    rows = rows.sortWithinPartitions("group")
-    pairs = rows.mapInArrow(run, "a long, b long, more boolean, need long").groupBy("a", "b")
+    pairs = _by_group(rows).mapInArrow(run, "a long, b long, more boolean, need long").groupBy("a", "b")
     met = pairs.agg(F.bool_or("more").alias("more"), F.count("*").alias("met"), F.min("need").alias("need"))
     return met.where("met >= need").select("a", "b", "more")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
-    """The pairs (a, b) whose word sets are similar indeed."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    bits = docs.sparkSession.sparkContext.broadcast(bitmap(ends, F.col("line")))
-
+def _word_sets(wanted: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """(line, words): the distinct words, in ascending order, of the lines in ``wanted`` (line)."""
+    bits = docs.sparkSession.sparkContext.broadcast(bitmap(wanted, F.col("line")))
     none = np.zeros(COUNTERS, np.uint8)
 
     def rows(texts, lines, ids, seen):
         for number, bounds, words, _ in lines.word_sets(texts, none):
             pick = np.flatnonzero(marked(bits.value, lines.hash[number]))
-            pick = pick[[h not in seen and not seen.add(h) for h in lines.hash[number[pick]].tolist()]]
+            pick = pick[_fresh(seen, lines.hash[number[pick]], np.zeros(len(pick), int))]
             sizes = np.diff(bounds)[pick]
             at = np.arange(sizes.sum()) + np.repeat(bounds[pick] - np.cumsum(sizes) + sizes, sizes)
             sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(words[at].view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(lines.hash[number[pick]].view(np.int64)), sets], ["line", "words"])
 
-    sets = _scan(docs, "line long, words array<long>", min_words, rows).join(ends, "line", "left_semi")
-    sets = stored(sets.groupBy("line").agg(F.first("words").alias("words")), "line-dedup")
+    sets = _scan(docs, "line long, words array<long>", min_words, rows).join(wanted, "line", "left_semi")
+    return stored(sets.groupBy("line").agg(F.first("words").alias("words")), "line-dedup")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """The pairs (a, b) whose word sets are similar indeed."""
+    sets = _word_sets(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), docs, min_words)
     a, b = (sets.select(F.col("line").alias(x), F.col("words").alias(f"words_{x}")) for x in "ab")
     both = F.size(F.array_intersect("words_a", "words_b"))
     alike = both >= similarity * (F.size("words_a") + F.size("words_b") - both) - 1e-9
     return pairs.join(a, "a").join(b, "b").where(alike).select("a", "b")
 
 
+def _parities(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """PARITY_BITS bits for each set of words: whether an odd number of its words fall on the bit."""
+    found = np.zeros((len(bounds) - 1, PARITY_BITS // 64), np.uint64)
+    for low in range(0, len(found), 4096):
+        part = bounds[low : low + 4097]
+        row = np.repeat(np.arange(len(part) - 1), np.diff(part))
+        cells = np.bincount(row * PARITY_BITS + words[part[0] : part[-1]] % PARITY_BITS, minlength=(len(part) - 1) * PARITY_BITS)
+        found[low : low + 4096] = np.packbits((cells & 1).astype(bool)).view(np.uint64).reshape(-1, PARITY_BITS // 64)
+    return found
+
+
+def _matches(words: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, similarity: float) -> list[int]:
+    """Those of the sets numbered ``wanted`` that are similar to a set before them."""
+    sizes, parity = np.diff(bounds), _parities(words, bounds)
+    found = []
+    for i in wanted.tolist():
+        differing = (sizes[:i] + sizes[i]) * (1 - similarity) / (1 + similarity) + 1e-9
+        near = np.flatnonzero(np.bitwise_count(parity[:i] ^ parity[i]).sum(axis=1) <= differing)
+        own = set(words[bounds[i] : bounds[i + 1]].tolist())
+        for j in near.tolist():
+            both = len(own.intersection(words[bounds[j] : bounds[j + 1]].tolist()))
+            if both >= similarity * (sizes[i] + sizes[j] - both) - 1e-9:
+                found.append(i)
+                break
+    return found
+
+
+def matched_in_groups(rows: DataFrame, unmatched: DataFrame, docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """(line): the lines of ``unmatched`` (line) that are similar to any earlier line of their large groups."""
+    bits = docs.sparkSession.sparkContext.broadcast(bitmap(unmatched, F.col("line")))
+
+    def crowd(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(_each_once, grouped(batches, ["group"])):
+            bounds = group_bounds(table, ["group"])
+            open_lines = marked(bits.value, table["line"].to_numpy().view(np.uint64))
+            held = np.add.reduceat(open_lines.astype(int), bounds[:-1]) > 0
+            sizes = np.diff(bounds)
+            keep = pa.array(np.repeat(held & (sizes > SMALL_GROUP), sizes))
+            yield from table.append_column("open", pa.array(open_lines)).filter(keep).select(names).to_batches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, ["group"]):
+            sets = table["words"].combine_chunks()
+            ends, words = np.append(0, np.cumsum(sets.value_lengths().to_numpy())), sets.flatten().to_numpy()
+            line, open_lines = table["line"].to_numpy(), table["open"].to_numpy()
+            bounds = group_bounds(table, ["group"])
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                found = _matches(words, ends[start : end + 1], np.flatnonzero(open_lines[start:end]), similarity)
+                yield pa.RecordBatch.from_pydict({"line": line[start:end][np.array(found, int)]})
+
+    names = ["key", "line", "doc_id", "number", "open"]
+    members = stored(_by_group(rows).mapInArrow(crowd, "key long, line long, doc_id long, number long, open boolean"), "line-dedup")
+    sets = _word_sets(members.select("line").distinct(), docs, min_words)
+    return _by_group(members.join(sets, "line")).mapInArrow(compare, "line long").distinct()
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """(doc_id, numbers): the lines, counted from 0, that are similar to an earlier line.
 
@@ -258,23 +341,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     lines = found.where("doc_id IS NOT NULL")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.select("line", "first", "n"), "line-dedup")
-    a, b = (firsts.select(F.col("line").alias(x), F.col("first").alias(f"first_{x}")) for x in "ab")
-
-    def later_lines(pairs: DataFrame) -> DataFrame:
-        placed = _similar(pairs, docs, similarity, min_words).join(a, "a").join(b, "b")
-        later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
-        return stored(placed.select(later.alias("line")).distinct(), "line-dedup")
 
     classes, common = word_rarity(found)
     rarity = docs.sparkSession.sparkContext.broadcast(classes)
     rows = prefixes(docs, rarity, common, similarity, min_words)
     pairs = stored(candidates(rows, similarity), "line-dedup")
-    later = later_lines(pairs)
-    # Lines with more partners than were compared, none of them similar and earlier.
+    later = stored(_similar(pairs, docs, similarity, min_words).select(F.col("a").alias("line")).distinct(), "line-dedup")
+    # Lines with more partners than were compared, none of them similar.
     rest = stored(pairs.where("more").select(F.col("a").alias("line")).distinct().join(later, "line", "left_anti"), "line-dedup")
     if not rest.isEmpty():
-        unmatched = docs.sparkSession.sparkContext.broadcast(bitmap(rest, F.col("line")))
-        later = later.union(later_lines(stored(candidates(rows, similarity, unmatched), "line-dedup"))).distinct()
+        later = later.union(stored(matched_in_groups(rows, rest, docs, similarity, min_words), "line-dedup")).distinct()
 
     drop = firsts.join(later.withColumn("matched", F.lit(True)), "line", "left").where("matched OR n > 1")
     here = F.struct("doc_id", "number")

@@ -131,6 +131,27 @@ def test_line_dedup(docs, nothing):
     assert dedup_lines(nothing).count() == 0
 
 
+def test_line_dedup_in_a_crowd_of_half_similar_lines(spark):
+    base, rng = words(1, 40), random.Random(5)
+    rows = []
+    for i in range(900):
+        line = list(base)
+        for place in rng.sample(range(40), rng.randrange(3, 9)):
+            line[place] = f"w{rng.randrange(10**9)}"
+        rows.append((i, " ".join(line) + "\n" + " ".join(line[:20] + line[25:])))
+    seen, want = [], {}
+    for doc_id, text in rows:
+        want[doc_id] = []
+        for number, line in enumerate(text.split("\n")):
+            own = set(line.split())
+            if any(len(own & s) >= 0.8 * len(own | s) for s in seen):
+                want[doc_id].append(number)
+            seen.append(own)
+    rng.shuffle(rows)
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines or [] for r in found} == want
+
+
 def test_decontamination_tolerates_a_replaced_word(spark, docs, nothing):
     quote = words(7, 60)[20:45]
     quote[9] = "replaced"
