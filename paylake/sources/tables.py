@@ -31,6 +31,16 @@ def read_table_or_none(spark: SparkSession, root: str, name: str, schema: Struct
         raise
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder ``path``, or None before anything was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if _is_missing_path(e):
+            return None
+        raise
+
+
 def _is_missing_path(e: AnalysisException) -> bool:
     cond = getattr(e, "getCondition", None)
     code = cond() if callable(cond) else None

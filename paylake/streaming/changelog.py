@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paylake.sources.tables import read_parquet_or_none
+
 
 def batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -29,15 +30,8 @@ def batch_writer(path: str):
     return write
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
-    snaps = _read(spark, f"{path}/_snapshots")
+    snaps = read_parquet_or_none(spark, f"{path}/_snapshots")
     if snaps is None:
         return None
     # One value per compaction; these are the only values read to the driver.
@@ -51,7 +45,7 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] |
 def current(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Per key, the values written by the latest batch; empty (with ``schema``) before any batch."""
     values = [c for c in schema.fieldNames() if c not in keys]
-    log = _read(spark, path)
+    log = read_parquet_or_none(spark, path)
     snap = _latest_snapshot(spark, path)
     if log is None and snap is None:
         return spark.createDataFrame([], schema)
@@ -70,7 +64,7 @@ def current(spark: SparkSession, path: str, keys: Sequence[str], schema: StructT
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> int | None:
     """Write the current table as a snapshot up to the latest batch; returns that batch id."""
-    log = _read(spark, path)
+    log = read_parquet_or_none(spark, path)
     if log is None:
         return None
     ids = [r.batch_id for r in log.select("batch_id").distinct().collect()]

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +20,7 @@ from paylake.functions import exact_sum, parse_event_ts
 from paylake.operators.events import EVENT_FIELDS, decode_log, event_hour_parts
 from paylake.schemas import EVENT
 from paylake.sources.landing import HOUR_SPREAD, PARTITION_COLUMNS, spread_by_hour
+from paylake.sources.tables import read_parquet_or_none
 from paylake.streaming import changelog
 from paylake.streaming.sources import use_rocksdb_state
 
@@ -175,9 +175,10 @@ ALERT_COLUMNS = ["event_id", "event_ts", "type", "amount", "customer_id", "first
 def _alert_writer(out: str):
     """Insert-only merge of each batch's flagged events into the alert sink.
 
-    Within a batch, each event keeps its smallest seq_no; events already in
-    the sink from earlier batches are left out (anti join on event_id).  The
-    batch writes to its own folder with overwrite, so a retry is idempotent.
+    Within a batch, each event keeps its smallest seq_no; an event already in
+    the sink is written again only when a smaller one arrives, and readers
+    take the smallest.  The batch writes to its own folder with overwrite, so
+    a retry is idempotent.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -189,10 +190,11 @@ def _alert_writer(out: str):
             .where(F.col("e.fraud_flag") == "Yes")
             .select("event_id", *[F.col(f"e.{c}").alias(c) for c in ("event_ts", "type", "amount", "customer_id")], "first_seq_no")
         )
-        earlier = _read_or_none(spark, out)
+        earlier = read_parquet_or_none(spark, out)
         if earlier is not None:
-            seen = earlier.where(F.col("batch_id") < batch_id).select("event_id")
-            new = new.join(seen, "event_id", "left_anti")
+            seen = earlier.where(F.col("batch_id") < batch_id).select("event_id", F.col("first_seq_no").alias("seen_seq_no"))
+            known = (new["event_id"] == seen["event_id"]) & (seen["seen_seq_no"] <= new["first_seq_no"])
+            new = new.join(seen, known, "left_anti")
         new.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return write
@@ -209,17 +211,11 @@ def start_fraud_alerts(log: DataFrame, out: str, checkpoint: str) -> StreamingQu
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def fraud_alerts(spark: SparkSession, out: str) -> DataFrame:
-    df = _read_or_none(spark, out)
+    df = read_parquet_or_none(spark, out)
     if df is None:
         return spark.createDataFrame(
             [], "event_id string, event_ts string, type string, amount double, customer_id string, first_seq_no bigint"
         )
-    return df.select(*ALERT_COLUMNS)
+    first = F.min_by(F.struct(*ALERT_COLUMNS), "first_seq_no").alias("first")
+    return df.groupBy("event_id").agg(first).select("first.*")

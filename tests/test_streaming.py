@@ -147,3 +147,14 @@ def test_readers_before_any_batch_are_empty(spark, tmp_path):
     assert hh.count() == 0 and hh.columns == ["customer_id", "events_estimate"]
     alerts = jobs.fraud_alerts(spark, missing)
     assert alerts.count() == 0 and alerts.columns == jobs.ALERT_COLUMNS
+
+
+def test_an_alert_keeps_its_smallest_seq_no_in_any_order(spark, tmp_path):
+    # Made-up deliveries of one event, the later record arriving first.
+    out = str(tmp_path / "alerts")
+    row = {"event_id": "e", "event_ts": "2026-01-01T00:00:00Z", "type": "TRANSFER", "amount": 1.0, "customer_id": "c", "fraud_flag": "Yes"}
+    schema = "seq_no long, event_id string, event_ts string, type string, amount double, customer_id string, fraud_flag string"
+    for batch_id, seq_no in enumerate((9, 2, 5)):
+        batch = spark.createDataFrame([(seq_no, *row.values())], schema)
+        jobs._alert_writer(out)(batch, batch_id)
+    assert [(r.event_id, r.first_seq_no) for r in jobs.fraud_alerts(spark, out).collect()] == [("e", 2)]
