@@ -204,7 +204,10 @@ def _each_once(table: pa.Table) -> pa.Table:
 
 
 def _partners(table: pa.Table, similarity: float) -> tuple[np.ndarray, ...]:
-    """(later row, earlier row, whether partners were left out, keys to share) of lines that may be similar."""
+    """(later row, earlier row, whether partners were left out, keys to share) of lines that may be similar.
+
+    Last come the rows of all groups in which any line has further partners.
+    """
     key = table["key"].to_numpy().view(np.uint64)
     size = (key & np.uint64((1 << SIZE_BITS) - 1)).astype(np.int64)
     parity = table["parity"].to_numpy().view(np.uint64)
@@ -220,7 +223,7 @@ def _partners(table: pa.Table, similarity: float) -> tuple[np.ndarray, ...]:
         other = row + step
         near = _alike(size[row], size[other], parity[row], parity[other], similarity)
         found.append(np.stack([row[near], other[near]], axis=1))
-    met = np.zeros(len(key), int)
+    met, crowded = np.zeros(len(key), int), np.zeros(len(key), bool)
     for start, end in zip(bounds[:-1][sizes > SMALL_GROUP].tolist(), bounds[1:][sizes > SMALL_GROUP].tolist(), strict=True):
         for one in range(start, end - 1):
             later = one + 1 + np.flatnonzero(met[one + 1 : end] < FIRST_PARTNERS)
@@ -229,23 +232,36 @@ def _partners(table: pa.Table, similarity: float) -> tuple[np.ndarray, ...]:
             later = later[_alike(size[one], size[later], parity[one], parity[later], similarity)]
             met[later] += 1
             found.append(np.stack([np.full(len(later), one), later], axis=1))
+        crowded[start:end] = (met[start:end] >= FIRST_PARTNERS).any()
     earlier, later = np.concatenate(found).T if found else np.zeros((2, 0), np.int64)
     need = np.where(np.repeat(sizes, sizes)[later] > SMALL_GROUP, 1, _shared_keys(size[later], size[earlier], similarity))
-    return later, earlier, met[later] >= FIRST_PARTNERS, need
+    return later, earlier, met[later] >= FIRST_PARTNERS, need, np.flatnonzero(crowded)
 
 
-def candidates(rows: DataFrame, similarity: float) -> DataFrame:
-    """Distinct (a, b, more): a and an earlier line b that may be similar; ``more`` if a has further partners."""
+def candidates(rows: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct (a, b, more), and the crowded groups' members (key, line, doc_id, number).
+
+    ``a`` and an earlier line ``b`` may be similar; ``more`` if ``a`` has further partners, all of
+    which are in its crowded groups.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(_each_once, grouped(batches, ["group"])):
             line = table["line"].to_numpy()
-            later, earlier, more, need = _partners(table, similarity)
-            yield pa.RecordBatch.from_pydict({"a": line[later], "b": line[earlier], "more": more, "need": need})
-
-    pairs = _by_group(rows).mapInArrow(run, "a long, b long, more boolean, need long").groupBy("a", "b")
-    met = pairs.agg(F.bool_or("more").alias("more"), F.count("*").alias("met"), F.min("need").alias("need"))
-    return met.where("met >= need").select("a", "b", "more")
+            later, earlier, more, need, crowd = _partners(table, similarity)
+            none = pa.nulls(len(later), pa.int64())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (line[later], line[earlier], more, need)), none, none, none], names)
+            none = pa.nulls(len(crowd), pa.int64())
+            places = [pa.array(table[name].to_numpy()[crowd]) for name in names[4:]]
+            yield pa.RecordBatch.from_arrays([pa.array(line[crowd]), none, none.cast(pa.bool_()), none, *places], names)
+
+    names = ["a", "b", "more", "need", "key", "doc_id", "number"]
+    schema = "a long, b long, more boolean, need long, key long, doc_id long, number long"
+    found = stored(_by_group(rows).mapInArrow(run, schema), "line-dedup")
+    met = found.where("b IS NOT NULL").groupBy("a", "b")
+    met = met.agg(F.bool_or("more").alias("more"), F.count("*").alias("met"), F.min("need").alias("need"))
+    members = found.where("b IS NULL").select("key", F.col("a").alias("line"), "doc_id", "number")
+    return met.where("met >= need").select("a", "b", "more"), members
 
 
 def _word_sets(wanted: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
@@ -302,18 +318,8 @@ def _matches(words: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, similari
     return found
 
 
-def matched_in_groups(rows: DataFrame, unmatched: DataFrame, docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
-    """(line): the lines of ``unmatched`` (line) that are similar to any earlier line of their large groups."""
-    bits = docs.sparkSession.sparkContext.broadcast(bitmap(unmatched, F.col("line")))
-
-    def crowd(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in map(_each_once, grouped(batches, ["group"])):
-            bounds = group_bounds(table, ["group"])
-            open_lines = marked(bits.value, table["line"].to_numpy().view(np.uint64))
-            held = np.add.reduceat(open_lines.astype(int), bounds[:-1]) > 0
-            sizes = np.diff(bounds)
-            keep = pa.array(np.repeat(held & (sizes > SMALL_GROUP), sizes))
-            yield from table.append_column("open", pa.array(open_lines)).filter(keep).select(names).to_batches()
+def matched_in_groups(members: DataFrame, unmatched: DataFrame, docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """(line): the lines of ``unmatched`` (line) that are similar to any earlier line of their crowded groups."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grouped(batches, ["group"]):
@@ -325,8 +331,9 @@ def matched_in_groups(rows: DataFrame, unmatched: DataFrame, docs: DataFrame, si
                 found = _matches(words, ends[start : end + 1], np.flatnonzero(open_lines[start:end]), similarity)
                 yield pa.RecordBatch.from_pydict({"line": line[start:end][np.array(found, int)]})
 
-    names = ["key", "line", "doc_id", "number", "open"]
-    members = stored(_by_group(rows).mapInArrow(crowd, "key long, line long, doc_id long, number long, open boolean"), "line-dedup")
+    members = members.join(unmatched.withColumn("open", F.lit(True)), "line", "left").fillna(False, ["open"])
+    members = members.withColumn("group", F.shiftright("key", SIZE_BITS))
+    members = stored(members.join(members.where("open").select("group").distinct(), "group", "left_semi"), "line-dedup")
     sets = _word_sets(members.select("line").distinct(), docs, min_words)
     return _by_group(members.join(sets, "line")).mapInArrow(compare, "line long").distinct()
 
@@ -345,12 +352,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     classes, common = word_rarity(found)
     rarity = docs.sparkSession.sparkContext.broadcast(classes)
     rows = prefixes(docs, rarity, common, similarity, min_words)
-    pairs = stored(candidates(rows, similarity), "line-dedup")
+    pairs, members = candidates(rows, similarity)
+    pairs = stored(pairs, "line-dedup")
     later = stored(_similar(pairs, docs, similarity, min_words).select(F.col("a").alias("line")).distinct(), "line-dedup")
     # Lines with more partners than were compared, none of them similar.
     rest = stored(pairs.where("more").select(F.col("a").alias("line")).distinct().join(later, "line", "left_anti"), "line-dedup")
     if not rest.isEmpty():
-        later = later.union(stored(matched_in_groups(rows, rest, docs, similarity, min_words), "line-dedup")).distinct()
+        later = later.union(stored(matched_in_groups(members, rest, docs, similarity, min_words), "line-dedup")).distinct()
 
     drop = firsts.join(later.withColumn("matched", F.lit(True)), "line", "left").where("matched OR n > 1")
     here = F.struct("doc_id", "number")
