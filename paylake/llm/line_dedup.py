@@ -2,9 +2,9 @@
 
 A line is the set of its words.  Words are ordered by rarity; two sets of which at least
 ``similarity`` of all words are common must share a word among the rarest few of each, the
-prefix.  Lines meet at their prefix words only.  There the length filter and a bound on the
-number of differing words, from one parity bit per group of words, discard most pairs; the
-rest are compared exactly.
+prefix.  Lines meet at their prefix words only.  There the word's place in both lines bounds
+how long the other line may be, and parity bits over groups of words bound from below how many
+words differ; this discards most pairs.  The rest are compared exactly.
 
 A prefix word that is itself very common would gather too many lines.  Such a word counts
 only together with the next two common words, which similar lines must share as well.
@@ -34,13 +34,17 @@ COUNTERS = 1 << COUNTER_BITS
 COUNTED_FROM = 3
 WORD_BITS = 38
 SIZE_BITS = 12
+PLACE_BITS = 10
+# Below a row's key proper: the line's number of distinct words and the place of the key's word among them.
+LOW_BITS = SIZE_BITS + PLACE_BITS
+TOP_SIZE = (1 << SIZE_BITS) - 1
 SMALL_GROUP = 512
 # Partners of a line in a large group that are compared at first; lines with more and no match get all.
 FIRST_PARTNERS = 4
 # Words of a line are told apart by this many parity bits where whole groups are compared.
 PARITY_BITS = 512
-# From this many words on, a pair must share several prefix words and not just one.
-COUNTED_SIZE = 64
+# Lines of at least this many words have 128 parity bits in the join and not just 64.
+WIDE_SIZE = 48
 
 
 class Lines:
@@ -59,6 +63,11 @@ class Lines:
         self.number = np.searchsorted(breaks, begin) - np.searchsorted(breaks, texts.offsets[self.text])
         self.hash = texts.hashes(begin, word_ends[self.last - 1])
 
+    def keep(self, chosen: np.ndarray) -> None:
+        """Leave out all lines but the chosen ones."""
+        for name in ("first", "last", "text", "number", "hash"):
+            setattr(self, name, getattr(self, name)[chosen])
+
     def word_sets(self, texts: Texts, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Blocks of (line numbers, bounds, words, classes): distinct words of each line, the rarest first."""
         for low in range(0, len(self.first), 1 << 17):
@@ -123,21 +132,22 @@ def word_rarity(found: DataFrame) -> tuple[np.ndarray, int]:
     return classes, int(np.log2(counts.sum() / 1000 + 2) * 6)
 
 
-PREFIX_ROWS = "key long, line long, parity long, doc_id long, number long"
+PREFIX_ROWS = "key long, line long, parity long, high long, doc_id long, number long"
 
 
 def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words: int) -> DataFrame:
-    """(key, line, parity, doc_id, number): a row for each prefix word of each line, with its place.
+    """(key, line, parity, high, doc_id, number): a row for each prefix word of each line.
 
-    The low bits of ``key`` hold the line's number of distinct words.  A task gives a line again
-    only if it meets it in a document with a smaller id, so the least place is the line's first.
+    The low bits of ``key`` hold the line's number of distinct words and the place of the prefix
+    word among them.  ``parity`` covers all words, ``high`` half of them, in long lines only.  A
+    task gives a line again only if it meets it in a document with a smaller id, so the least
+    (doc_id, number) is the line's first.
     """
 
     def rows(texts, lines, ids, seen):
         new = _fresh(seen, lines.hash, ids)
-        lines.first, lines.last, lines.hash, lines.number, ids = (
-            x[new] for x in (lines.first, lines.last, lines.hash, lines.number, ids)
-        )
+        lines.keep(new)
+        ids = ids[new]
         for number, bounds, words, classes in lines.word_sets(texts, rarity.value):
             sizes = np.diff(bounds)
             common_words = np.ceil(similarity * sizes - 1e-9).astype(int)
@@ -145,7 +155,7 @@ def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words:
             row = np.repeat(np.arange(len(sizes)), prefix)
             place = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix) + bounds[row]
             rare = classes[place] < common
-            keys, owner = [mix(words[place[rare]])], [row[rare]]
+            keys, owner, places = [mix(words[place[rare]])], [row[rare]], [(place - bounds[row])[rare]]
             for line in np.unique(row[~rare]).tolist():
                 start, end = int(bounds[line]), int(bounds[line] + prefix[line])
                 depth = min(3, int(common_words[line]))
@@ -157,40 +167,49 @@ def prefixes(docs: DataFrame, rarity, common: int, similarity: float, min_words:
                     mixed = mix(mixed + part + np.uint64(1))
                 keys.append(mixed)
                 owner.append(np.full(len(groups), line))
-            keys, owner = np.concatenate(keys), np.concatenate(owner)
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), bounds[:-1]) if len(sizes) else words
-            # Lines whose very common words were joined share fewer keys; their size is left open.
-            sizes[np.unique(row[~rare])[sizes[np.unique(row[~rare])] >= COUNTED_SIZE]] = (1 << SIZE_BITS) - 1
-            low = np.minimum(sizes, (1 << SIZE_BITS) - 1).astype(np.uint64)[owner]
-            keys = keys >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | low
+                places.append(np.zeros(len(groups), np.int64))
+            keys, owner, places = np.concatenate(keys), np.concatenate(owner), np.concatenate(places)
+            bit = np.uint64(1) << (words & np.uint64(63))
+            upper = np.where(words & np.uint64(64), bit, np.uint64(0))
+            parity, high = (np.bitwise_xor.reduceat(x, bounds[:-1]) if len(sizes) else x for x in (bit, upper))
+            high[sizes < WIDE_SIZE] = 0
+            low = np.minimum(sizes, TOP_SIZE)[owner] << PLACE_BITS | np.minimum(places, (1 << PLACE_BITS) - 1)
+            keys = keys >> np.uint64(LOW_BITS) << np.uint64(LOW_BITS) | low.astype(np.uint64)
             at = number[owner]
-            place = {"doc_id": ids[at].astype(np.int64), "number": lines.number[at]}
-            yield _batch(key=keys, line=lines.hash[at], parity=parity[owner], **place)
+            first = {"doc_id": ids[at].astype(np.int64), "number": lines.number[at]}
+            yield _batch(key=keys, line=lines.hash[at], parity=parity[owner], high=high[owner], **first)
 
     return _scan(docs, PREFIX_ROWS, min_words, rows)
 
 
-def _alike(size_a, size_b, parity_a, parity_b, similarity: float) -> np.ndarray:
-    """Whether two sets may be similar, by their sizes and the number of words that differ for certain."""
-    top = (1 << SIZE_BITS) - 1
-    small, large = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
-    differing = (small + large) * (1 - similarity) / (1 + similarity) + 1e-9
-    near = (small >= similarity * large - 1e-9) & (np.bitwise_count(parity_a ^ parity_b) <= differing)
-    return near | (large == top)
+class Prefixes:
+    """What the rows of a table say about their lines, to tell which pairs may be similar."""
 
+    def __init__(self, table: pa.Table, similarity: float):
+        key = table["key"].to_numpy()
+        self.size = key >> PLACE_BITS & TOP_SIZE
+        self.parity, self.high = (table[x].to_numpy().view(np.uint64) for x in ("parity", "high"))
+        self.share = (1 - similarity) / (1 + similarity)
+        # If the word at this place is the first that two lines share, only the words from there on
+        # can be common to both, which bounds the other line's size.
+        rest = self.size - (key & ((1 << PLACE_BITS) - 1))
+        self.longest = rest * (1 + similarity) / similarity - self.size + 1e-6
+        self.longest[self.size == TOP_SIZE] = np.inf
+        self.size = np.where(self.size == TOP_SIZE, 0, self.size)  # an open size fits every bound
 
-def _shared_keys(size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
-    """Prefix words that two similar sets have in common at least."""
-    common = np.ceil((size_a + size_b) * similarity / (1 + similarity) - 1e-9)
-    # Of a prefix of n - ceil(similarity * n) + 1 words, at most n - common are missing from the other set.
-    least = common - np.ceil(similarity * np.maximum(size_a, size_b) - 1e-9) + 1
-    counted = (np.minimum(size_a, size_b) >= COUNTED_SIZE) & (np.maximum(size_a, size_b) < (1 << SIZE_BITS) - 1)
-    return np.where(counted, np.maximum(least, 1), 1).astype(np.int64)
+    def alike(self, a, b) -> np.ndarray:
+        """Whether rows ``a`` and ``b`` of one group may be of similar lines."""
+        size_a, size_b = self.size[a], self.size[b]
+        parity, high = self.parity[a] ^ self.parity[b], self.high[a] ^ self.high[b]
+        wide = np.minimum(size_a, size_b) >= WIDE_SIZE
+        differing = np.bitwise_count(np.where(wide, parity ^ high, parity)) + np.where(wide, np.bitwise_count(high), 0)
+        near = (size_a <= self.longest[b]) & (size_b <= self.longest[a])
+        return near & ((differing <= (size_a + size_b) * self.share + 1e-6) | (size_a == 0) | (size_b == 0))
 
 
 def _by_group(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``group``, the key without the size; each group in one task, earlier lines first."""
-    dealt = rows.withColumn("group", F.shiftright("key", SIZE_BITS)).repartition("group")
+    """``rows`` with ``group``, the key proper; each group in one task, earlier lines first."""
+    dealt = rows.withColumn("group", F.shiftright("key", LOW_BITS)).repartition("group")
     return dealt.sortWithinPartitions("group", "doc_id", "number", "line")
 
 
@@ -204,38 +223,41 @@ def _each_once(table: pa.Table) -> pa.Table:
 
 
 def _partners(table: pa.Table, similarity: float) -> tuple[np.ndarray, ...]:
-    """(later row, earlier row, whether partners were left out, keys to share) of lines that may be similar.
+    """(later row, earlier row, whether partners were left out) of lines that may be similar.
 
     Last come the rows of all groups in which any line has further partners.
     """
-    key = table["key"].to_numpy().view(np.uint64)
-    size = (key & np.uint64((1 << SIZE_BITS) - 1)).astype(np.int64)
-    parity = table["parity"].to_numpy().view(np.uint64)
+    rows = Prefixes(table, similarity)
     bounds = group_bounds(table, ["group"])
     sizes = np.diff(bounds)
-    last = np.repeat(bounds[1:], sizes)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    # By size, a line's longer partners come right after it, up to the longest that fits.
+    order = np.lexsort((rows.size, group))
+    size, last = rows.size[order], np.repeat(bounds[1:], sizes)
+    longest = rows.longest[order]
+    longest[size == 0] = np.inf
     found = []
     row = np.flatnonzero(np.repeat((sizes > 1) & (sizes <= SMALL_GROUP), sizes))
     for step in range(1, SMALL_GROUP):
         row = row[row + step < last[row]]
+        row = row[size[row + step] <= longest[row]]
         if not len(row):
             break
-        other = row + step
-        near = _alike(size[row], size[other], parity[row], parity[other], similarity)
-        found.append(np.stack([row[near], other[near]], axis=1))
-    met, crowded = np.zeros(len(key), int), np.zeros(len(key), bool)
+        one, other = order[row], order[row + step]
+        near = rows.alike(one, other)
+        found.append(np.stack([np.minimum(one, other)[near], np.maximum(one, other)[near]], axis=1))
+    met, crowded = np.zeros(len(group), int), np.zeros(len(group), bool)
     for start, end in zip(bounds[:-1][sizes > SMALL_GROUP].tolist(), bounds[1:][sizes > SMALL_GROUP].tolist(), strict=True):
         for one in range(start, end - 1):
             later = one + 1 + np.flatnonzero(met[one + 1 : end] < FIRST_PARTNERS)
             if not len(later):
                 break
-            later = later[_alike(size[one], size[later], parity[one], parity[later], similarity)]
+            later = later[rows.alike(one, later)]
             met[later] += 1
             found.append(np.stack([np.full(len(later), one), later], axis=1))
         crowded[start:end] = (met[start:end] >= FIRST_PARTNERS).any()
     earlier, later = np.concatenate(found).T if found else np.zeros((2, 0), np.int64)
-    need = np.where(np.repeat(sizes, sizes)[later] > SMALL_GROUP, 1, _shared_keys(size[later], size[earlier], similarity))
-    return later, earlier, met[later] >= FIRST_PARTNERS, need, np.flatnonzero(crowded)
+    return later, earlier, met[later] >= FIRST_PARTNERS, np.flatnonzero(crowded)
 
 
 def candidates(rows: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
@@ -248,20 +270,19 @@ def candidates(rows: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(_each_once, grouped(batches, ["group"])):
             line = table["line"].to_numpy()
-            later, earlier, more, need, crowd = _partners(table, similarity)
+            later, earlier, more, crowd = _partners(table, similarity)
             none = pa.nulls(len(later), pa.int64())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (line[later], line[earlier], more, need)), none, none, none], names)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (line[later], line[earlier], more)), none, none, none], names)
             none = pa.nulls(len(crowd), pa.int64())
-            places = [pa.array(table[name].to_numpy()[crowd]) for name in names[4:]]
-            yield pa.RecordBatch.from_arrays([pa.array(line[crowd]), none, none.cast(pa.bool_()), none, *places], names)
+            places = [pa.array(table[name].to_numpy()[crowd]) for name in names[3:]]
+            yield pa.RecordBatch.from_arrays([pa.array(line[crowd]), none, none.cast(pa.bool_()), *places], names)
 
-    names = ["a", "b", "more", "need", "key", "doc_id", "number"]
-    schema = "a long, b long, more boolean, need long, key long, doc_id long, number long"
+    names = ["a", "b", "more", "key", "doc_id", "number"]
+    schema = "a long, b long, more boolean, key long, doc_id long, number long"
     found = stored(_by_group(rows).mapInArrow(run, schema), "line-dedup")
-    met = found.where("b IS NOT NULL").groupBy("a", "b")
-    met = met.agg(F.bool_or("more").alias("more"), F.count("*").alias("met"), F.min("need").alias("need"))
+    pairs = found.where("b IS NOT NULL").groupBy("a", "b").agg(F.bool_or("more").alias("more"))
     members = found.where("b IS NULL").select("key", F.col("a").alias("line"), "doc_id", "number")
-    return met.where("met >= need").select("a", "b", "more"), members
+    return pairs, members
 
 
 def _word_sets(wanted: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
@@ -270,13 +291,11 @@ def _word_sets(wanted: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
     none = np.zeros(COUNTERS, np.uint8)
 
     def rows(texts, lines, ids, seen):
+        lines.keep(np.flatnonzero(marked(bits.value, lines.hash)))
+        lines.keep(_fresh(seen, lines.hash, np.zeros(len(lines.hash), int)))
         for number, bounds, words, _ in lines.word_sets(texts, none):
-            pick = np.flatnonzero(marked(bits.value, lines.hash[number]))
-            pick = pick[_fresh(seen, lines.hash[number[pick]], np.zeros(len(pick), int))]
-            sizes = np.diff(bounds)[pick]
-            at = np.arange(sizes.sum()) + np.repeat(bounds[pick] - np.cumsum(sizes) + sizes, sizes)
-            sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(words[at].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(lines.hash[number[pick]].view(np.int64)), sets], ["line", "words"])
+            sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(lines.hash[number].view(np.int64)), sets], ["line", "words"])
 
     sets = _scan(docs, "line long, words array<long>", min_words, rows).join(wanted, "line", "left_semi")
     return stored(sets.groupBy("line").agg(F.first("words").alias("words")), "line-dedup")
@@ -332,7 +351,7 @@ def matched_in_groups(members: DataFrame, unmatched: DataFrame, docs: DataFrame,
                 yield pa.RecordBatch.from_pydict({"line": line[start:end][np.array(found, int)]})
 
     members = members.join(unmatched.withColumn("open", F.lit(True)), "line", "left").fillna(False, ["open"])
-    members = members.withColumn("group", F.shiftright("key", SIZE_BITS))
+    members = members.withColumn("group", F.shiftright("key", LOW_BITS))
     members = stored(members.join(members.where("open").select("group").distinct(), "group", "left_semi"), "line-dedup")
     sets = _word_sets(members.select("line").distinct(), docs, min_words)
     return _by_group(members.join(sets, "line")).mapInArrow(compare, "line long").distinct()
