@@ -107,15 +107,16 @@ def scores(qvec: DataFrame, post: DataFrame) -> DataFrame:
 
 
 def top_k(scored: DataFrame, k: int = 2) -> DataFrame:
-    """Ranks 1..k per question by score rounded to 6 places, ties by file descending; positive scores only.
+    """Ranks 1..k per question by score rounded to 6 places, ties by file descending.
+
+    ``scored`` holds documents that share a term with the question, however small the score.
 
     ``row_number() <= k`` plans with a WindowGroupLimit, so each task keeps at
     most k rows per question before the shuffle.
     """
     order = Window.partitionBy("question_id").orderBy(F.round("score", 6).desc(), F.col("file").desc())
     return (
-        scored.where(F.col("score") > 0)
-        .withColumn("rank", F.row_number().over(order).cast("int"))
+        scored.withColumn("rank", F.row_number().over(order).cast("int"))
         .where(F.col("rank") <= k)
         .select("question_id", "rank", "file", "score")
     )

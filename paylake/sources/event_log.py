@@ -7,11 +7,11 @@ changes only the reader and writer options.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators.events import _EVENT_DDL, EVENT_FIELDS
+from paylake.sources.tables import read_parquet_or_none
 
 
 def encode_events(events: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -40,10 +40,8 @@ def publish_to_log(events: DataFrame, log_dir: str, shards: int = 4, key: str =
     already in the log (unique and increasing with arrival, not contiguous).
     """
     spark = events.sparkSession
-    try:
-        start = spark.read.parquet(log_dir).agg(F.max("seq_no")).collect()[0][0]
-    except AnalysisException:
-        start = None
+    log = read_parquet_or_none(spark, log_dir)
+    start = None if log is None else log.agg(F.max("seq_no")).first()[0]
     base = 0 if start is None else start + 1
     shard = F.concat(F.lit("shard-"), F.lpad(F.pmod(F.xxhash64(F.col("key")), F.lit(shards)).cast("string"), 4, "0"))
     records = encode_events(events, key).select(

@@ -12,11 +12,11 @@ take-ordered; nothing but the k-row summary is carried between batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paylake.sources.tables import read_parquet_or_none
 from paylake.streaming.jobs import unique_valid_events
 from paylake.streaming.sources import use_rocksdb_state
 
@@ -34,10 +34,10 @@ def merge_summary(previous: DataFrame | None, batch_counts: DataFrame, k: int) -
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    df = read_parquet_or_none(spark, path)
+    if df is None:
         return None
+    df = df.where(F.col("batch_id") < batch_id)
     # Batch ids are few (one per micro-batch); they are the only values read here.
     ids = [r.batch_id for r in df.select("batch_id").distinct().collect()]
     if not ids:

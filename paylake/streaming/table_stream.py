@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _committed(spark: SparkSession, marker: str) -> bool:
-    try:
-        spark.read.parquet(marker).schema
-        return True
-    except AnalysisException:
-        return False
+from paylake.sources.tables import read_parquet_or_none
 
 
 def _sink_writer(sink: str, checkpoint: str):
@@ -27,7 +20,7 @@ def _sink_writer(sink: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = f"{checkpoint}/sink_commits/{batch_id}"
-        if _committed(spark, marker):
+        if read_parquet_or_none(spark, marker) is not None:
             return
         batch.write.mode("append").saveAsTable(sink)
         spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(marker)

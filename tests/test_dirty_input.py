@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paylake import schemas
 from paylake.functions import exact_sum
-from paylake.operators import csv_lines, events, silver
+from paylake.operators import csv_lines, events, retrieval, silver
 from paylake.sources import catalog, warehouse
 
 
@@ -71,3 +71,9 @@ def test_a_key_too_long_for_the_warehouse_is_named(spark):
     rows = spark.createDataFrame([("x" * 65,)], "type string")
     with pytest.raises(ValueError, match="type .* longer than 64"):
         warehouse._require_short_text(rows, rows.schema)
+
+
+def test_a_tiny_score_is_still_a_hit(spark):
+    vector = spark.createDataFrame([(1, "rare", 1e-10)], "question_id long, term string, weight double")
+    postings = spark.createDataFrame([("a.md", "rare", 1e-10)], "file string, term string, weight double")
+    assert [r.file for r in retrieval.top_k(retrieval.scores(vector, postings)).collect()] == ["a.md"]

@@ -213,3 +213,25 @@ def test_publish_manifest(spark, sf01):
 
     empty = publish(spark, None, None, None, None)
     assert empty.count() == 0
+
+
+def test_published_lake_registers_with_its_alerts_and_reports(spark, sf001, tmp_path):
+    from paylake.operators import gold, reports, silver
+    from paylake.plans.lake_catalog import register_lake, saved_report
+    from paylake.plans.publish import publish
+
+    payments, accounts, ledger = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("payments", "accounts", "bank_transactions"))
+    publish(spark, str(tmp_path / "lake"), payments, accounts, ledger).collect()
+    # One event made up for the test.
+    event = '{"event_id": "a", "event_ts": "2026-01-01T00:00:00Z", "type": "DEBIT", "amount": 2.5, "customer_id": "c", "fraud_flag": "No"}'
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.json").write_text(event)
+    found = register_lake(spark, "published_lake", str(tmp_path / "lake"), str(tmp_path / "landing"))
+    clean = silver.silver_payments(payments)
+    assert {r.table_name: r.rows for r in found.collect()}["fraud_alerts"] == silver.fraud_alerts(clean).count() > 0
+    volume = reports.silver_volume_ranked(clean).collect()
+    assert saved_report(spark, "published_lake", "gold_volume").collect() == volume
+    assert saved_report(spark, "published_lake", "silver_volume").collect() == volume
+    fraud = reports.rank_fraud(gold.gold_fraud_summary(clean)).collect()
+    assert saved_report(spark, "published_lake", "gold_fraud").collect() == fraud
+    assert [tuple(r) for r in saved_report(spark, "published_lake", "stream_volume").collect()] == [("DEBIT", 1, 2.5)]
