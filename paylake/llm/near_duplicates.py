@@ -14,6 +14,10 @@ spanning tree by estimated similarity, which keeps together whatever any thresho
 keeps together.  Large buckets are split over tasks that share some members.  The
 multisets of linked texts are then compared exactly, and the links that pass are
 followed to groups.
+
+A link that fails may have hidden a better one.  Texts still apart from others of a
+bucket are therefore compared with its best connected member, and then with their
+next likely partners in the whole bucket, more of them each time, until none is left.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ REGISTERS = BANDS * BAND_ROWS
 # Rows of a bucket that one task links; a larger bucket is dealt over several such parts.
 PART_ROWS = 512
 SHARED_ROWS = 16
+# Rows of a bucket that one task searches for further partners, and how many of them a text is first compared with.
+SEARCH_ROWS = 4096
+FIRST_PARTNERS = 4
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -198,6 +205,93 @@ def verified(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFr
     return pairs.join(u, "u").join(v, "v").mapInArrow(compare, "u long, v long, similarity double")
 
 
+def crowded_buckets(signed: DataFrame) -> DataFrame:
+    """(doc_id, bucket) of buckets of three texts or more; the one link of a smaller bucket has been tested."""
+    banded = signed.select("doc_id", F.explode("bands").alias("bucket"))
+    return banded.join(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2"), "bucket").select("doc_id", "bucket")
+
+
+def divided_buckets(crowded: DataFrame, alike: DataFrame) -> DataFrame:
+    """(doc_id, bucket, root, home, hub, n) of buckets whose texts the links ``alike`` leave in several groups.
+
+    ``root`` names the text's group, ``home`` the largest group of the bucket and
+    ``hub`` the bucket's member with most links; ``n`` counts its members.
+    """
+    links = alike.select(F.explode(F.array("u", "v")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+    known = components(alike).withColumnRenamed("node", "doc_id").join(links, "doc_id")
+    members = crowded.join(known, "doc_id", "left").select(
+        "doc_id", "bucket", F.coalesce("root", "doc_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links")
+    )
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.max(F.struct("links", "doc_id")).alias("best"))
+    divided = groups.groupBy("bucket").agg(
+        F.max(F.struct("n", "root"))["root"].alias("home"),
+        F.max("best")["doc_id"].alias("hub"),
+        F.sum("n").alias("n"),
+        F.count("*").alias("groups"),
+    )
+    return members.drop("links").join(divided.where("groups > 1").drop("groups"), "bucket")
+
+
+def further_links(divided: DataFrame, signed: DataFrame, min_estimate: float, partners: int) -> DataFrame:
+    """(u, v, more): likeliest links of every text outside its bucket's largest group to texts of other groups.
+
+    Each part of a bucket gives up to ``partners`` links a text; ``more`` tells that it holds others.
+    """
+    parts = F.ceil(F.col("n") / SEARCH_ROWS)
+    place = F.pmod(F.xxhash64("doc_id", "bucket"), parts)
+    members = divided.select("doc_id", "bucket", "root", F.lit(False).alias("seeks"), place.alias("part"))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    seekers = divided.where("root != home").select("doc_id", "bucket", "root", F.lit(True).alias("seeks"), everywhere.alias("part"))
+    rows = members.union(seekers).join(signed.select("doc_id", "sketch"), "doc_id")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, ["bucket", "part"]):
+            bounds = group_bounds(table, ["bucket", "part"])
+            ids, roots, seeks = (table[name].to_numpy() for name in ("doc_id", "root", "seeks"))
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                inside = start + np.flatnonzero(~seeks[start:end])
+                held, found = sketches[inside], []
+                for seeker in (start + np.flatnonzero(seeks[start:end])).tolist():
+                    same = (held == sketches[seeker]).mean(axis=1)
+                    likely = np.flatnonzero((same >= min_estimate) & (roots[inside] != roots[seeker]))
+                    best = likely[np.lexsort((ids[inside[likely]], -same[likely]))[:partners]]
+                    others = ids[inside[best]]
+                    more = np.full(len(best), len(likely) > partners)
+                    found.append((np.minimum(others, ids[seeker]), np.maximum(others, ids[seeker]), more))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["u", "v", "more"])
+
+    dealt = rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    return dealt.mapInArrow(search, "u long, v long, more boolean").groupBy("u", "v").agg(F.max("more").alias("more"))
+
+
+def linked(signed: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (u, v) that connect all texts of ``signed`` which a chain of alike texts of common buckets connects."""
+    # Four standard deviations of the estimate below the threshold; the exact test follows.
+    min_estimate = min_similarity - 4 * (min_similarity * (1 - min_similarity) / REGISTERS) ** 0.5
+    tested = stored(candidate_links(signed, min_estimate), "near-duplicates")
+    alike = stored(verified(tested, docs, min_similarity).select("u", "v"), "near-duplicates")
+    crowded = stored(crowded_buckets(signed), "near-duplicates")
+    partners = 0
+    while True:
+        divided = stored(divided_buckets(crowded, alike), "near-duplicates")
+        if divided.isEmpty():
+            return alike
+        if partners:
+            found = stored(further_links(divided, signed, min_estimate, partners), "near-duplicates")
+            more = not found.where("more").isEmpty()
+        else:
+            ends = F.least("doc_id", "hub").alias("u"), F.greatest("doc_id", "hub").alias("v")
+            found, more = divided.where("root != home AND doc_id != hub").select(*ends).distinct(), True
+        fresh = stored(found.select("u", "v").join(tested, ["u", "v"], "left_anti"), "near-duplicates")
+        tested = tested.union(fresh)
+        alike = alike.union(stored(verified(fresh, docs, min_similarity).select("u", "v"), "near-duplicates"))
+        if not more:
+            return alike
+        partners = partners * 8 or FIRST_PARTNERS
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """(doc_id, group_id, copy_of, kept) for every document of ``docs`` (doc_id, text).
 
@@ -212,10 +306,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
     members = stored(signed.select("doc_id", "digest").join(copies, "digest").select("doc_id", "copy_of"), "near-duplicates")
     distinct = signed.join(members.where("doc_id = copy_of"), "doc_id", "left_semi")
-    # Four standard deviations of the estimate below the threshold; the exact test follows.
-    slack = 4 * (min_similarity * (1 - min_similarity) / REGISTERS) ** 0.5
-    pairs = stored(candidate_links(distinct, min_similarity - slack), "near-duplicates")
-    groups = components(verified(pairs, docs, min_similarity))
+    groups = components(linked(distinct, docs, min_similarity))
     return (
         members.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
         .withColumn("group_id", F.coalesce("root", "copy_of"))

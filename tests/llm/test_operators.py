@@ -115,6 +115,18 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_that_are_alike_only_through_their_original(spark):
+    original, rows = words(9, 200), []
+    for i in range(1200):
+        rng, copy = random.Random(i), list(original)
+        for place in (rng.randrange(5, 60), rng.randrange(70, 125), rng.randrange(135, 195)):
+            copy[place] = f"w{i}"
+        rows.append((i, " ".join(copy)))
+    rows[700] = (700, " ".join(original))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.group_id for r in found} == {0} and len(found) == len(rows)
+
+
 def test_line_dedup(docs, nothing):
     seen, want = [], {}
     for doc_id, text, *_ in sample():
