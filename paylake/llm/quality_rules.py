@@ -4,7 +4,7 @@ Every language gets a reference: the shares of character classes (small letters,
 capitals, digits, sentence marks, other symbols, blanks, letters beyond ASCII) and
 of its commonest words, counted over all documents of that language.  A document
 is rejected when the Jensen-Shannon distance of its own shares from the nearest
-reference is too large.  Short documents are judged by fewer tests, since their
+reference, among those of its own and of the largest languages, is too large.  Short documents are judged by fewer tests, since their
 shares are mostly chance.  Basic length and repetition rules come first.
 """
 
@@ -29,6 +29,9 @@ CLASSES[list(b".,;:'\"?!()-")] = MARK
 CLASSES[BLANK] = SPACE
 CLASSES[128:] = WIDE
 
+# References of so many of the largest languages are tried on every text, whose language may be wrong or missing.
+SHARED_LANGUAGES = 32
+
 CHAR_ROWS = "lang string, kind string, item long, n long"
 VERDICT_ROWS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -73,14 +76,14 @@ def language_counts(docs: DataFrame) -> DataFrame:
 class Reference:
     """Shares of character classes and common words of one language."""
 
-    def __init__(self, chars: np.ndarray, words: np.ndarray, shares: np.ndarray):
-        self.chars, self.words, self.shares = chars, words, shares
+    def __init__(self, lang: str, chars: np.ndarray, words: np.ndarray, shares: np.ndarray):
+        self.lang, self.chars, self.words, self.shares = lang, chars, words, shares
 
 
-def references(docs: DataFrame, common_words: int = 60, languages: int = 32) -> list[Reference]:
-    """One reference for each of the ``languages`` largest languages.
+def references(docs: DataFrame, common_words: int = 60) -> list[Reference]:
+    """One reference for each language, the largest first.
 
-    At most ``languages * (common_words + 8)`` numbers reach the driver, whatever the corpus's size.
+    At most ``common_words + 7`` numbers a language reach the driver, whatever the corpus's size.
     """
     rank = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
     total = F.sum("n").over(Window.partitionBy("lang", "kind"))
@@ -89,20 +92,21 @@ def references(docs: DataFrame, common_words: int = 60, languages: int = 32) ->
         .withColumn("kind", F.when(F.col("kind") == "char", "char").otherwise("word"))
         .withColumns({"total": total, "place": F.row_number().over(rank)})
         .where(F.col("place") <= common_words)
-        .withColumn("size", F.max(F.when(F.col("kind") == "char", F.col("total"))).over(Window.partitionBy("lang")))
-        .withColumn("lang_place", F.dense_rank().over(Window.orderBy(F.desc("size"), "lang")))
-        .where(F.col("lang_place") <= languages)
     )
     found: dict[str, dict[str, dict[int, float]]] = {}
+    sizes: dict[str, int] = {}
     for row in top.collect():
+        if row.kind == "char":
+            sizes[row.lang] = row.total
         found.setdefault(row.lang, {"char": {}, "word": {}})[row.kind][row.item] = row.n / max(row.total, 1)
     out = []
-    for _, kinds in sorted(found.items()):
+    for lang, kinds in sorted(found.items(), key=lambda item: (-sizes[item[0]], item[0])):
         kinds["word"].pop(0, None)
         words = np.array(sorted(kinds["word"]), np.int64).view(np.uint64)
         order = np.argsort(words)
         shares = np.array([kinds["word"][k] for k in sorted(kinds["word"])], float)
-        out.append(Reference(np.array([kinds["char"].get(k, 0.0) for k in range(7)]), words[order], shares[order]))
+        chars = np.array([kinds["char"].get(k, 0.0) for k in range(7)])
+        out.append(Reference(lang, chars, words[order], shares[order]))
     return out
 
 
@@ -115,8 +119,11 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _distances(texts: Texts, known: list[Reference]) -> tuple[np.ndarray, np.ndarray]:
-    """Distances of characters and of words from the language whose sum of both is least."""
+def _distances(texts: Texts, langs: np.ndarray, known: list[Reference]) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of characters and of words from the language whose sum of both is least.
+
+    A text is compared with the references of the largest languages and of its own.
+    """
     if not known:
         return np.zeros(len(texts)), np.zeros(len(texts))
     chars = class_counts(texts).astype(float)
@@ -124,14 +131,20 @@ def _distances(texts: Texts, known: list[Reference]) -> tuple[np.ndarray, np.nda
     counts = texts.words[2]
     owner = np.repeat(np.arange(len(texts)), counts)
     both = []
-    for ref in known:
+    present = set(langs)
+    for size_rank, ref in enumerate(known):
+        if size_rank >= SHARED_LANGUAGES and ref.lang not in present:
+            continue
         k = len(ref.words)
         place = np.minimum(np.searchsorted(ref.words, texts.word_hashes), max(k - 1, 0))
         place = np.where(ref.words[place] == texts.word_hashes, place, k) if k else np.zeros(len(owner), int)
         shares = np.bincount(owner * (k + 1) + place, minlength=len(texts) * (k + 1)).reshape(-1, k + 1)
         shares = shares / np.maximum(counts[:, None], 1)
         words = js_distance(shares, np.append(ref.shares, 1 - ref.shares.sum()))
-        both.append((js_distance(chars, ref.chars), words))
+        pair = np.array((js_distance(chars, ref.chars), words))
+        if size_rank >= SHARED_LANGUAGES:
+            pair[:, langs != ref.lang] = np.inf
+        both.append(pair)
     both = np.array(both)
     nearest = both.sum(axis=1).argmin(axis=0)
     rows = np.arange(len(texts))
@@ -176,7 +189,7 @@ def measure(docs: DataFrame, known: list[Reference]) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
             n_words = texts.words[2]
-            chars, words = _distances(texts, known)
+            chars, words = _distances(texts, batch["lang"].to_numpy(zero_copy_only=False), known)
             values = [
                 n_words,
                 texts.count(~BLANK[texts.data] & ~CONTINUATION[texts.data]),

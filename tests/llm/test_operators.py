@@ -105,6 +105,17 @@ def test_quality_verdicts_agree_with_labels(spark, sf01):
     assert sum(r.kept for r in rows if r.quality == 0) / max(sum(r.quality == 0 for r in rows), 1) <= 0.15
 
 
+def test_quality_of_documents_in_the_smallest_of_many_languages(spark):
+    rows = []
+    for lang in range(40):
+        alphabet, rng = chr(0x400 + lang) + chr(0x430 + lang) if lang == 39 else "abcdeinorst", random.Random(lang)
+        common = ["".join(rng.choice(alphabet) for _ in range(7)) for _ in range(30)]
+        for _ in range(3 if lang == 39 else 4):
+            rows.append((len(rows), " ".join(rng.choice(common) for _ in range(300)), f"l{lang:02}", None))
+    found = quality_rules.quality_rules(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert [r.doc_id for r in found if r.lang == "l39" and not r.kept] == []
+
+
 def test_near_duplicates(docs, nothing):
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert len(found) == docs.count()
