@@ -4,7 +4,8 @@ Every element gets a density: its characters per tag, raised where few of them s
 in links.  The element whose children's densities have the largest sum holds the
 article; the least density between it and the body is the threshold that neighbouring
 parts must reach to belong to it as well.  Parts that are never text (scripts, forms)
-or that call themselves a menu, footer, advert, notice or comment are cut beforehand.
+or that call themselves a menu, footer, advert, notice or comment are cut beforehand,
+unless they wrap the article itself or most of the page's text.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ AROUND = frozenset(
     "navigation newsletter notice notices notification popup promo promoted related respond replies reply search share "
     "sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that mark what readers wrote, which may be longer than the article.
+REPLIES = frozenset("comment comments disqus respond replies reply".split())
 WHOLE = frozenset(("article", "main", "body", "html"))
 # A start tag on the left ends open elements on the right, unless one of the last set stands between.
 ENDS = {
@@ -53,38 +56,62 @@ ENDS = {
 class Node:
     __slots__ = ("chars", "children", "cut", "items", "link_chars", "link_tags", "parent", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Node | None, cut: bool):
+    def __init__(self, tag: str, parent: Node | None, cut: frozenset[str]):
         self.tag, self.parent, self.cut = tag, parent, cut
         self.items: list[Node | str] = []
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
-def _around(tag: str, attributes: str, parent: Node) -> bool:
+def _around(tag: str, attributes: str, parent: Node) -> frozenset[str]:
+    """What marks an element as surroundings of an article: its tag or words of its attributes."""
     if tag in CUT:
-        return True
+        return frozenset((tag,))
     if tag in WHOLE:
-        return False
+        return frozenset()
     if tag == "header":  # an article's own header holds its title
         while parent.parent is not None:
             if parent.tag in ("article", "main"):
-                return False
+                return frozenset()
             parent = parent.parent
-        return True
+        return frozenset((tag,))
     if not attributes or "=" not in attributes:
-        return False
-    for values in NAMES.findall(attributes):
-        if not AROUND.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(values)).lower())):
-            return True
-    return False
+        return frozenset()
+    names = " ".join("".join(values) for values in NAMES.findall(attributes))
+    return AROUND.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+
+
+def _cut_surroundings(root: Node) -> None:
+    """Remove marked elements, except those that wrap the only articles or most of the text outside links."""
+    nodes = _in_order(root)
+    marks, plain = {id(root): 0}, {}
+    for node in nodes[1:]:
+        marks[id(node)] = marks[id(node.parent)] + bool(node.cut)
+    for node in reversed(nodes):
+        own = sum(len(item.strip()) for item in node.items if isinstance(item, str))
+        plain[id(node)] = 0 if node.tag == "a" else own + sum(plain[id(child)] for child in node.children)
+    articles = [node for node in nodes if node.tag in ("article", "main")]
+    least = min((marks[id(node)] for node in articles), default=0)
+    wrappers: set[int] = set()
+    for node in articles:
+        while least and marks[id(node)] <= least and id(node) not in wrappers and node.parent is not None:
+            wrappers.add(id(node))
+            node = node.parent
+    for node in nodes:
+        most = plain[id(node)] * 2 > plain[id(root)] and not (articles and node.cut & REPLIES)
+        if id(node) in wrappers or most:
+            node.cut = frozenset()
+    for node in nodes:
+        node.children = [child for child in node.children if not child.cut]
+        node.items = [item for item in node.items if isinstance(item, str) or not item.cut]
 
 
 def parse(page: str) -> Node:
-    """The page's elements; text is kept undecoded, and nothing below a cut element is kept."""
-    root = node = Node("html", None, False)
+    """The page's elements without those around its article; text is kept undecoded."""
+    root = node = Node("html", None, frozenset())
     at = 0
     for found in TOKEN.finditer(page):
-        if found.start() > at and not node.cut:
+        if found.start() > at:
             node.items.append(page[at : found.start()])
         at = found.end()
         tag = found[3]
@@ -109,14 +136,14 @@ def parse(page: str) -> Node:
                 open_node = open_node.parent
             if last is not None and last.parent is not None:
                 node = last.parent
-        new = Node(tag, node, node.cut or _around(tag, found[4], node))
-        if not new.cut:
-            node.items.append(new)
-            node.children.append(new)
+        new = Node(tag, node, _around(tag, found[4], node))
+        node.items.append(new)
+        node.children.append(new)
         if tag not in VOID and not found[4].endswith("/"):
             node = new
-    if at < len(page) and not node.cut:
+    if at < len(page):
         node.items.append(page[at:])
+    _cut_surroundings(root)
     return root
 
 

@@ -240,6 +240,19 @@ def test_page_text(spark):
     assert got == {**got, 2: "", 3: "", 4: "plain words", 5: "a\nb", 6: "deep"}
 
 
+def test_page_text_inside_wrappers_named_like_surroundings(spark):
+    text = "<p>The first long part of it.</p><p>The second long part of it.</p>"
+    menu = "<div class=menu><a href=/>Home</a> <a href=/b>More pages</a></div>"
+    pages = [
+        f"<body><div class='content-sidebar-wrap'>{menu}<article>{text}<div class=related><p>See also</div></article></div>",
+        f"<body><div class=has-sidebar><form><main>{text}</main></form></div><div class=sidebar>Aside</div>",
+        f"<body><form action=go>{menu}<div>{text}</div></form><footer>Us</footer>",
+        f"<body><article>{text}</article><div id=comments>{'<article><p>A long reply to all of it.</p></article>' * 9}</div>",
+    ]
+    found = html_text.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(4), "The first long part of it.\nThe second long part of it.")
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
 
