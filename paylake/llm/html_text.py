@@ -209,7 +209,8 @@ def main_text(page: str) -> str:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    whole = next((node for node in path if node.tag in ("article", "main")), None)
+    # An article is taken whole, with those inside it; a main element only where no article is marked.
+    whole = next((node for tag in ("article", "main") for node in reversed(path) if node.tag == tag), None)
     if whole is not None:
         return "\n".join(_blocks(whole))
     threshold = min(density[id(node)] for node in path)

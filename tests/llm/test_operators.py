@@ -253,6 +253,13 @@ def test_page_text_inside_wrappers_named_like_surroundings(spark):
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(4), "The first long part of it.\nThe second long part of it.")
 
 
+def test_page_text_of_an_article_that_holds_another(spark):
+    inner = "<article>" + "<p>A long paragraph of the report quoted here.</p>" * 5 + "</article>"
+    page = f"<main><h1>Site</h1><article><p>Introduction.</p>{inner}<p>Closing words.</p></article></main>"
+    found = html_text.extract_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text
+    assert found.split("\n") == ["Introduction.", *["A long paragraph of the report quoted here."] * 5, "Closing words."]
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
 
