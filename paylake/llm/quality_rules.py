@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylake.llm.components import stored
 from paylake.llm.texthash import BLANK, CONTINUATION, Texts, slices, windows
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -57,16 +58,11 @@ def language_counts(docs: DataFrame) -> DataFrame:
             owner = np.repeat(codes, texts.words[2])
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 words, n = np.unique(texts.word_hashes[owner == code], return_counts=True)
-                often = n > 1
                 yield pa.RecordBatch.from_pydict({
-                    "lang": [lang] * (7 + often.sum()),
-                    "kind": ["char"] * 7 + ["word"] * int(often.sum()),
-                    "item": np.concatenate([np.arange(7), words[often].view(np.int64)]),
-                    "n": np.concatenate([chars[codes == code].sum(axis=0), n[often]]),
-                })
-                # A word met once in a slice of a few hundred thousand words is none of the commonest.
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [lang], "kind": ["rest"], "item": np.zeros(1, np.int64), "n": [int((~often).sum())],
+                    "lang": [lang] * (7 + len(words)),
+                    "kind": ["char"] * 7 + ["word"] * len(words),
+                    "item": np.concatenate([np.arange(7), words.view(np.int64)]),
+                    "n": np.concatenate([chars[codes == code].sum(axis=0), n]),
                 })
 
     counted = docs.select("text", "lang").where("lang IS NOT NULL").mapInArrow(count, CHAR_ROWS)
@@ -86,12 +82,13 @@ def references(docs: DataFrame, common_words: int = 60) -> list[Reference]:
     At most ``common_words + 7`` numbers a language reach the driver, whatever the corpus's size.
     """
     rank = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
-    total = F.sum("n").over(Window.partitionBy("lang", "kind"))
+    counted = stored(language_counts(docs), "quality-rules")
+    totals = counted.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
+    # Each task ranks its own words first, so that only the commonest of them are shuffled.
     top = (
-        language_counts(docs)
-        .withColumn("kind", F.when(F.col("kind") == "char", "char").otherwise("word"))
-        .withColumns({"total": total, "place": F.row_number().over(rank)})
+        counted.withColumn("place", F.row_number().over(rank))
         .where(F.col("place") <= common_words)
+        .join(totals, ["lang", "kind"])
     )
     found: dict[str, dict[str, dict[int, float]]] = {}
     sizes: dict[str, int] = {}
@@ -101,7 +98,6 @@ def references(docs: DataFrame, common_words: int = 60) -> list[Reference]:
         found.setdefault(row.lang, {"char": {}, "word": {}})[row.kind][row.item] = row.n / max(row.total, 1)
     out = []
     for lang, kinds in sorted(found.items(), key=lambda item: (-sizes[item[0]], item[0])):
-        kinds["word"].pop(0, None)
         words = np.array(sorted(kinds["word"]), np.int64).view(np.uint64)
         order = np.argsort(words)
         shares = np.array([kinds["word"][k] for k in sorted(kinds["word"])], float)

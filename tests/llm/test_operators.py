@@ -116,6 +116,13 @@ def test_quality_of_documents_in_the_smallest_of_many_languages(spark):
     assert [r.doc_id for r in found if r.lang == "l39" and not r.kept] == []
 
 
+def test_language_counts_hold_words_met_once_in_each_part(spark):
+    rows = [(i, " ".join(words(4, 40)), "en", None) for i in range(6)]
+    found = quality_rules.language_counts(spark.createDataFrame(rows, SCHEMA).repartition(6, "doc_id")).where("kind = 'word'")
+    want = Counter(words(4, 40))
+    assert sorted(r.n for r in found.collect()) == sorted(6 * n for n in want.values())
+
+
 def test_near_duplicates(docs, nothing):
     found = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert len(found) == docs.count()
