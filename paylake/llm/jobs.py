@@ -1,7 +1,7 @@
 """Jobs that apply the operators to whole tables: each takes (spark, tables_dir) and returns a DataFrame.
 
-``tables_dir`` holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text) as Parquet.
+``tables_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.config import run_dir
-from paylake.llm import html_text, quality_rules, repeated_spans, sharding, url_filter, warc, word_bpe
+from paylake.llm import hard_negatives, html_text, manifest, piece_bpe, quality_rules, repeated_spans, sharding, url_filter, warc, word_bpe
 from paylake.llm.decontaminate import contaminated
 from paylake.llm.line_dedup import dedup_lines
 from paylake.llm.near_duplicates import near_duplicates
@@ -103,3 +103,35 @@ def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier line of the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return dedup_lines(docs).select("doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
+
+
+def piece_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to pieces and decoded again, and whether the sentencepiece library gives the same ids."""
+    pieces = piece_bpe.load_pieces(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    checked = piece_bpe.agrees(piece_bpe.encode(docs, pieces), pieces).drop("text")
+    return piece_bpe.decode(checked, pieces).select(
+        "doc_id",
+        word_bpe.token_count().alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels are moved on by one, as label noise."""
+    rows = _table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(hard_negatives.usable(rows.withColumn("label", noisy)), F.col("vec_id") % 100 == 0)
+
+
+def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest, proof and place under one root; a seventh are tampered with to show that it is noticed."""
+    docs = _table(spark, tables_dir, "documents")
+    tampered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaf = manifest.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    changed = manifest.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, changed).alias("changed"))
+    rows = rows.withColumn("changed", F.coalesce("changed", "leaf"))
+    return manifest.manifest(rows, "lang", "doc_id", "leaf", "changed").drop("lang", "changed")
