@@ -156,17 +156,17 @@ def _search(buckets: list[Bucket], anchors: pa.Table, same_label: bool, count: i
     })
 
 
-def _block(rows: pa.Table) -> list[Bucket]:
+def _block(rows: pa.Table, bucket_rows: int) -> list[Bucket]:
     rows = rows.sort_by([("length", "descending")])
     buckets = []
-    for start in range(0, rows.num_rows, BUCKET_ROWS):
-        part = rows.slice(start, BUCKET_ROWS)
+    for start in range(0, rows.num_rows, bucket_rows):
+        part = rows.slice(start, bucket_rows)
         vectors = _matrix(part["vector"])
         buckets.append(Bucket(part["vec_id"].to_numpy(), part["label"].to_numpy(), vectors, part["length"][0].as_py()))
     return buckets
 
 
-def search(blocks: DataFrame, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
+def search(blocks: DataFrame, anchors: DataFrame, count: int, same_label: bool, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The rows with the ``count`` highest scores in each wanted range of every anchor, with ``rank`` from 1.
 
     ``blocks``: (vec_id, label, vector, length, block).  ``anchors``: (vec_id, label, vector, length,
@@ -188,7 +188,7 @@ def search(blocks: DataFrame, anchors: DataFrame, count: int, same_label: bool)
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 group = table.slice(start, end - start)
                 if group["part"][0].as_py() == 0:
-                    block, buckets = group["block"][0], _block(group)
+                    block, buckets = group["block"][0], _block(group, bucket_rows)
                 elif group["block"][0] == block:
                     yield from _search(buckets, group, same_label, count).to_batches()
 
@@ -197,7 +197,16 @@ def search(blocks: DataFrame, anchors: DataFrame, count: int, same_label: bool)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
-def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, low: int = 30, high: int = 90) -> DataFrame:
+def hard_negatives(
+    rows: DataFrame,
+    is_anchor: Column,
+    positives: int = 5,
+    negatives: int = 10,
+    low: int = 30,
+    high: int = 90,
+    block_rows: int = BLOCK_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score) for all anchors of ``rows``.
 
     ``rows`` is the result of ``usable``.  An anchor's positives are the best other rows of its label.
@@ -207,7 +216,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     """
     rows = stored(rows, "hard-negatives")
     count = rows.count()
-    blocks = max(count // BLOCK_ROWS + 1, min(rows.sparkSession.sparkContext.defaultParallelism, count // BUCKET_ROWS + 1))
+    blocks = max(count // block_rows + 1, min(rows.sparkSession.sparkContext.defaultParallelism, count // bucket_rows + 1))
     ranged = rows.repartitionByRange(blocks, F.desc("length"), "vec_id")
     ranged = stored(ranged.withColumn("block", F.spark_partition_id()), "hard-negatives")
     anchors = rows.where(is_anchor)
@@ -218,12 +227,12 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
         return F.struct(*(v.cast("long").alias(n) for n, v in zip(names, values, strict=True)))
 
     any_score = F.array(wanted(F.lit(None), F.lit(None), F.lit(-(2**62)), F.lit(2**62)))
-    near = search(ranged, anchors.withColumn("wanted", any_score), positives, same_label=True)
+    near = search(ranged, anchors.withColumn("wanted", any_score), positives, True, bucket_rows)
     score = F.col("score")
     band = wanted(F.col("found_id"), score, F.expr(f"(score * {low} + 99) div 100"), F.expr(f"score * {high} div 100"))
     bands = near.where("score >= 0").groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(band).alias("wanted"))
     bands = stored(anchors.join(bands, "vec_id"), "hard-negatives")
-    found = search(ranged, bands, negatives, same_label=False)
+    found = search(ranged, bands, negatives, False, bucket_rows)
     return found.select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )

@@ -2,7 +2,7 @@
 
 Every row is a leaf.  Within a group, two neighbours at a time become one node, level by
 level, until one is left; the groups' last nodes then give the root in the same way.  Spark
-sorts the leaves, and subtrees of up to 2 ** HEIGHT of them are built side by side; their
+sorts the leaves, and subtrees of up to 2 ** height of them are built side by side; their
 tops are the leaves of the next pass.  Proofs come back down the same way.
 
 A parent keeps a copy of its hash state from before each child.  A changed child is folded
@@ -65,9 +65,9 @@ def subtree(nodes: list[str], levels: int | None) -> tuple[list[list[Parent]], s
     return built, nodes[0]
 
 
-def _levels(table: pa.Table) -> int | None:
+def _levels(table: pa.Table, height: int) -> int | None:
     """A subtree that has neighbours goes up all its levels; the only one of its tree stops at one node."""
-    return HEIGHT if table["size"][0].as_py() > 1 << HEIGHT else None
+    return height if table["size"][0].as_py() > 1 << height else None
 
 
 def _path(built: list[list[Parent]], place: int) -> list[tuple[Parent, int]]:
@@ -91,26 +91,26 @@ def numbered(rows: DataFrame, tree: str, *order: str) -> DataFrame:
     return placed.withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")
 
 
-def _tops(nodes: DataFrame) -> DataFrame:
+def _tops(nodes: DataFrame, height: int) -> DataFrame:
     """The tops of all subtrees of (tree, place, size, node), as the nodes of the next pass."""
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
         first = table.slice(0, 1)
-        _, top = subtree(table["node"].to_pylist(), _levels(table))
-        size = (first["size"][0].as_py() - 1 >> HEIGHT) + 1
-        return pa.table({"tree": first["tree"], "place": [first["place"][0].as_py() >> HEIGHT], "size": [size], "node": [top]})
+        _, top = subtree(table["node"].to_pylist(), _levels(table, height))
+        size = (first["size"][0].as_py() - 1 >> height) + 1
+        return pa.table({"tree": first["tree"], "place": [first["place"][0].as_py() >> height], "size": [size], "node": [top]})
 
-    nodes = nodes.select("tree", "place", "size", "node", F.shiftright("place", HEIGHT).alias("subtree"))
+    nodes = nodes.select("tree", "place", "size", "node", F.shiftright("place", height).alias("subtree"))
     return nodes.groupBy("tree", "subtree").applyInArrow(build, "tree string, place long, size long, node string")
 
 
-def _paths(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def _paths(nodes: DataFrame, above: DataFrame, height: int) -> DataFrame:
     """(tree, place, path, root) of ``nodes``, given those of their subtrees' tops."""
 
     def descend(table: pa.Table, tops: pa.Table) -> pa.Table:
         table = table.sort_by("place")
-        built, _ = subtree(table["node"].to_pylist(), _levels(table))
+        built, _ = subtree(table["node"].to_pylist(), _levels(table, height))
         upper, root = tops["path"][0].as_py(), tops["root"][0].as_py()
         paths = []
         for place in range(table.num_rows):
@@ -122,7 +122,7 @@ def _paths(nodes: DataFrame, above: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
         return pa.table({"tree": table["tree"], "place": table["place"], "path": pa.array(paths, kind), "root": [root] * len(paths)})
 
-    nodes = nodes.select("tree", "place", "size", "node", F.shiftright("place", HEIGHT).alias("subtree"))
+    nodes = nodes.select("tree", "place", "size", "node", F.shiftright("place", height).alias("subtree"))
     above = above.select("tree", F.col("place").alias("subtree"), "path", "root")
     return (
         nodes.groupBy("tree", "subtree")
@@ -131,15 +131,15 @@ def _paths(nodes: DataFrame, above: DataFrame) -> DataFrame:
     )
 
 
-def _passes(leaves: DataFrame) -> list[DataFrame]:
+def _passes(leaves: DataFrame, height: int) -> list[DataFrame]:
     """``leaves`` (tree, place, size, node) and the nodes of every pass above, up to one node for each tree."""
     passes = [leaves]
     while passes[-1].where("size > 1").limit(1).count():
-        passes.append(stored(_tops(passes[-1]), "manifest"))
+        passes.append(stored(_tops(passes[-1], height), "manifest"))
     return passes
 
 
-def manifest(rows: DataFrame, group: str, key: str, leaf: str, changed: str) -> DataFrame:
+def manifest(rows: DataFrame, group: str, key: str, leaf: str, changed: str, height: int = HEIGHT) -> DataFrame:
     """``rows`` with subroot, root, proof_sha256, folded_root and verified.
 
     ``leaf`` and ``changed`` name columns with the digest of each row and the digest to fold
@@ -159,28 +159,28 @@ def manifest(rows: DataFrame, group: str, key: str, leaf: str, changed: str) ->
         F.col(changed).alias("changed"),
     )
     leaves = numbered(own, "tree", "key", "node")
-    passes = _passes(leaves)
+    passes = _passes(leaves, height)
     subroots = passes[-1].select("tree", "node")
     groups = numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node"), "tree", "name")
-    upper = _passes(groups)
+    upper = _passes(groups, height)
     paths = upper[-1].select("tree", "place", F.array().cast(PATH).alias("path"), F.col("node").alias("root"))
     for nodes in upper[-2::-1]:
-        paths = _paths(nodes, paths)
+        paths = _paths(nodes, paths, height)
     # The way from a group's subroot to the root is where the ways of all its nodes end.
     paths = groups.join(paths, ["tree", "place"]).select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), "path", "root")
     subroots = stored(paths.join(subroots.withColumnRenamed("node", "subroot"), "tree"), "manifest")
     paths = subroots.drop("subroot")
     for nodes in passes[-2:0:-1]:
-        paths = _paths(nodes, paths)
-    return _proofs(leaves, paths.join(subroots.select("tree", "subroot"), "tree"), kept)
+        paths = _paths(nodes, paths, height)
+    return _proofs(leaves, paths.join(subroots.select("tree", "subroot"), "tree"), kept, height)
 
 
-def _proofs(leaves: DataFrame, above: DataFrame, kept: list[str]) -> DataFrame:
+def _proofs(leaves: DataFrame, above: DataFrame, kept: list[str], height: int) -> DataFrame:
     """Every leaf folded up to the root, through its subtree and the path above that."""
 
     def fold(table: pa.Table, tops: pa.Table) -> pa.Table:
         table = table.sort_by("place")
-        built, _ = subtree(table["node"].to_pylist(), _levels(table))
+        built, _ = subtree(table["node"].to_pylist(), _levels(table, height))
         upper = []
         for step in tops["path"][0].as_py():
             sides = [[side[i : i + 64] for i in range(0, len(side), 64)] for side in (step["left"] or "", step["right"] or "")]
@@ -202,7 +202,7 @@ def _proofs(leaves: DataFrame, above: DataFrame, kept: list[str]) -> DataFrame:
         return pa.table(result | {"proof_sha256": proofs, "folded_root": folded})
 
     row = leaves.schema["row"].dataType.simpleString()
-    leaves = leaves.withColumn("subtree", F.shiftright("place", HEIGHT))
+    leaves = leaves.withColumn("subtree", F.shiftright("place", height))
     above = above.select("tree", F.col("place").alias("subtree"), "path", "root", "subroot")
     proofs = (
         leaves.groupBy("tree", "subtree")

@@ -69,12 +69,11 @@ def plain_negatives(rows, is_anchor, positives, negatives):
 
 
 @pytest.mark.parametrize(("block_rows", "bucket_rows"), [(65_536, 2_048), (90, 16)])
-def test_hard_negatives_equal_a_plain_search(spark, monkeypatch, block_rows, bucket_rows):
-    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(hard_negatives, "BUCKET_ROWS", bucket_rows)
+def test_hard_negatives_equal_a_plain_search(spark, block_rows, bucket_rows):
     rows = vectors(500, 12, 1)
     table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, label int, embedding array<double>, score string")
-    found = hard_negatives.hard_negatives(hard_negatives.usable(table), F.col("vec_id") % 5 == 0).collect()
+    sizes = {"block_rows": block_rows, "bucket_rows": bucket_rows}
+    found = hard_negatives.hard_negatives(hard_negatives.usable(table), F.col("vec_id") % 5 == 0, **sizes).collect()
     want = plain_negatives(rows, lambda i: i % 5 == 0, 5, 10)
     assert len(found) == len(want) > 1000
     assert {tuple(r) for r in found} == want
@@ -110,13 +109,12 @@ def plain_tree(nodes):
 
 
 @pytest.mark.parametrize("height", [10, 2])
-def test_manifest_equals_a_plain_tree(spark, monkeypatch, height):
-    monkeypatch.setattr(manifest, "HEIGHT", height)
+def test_manifest_equals_a_plain_tree(spark, height):
     rows = [(i * 7 % 101, f"l{i % 2}" if i % 9 else None, f"text {i}") for i in range(101)] + [(500, "", "é"), (None, "l0", None), (3, "l1", "x"), (3, "l1", "x")]
     table = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, lang string, text string, root string")
     table = table.withColumn("leaf", manifest.row_digest("doc_id", "text")).repartition(5)
     changed = F.when(F.col("doc_id") % 4 == 0, manifest.row_digest(F.lit(-1), "text")).otherwise(F.col("leaf"))
-    found = manifest.manifest(table.withColumn("changed", changed), "lang", "doc_id", "leaf", "changed").collect()
+    found = manifest.manifest(table.withColumn("changed", changed), "lang", "doc_id", "leaf", "changed", height).collect()
 
     def digest(doc_id, text):
         values = [None if v is None else str(v).encode() for v in (doc_id, text)]
