@@ -109,8 +109,8 @@ def piece_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to pieces and decoded again, and whether the sentencepiece library gives the same ids."""
     pieces = piece_bpe.load_pieces(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    checked = piece_bpe.agrees(piece_bpe.encode(docs, pieces), pieces).drop("text")
-    return piece_bpe.decode(checked, pieces).select(
+    encoded = piece_bpe.encode(docs, pieces).drop("text")
+    return piece_bpe.decode(encoded, pieces).select(
         "doc_id",
         word_bpe.token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -6,8 +6,8 @@ the best score first and the leftmost of equal ones; the pair taken from it beco
 symbol, which forms new pairs with its neighbours.  Characters without a piece become bytes.
 
 No piece holds a blank after another character, so texts are cut before blanks and each part
-is encoded once and remembered per process.  ``agrees`` encodes the same rows with the
-sentencepiece library, one Arrow batch at a time, and says where the ids are equal.
+is encoded once and remembered per process.  Each Arrow batch is also encoded by the
+sentencepiece library, to say where the ids are equal.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.llm.texthash import slices
 
 BLANK = "▁"  # stands for a space within pieces
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -108,6 +108,11 @@ class Pieces:
         known = self.known
         return [b"".join([self.begin, *[known[part] for part in parts], self.end]) for parts in split]
 
+    def agrees(self, texts: list[str], packed: list[bytes]) -> list[bool]:
+        """Whether the library encodes each text to the same ids."""
+        wanted = self.library.encode(texts, add_bos=True, add_eos=True, num_threads=1)
+        return [array("I", ids).tobytes() == own for ids, own in zip(wanted, packed, strict=True)]
+
     def decode(self, packed: bytes) -> str:
         raw, ids = self.raw, array("I", packed)
         text = b"".join([raw[i] for i in ids])
@@ -133,30 +138,32 @@ def _pieces(shared) -> Pieces:
     return _loaded[key]
 
 
-def _with_column(rows: DataFrame, source: str, name: str, kind: str, make) -> DataFrame:
-    """``rows`` with a column made from another, one run of rows of bounded size at a time."""
-    rows = rows.drop(name)
+def _with_columns(rows: DataFrame, source: str, made: dict[str, str], make) -> DataFrame:
+    """``rows`` with columns made from another, one run of rows of bounded size at a time."""
+    rows = rows.drop(*made)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, _ in slices(batches, source):
-            yield pa.RecordBatch.from_arrays([*piece.columns, make(piece)], [*piece.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*piece.columns, *make(piece[source].to_pylist())], [*piece.schema.names, *made])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.mapInArrow(run, f"{schema}, {name} {kind}")
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields} | made
+    return rows.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
 
 
 def encode(docs: DataFrame, pieces) -> DataFrame:
-    """``docs`` with ``token_ids``: its text's ids as packed little-endian unsigned 32-bit integers.
+    """``docs`` with ``token_ids``, its text's ids as packed little-endian unsigned 32-bit integers, and ``agrees``.
 
-    Every text begins and ends with the model's begin and end ids, an empty one too; a null
-    text is encoded as an empty one.  Rows stay as they are, repeated ones included.  A column
-    named ``token_ids`` is replaced.
+    ``agrees`` says whether the sentencepiece library gives the same ids.  Every text begins and
+    ends with the model's begin and end ids, an empty one too; a null text is encoded as an empty
+    one.  Rows stay as they are, repeated ones included.  Columns with those names are replaced.
     """
 
-    def ids(rows: pa.RecordBatch) -> pa.Array:
-        return pa.array(_pieces(pieces).encode([text or "" for text in rows["text"].to_pylist()]), pa.binary())
+    def ids(texts: list[str | None]) -> list[pa.Array]:
+        own, texts = _pieces(pieces), [text or "" for text in texts]
+        found = own.encode(texts)
+        return [pa.array(found, pa.binary()), pa.array(own.agrees(texts, found), pa.bool_())]
 
-    return _with_column(docs, "text", "token_ids", "binary", ids)
+    return _with_columns(docs, "text", {"token_ids": "binary", "agrees": "boolean"}, ids)
 
 
 def decode(encoded: DataFrame, pieces) -> DataFrame:
@@ -166,20 +173,7 @@ def decode(encoded: DataFrame, pieces) -> DataFrame:
     named ``decoded`` is replaced.
     """
 
-    def texts(rows: pa.RecordBatch) -> pa.Array:
-        one = _pieces(pieces).decode
-        return pa.array([one(ids or b"") for ids in rows["token_ids"].to_pylist()], pa.string())
-
-    return _with_column(encoded, "token_ids", "decoded", "string", texts)
-
-
-def agrees(encoded: DataFrame, pieces) -> DataFrame:
-    """``encoded`` with ``agrees``: whether the sentencepiece library gives the same ids for ``text``."""
-
-    def same(rows: pa.RecordBatch) -> pa.Array:
-        texts = [text or "" for text in rows["text"].to_pylist()]
-        wanted = _pieces(pieces).library.encode(texts, add_bos=True, add_eos=True, num_threads=1)
-        found = rows["token_ids"].to_pylist()
-        return pa.array([array("I", ids).tobytes() == own for ids, own in zip(wanted, found, strict=True)], pa.bool_())
+    def texts(packed: list[bytes | None]) -> list[pa.Array]:
+        return [pa.array([_pieces(pieces).decode(ids or b"") for ids in packed], pa.string())]
 
-    return _with_column(encoded, "text", "agrees", "boolean", same)
+    return _with_columns(encoded, "token_ids", {"decoded": "string"}, texts)

@@ -26,14 +26,14 @@ def test_pieces_equal_those_of_the_sentencepiece_library(spark):
     letters = [" ", "  ", "\n", "\t", "▁", "the", "in", "é", "中", "1", "ing", ".", " ", "ß", "http"]
     texts = TEXTS + ["".join(rng.choice(letters) for _ in range(30)) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, "old", "old") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string, agrees string")
-    found = piece_bpe.decode(piece_bpe.agrees(piece_bpe.encode(docs, shared), shared), shared).collect()
+    found = piece_bpe.decode(piece_bpe.encode(docs, shared), shared).collect()
     assert sorted(r.doc_id for r in found) == list(range(len(texts)))
     for r in found:
         ids = library.encode(r.text or "", add_bos=True, add_eos=True)
         assert list(array("I", r.token_ids)) == ids
         assert (r.decoded, r.agrees) == (library.decode(ids), True)
-    wrong = spark.createDataFrame([("two words", bytes(8))], "text string, token_ids binary")
-    assert not piece_bpe.agrees(wrong, shared).first().agrees
+    own = piece_bpe.Pieces(shared.value)
+    assert own.agrees(["two words"] * 2, [bytes(8), *own.encode(["two words"])]) == [False, True]
     assert piece_bpe.encode(docs.where("false"), shared).count() == 0
 
 
