@@ -5,27 +5,28 @@ symbols are its characters at first.  An agenda holds every adjacent pair that m
 the best score first and the leftmost of equal ones; the pair taken from it becomes one
 symbol, which forms new pairs with its neighbours.  Characters without a piece become bytes.
 
-No piece holds a blank after another character, so texts are cut before blanks and each part
-is encoded once and remembered per process.  Each Arrow batch is also encoded by the
-sentencepiece library, to say where the ids are equal.
+No piece holds a blank after another character, so texts are cut before blanks, and each word
+is encoded once and remembered per process.  The sentencepiece library encodes the new words of
+each Arrow batch as well, and texts with a word on which it differs are marked.
 """
 
 from __future__ import annotations
 
 import codecs
 import heapq
+import re
 from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.llm.texthash import slices
 
 BLANK = "▁"  # stands for a space within pieces
-REMEMBERED = 250_000
+SPACED = re.compile(f"{BLANK}+[^{BLANK}]*").findall
+REMEMBERED = 200_000
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -41,7 +42,7 @@ class Pieces:
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
-        self.scores: dict[str, float] = {}
+        scores: dict[str, float] = {}
         self.bytes = [0] * 256
         self.raw: list[bytes] = []
         for i in range(len(self.library)):
@@ -55,39 +56,47 @@ class Pieces:
                 self.raw.append(b" \xe2\x81\x87 ")
             else:
                 self.ids[piece] = i
-                self.scores[piece] = -self.library.get_score(i)
+                scores[piece] = self.library.get_score(i)
                 self.raw.append(piece.replace(BLANK, " ").encode())
         self.led = {i for piece, i in self.ids.items() if piece.startswith(BLANK)}
         long = [piece for piece in self.ids if len(piece) > 1]
-        if not any(self.bytes) or any(BLANK in piece.lstrip(BLANK) for piece in long):
-            raise ValueError("not a vocabulary with byte fallback and blanks at the start of pieces")
-        alone = "".join(c for c in "\t\n\r" if not any(c in piece for piece in long))
-        self.parts = regex.compile(f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+" + (f"|[{alone}]+" if alone else "")).findall
+        if self.library.normalize("a") != f"{BLANK}a" or not any(self.bytes) or any(BLANK in piece.lstrip(BLANK) for piece in long):
+            raise ValueError("not a vocabulary with byte fallback and with blanks at the start of texts and pieces only")
+        # The best score has rank 0; pieces of equal score share a rank.
+        places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {piece: places[scores[piece]] for piece in long}
+        # A word can also be cut after its letters, unless a piece goes on with another character there.
+        mixed = any(re.search(r"[^\W\d_][\W\d_]", piece) for piece in long)
+        self.parts = re.compile(".+" if mixed else r"[\W\d_]*[^\W\d_]+|[\W\d_]+", re.DOTALL).findall
         self.begin, self.end = (array("I", [i]).tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
+        self.words: dict[str, bytes] = {}  # by what follows the first blank
+        self.older: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
         self.letters = 0
 
     def merge(self, part: str) -> bytes:
         """Packed ids of one part."""
-        symbols, scores = list(part), self.scores
+        symbols, rank = list(part), self.ranks.get
         n = len(symbols)
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = [
-            (scores[pair], i, i + 1, 2) for i in range(n - 1) if (pair := symbols[i] + symbols[i + 1]) in scores
-        ]
+        # An entry is a pair's rank and, in the lower 32 bits, the place of its first symbol.
+        agenda = [at << 32 | i for i in range(n - 1) if (at := rank(symbols[i] + symbols[i + 1])) is not None]
         heapq.heapify(agenda)
         while agenda:
-            _, i, j, size = heapq.heappop(agenda)
-            if not symbols[i] or not symbols[j] or len(symbols[i]) + len(symbols[j]) != size:
+            entry = heapq.heappop(agenda)
+            i = entry & 0xFFFFFFFF
+            j = right[i]
+            if not symbols[i] or j >= n or rank(pair := symbols[i] + symbols[j]) != entry >> 32:
                 continue  # one of the two has been merged meanwhile
-            symbols[i] += symbols[j]
-            symbols[j] = ""
+            symbols[i], symbols[j] = pair, ""
             right[i] = after = right[j]
             if after < n:
                 left[after] = i
-            for a, b in ((left[i], i), (i, after)):
-                if a >= 0 and b < n and (pair := symbols[a] + symbols[b]) in scores:
-                    heapq.heappush(agenda, (scores[pair], a, b, len(pair)))
+                if (at := rank(pair + symbols[after])) is not None:
+                    heapq.heappush(agenda, at << 32 | i)
+            if (before := left[i]) >= 0 and (at := rank(symbols[before] + pair)) is not None:
+                heapq.heappush(agenda, at << 32 | before)
         found = array("I")
         for symbol in filter(None, symbols):
             i = self.ids.get(symbol)
@@ -97,21 +106,37 @@ class Pieces:
                 found.append(i)
         return found.tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text, begin and end included."""
-        if len(self.known) > REMEMBERED or self.letters > 32 * REMEMBERED:
-            self.known, self.letters = {}, 0
-        split = [self.parts(text) for text in self.library.normalize(texts)]
-        for part in set().union(*split).difference(self.known):
-            self.known[part] = self.merge(part)
-            self.letters += len(part)
+    def _learn(self, new: list[str]) -> None:
+        """Encode words not met lately, and note those that the library encodes differently."""
         known = self.known
-        return [b"".join([self.begin, *[known[part] for part in parts], self.end]) for parts in split]
-
-    def agrees(self, texts: list[str], packed: list[bytes]) -> list[bool]:
-        """Whether the library encodes each text to the same ids."""
-        wanted = self.library.encode(texts, add_bos=True, add_eos=True, num_threads=1)
-        return [array("I", ids).tobytes() == own for ids, own in zip(wanted, packed, strict=True)]
+        for word in new:
+            parts = self.parts(BLANK + word)
+            for part in parts:
+                if part not in known:
+                    known[part] = self.merge(part)
+            self.words[word] = b"".join([known[part] for part in parts])
+        for word, ids in zip(new, self.library.encode(new, num_threads=1), strict=True):
+            if array("I", ids).tobytes() != self.words[word]:
+                self.differing.add(word)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """Packed ids of each text, begin and end included, and whether the library agrees on all its words."""
+        if len(self.words) > REMEMBERED or self.letters > 32 * REMEMBERED:
+            self.older, self.words, self.known, self.letters = self.words, {}, {}, 0  # common words come back
+        split = [
+            [word[1:] for word in SPACED(text)] if 2 * BLANK in text else text.split(BLANK)[1:]
+            for text in self.library.normalize(texts)
+        ]
+        words, new = self.words, []
+        for word in set().union(*split).difference(words):
+            self.letters += len(word)
+            if word in self.older:
+                words[word] = self.older[word]
+            else:
+                new.append(word)
+        self._learn(new)
+        packed = [b"".join([self.begin, *[words[word] for word in text], self.end]) for text in split]
+        return packed, [not self.differing or self.differing.isdisjoint(text) for text in split]
 
     def decode(self, packed: bytes) -> str:
         raw, ids = self.raw, array("I", packed)
@@ -153,15 +178,15 @@ def _with_columns(rows: DataFrame, source: str, made: dict[str, str], make) -> D
 def encode(docs: DataFrame, pieces) -> DataFrame:
     """``docs`` with ``token_ids``, its text's ids as packed little-endian unsigned 32-bit integers, and ``agrees``.
 
-    ``agrees`` says whether the sentencepiece library gives the same ids.  Every text begins and
+    ``agrees`` says whether the sentencepiece library gives the same ids for all words.  Every text begins and
     ends with the model's begin and end ids, an empty one too; a null text is encoded as an empty
     one.  Rows stay as they are, repeated ones included.  Columns with those names are replaced.
     """
 
     def ids(texts: list[str | None]) -> list[pa.Array]:
         own, texts = _pieces(pieces), [text or "" for text in texts]
-        found = own.encode(texts)
-        return [pa.array(found, pa.binary()), pa.array(own.agrees(texts, found), pa.bool_())]
+        packed, agrees = own.encode(texts)
+        return [pa.array(packed, pa.binary()), pa.array(agrees, pa.bool_())]
 
     return _with_columns(docs, "text", {"token_ids": "binary", "agrees": "boolean"}, ids)
 

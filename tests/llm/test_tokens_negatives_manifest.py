@@ -33,7 +33,8 @@ def test_pieces_equal_those_of_the_sentencepiece_library(spark):
         assert list(array("I", r.token_ids)) == ids
         assert (r.decoded, r.agrees) == (library.decode(ids), True)
     own = piece_bpe.Pieces(shared.value)
-    assert own.agrees(["two words"] * 2, [bytes(8), *own.encode(["two words"])]) == [False, True]
+    own.merge = lambda part: bytes(4)  # a wrong encoder is noticed
+    assert own.encode(["two words", ""])[1] == [False, True]
     assert piece_bpe.encode(docs.where("false"), shared).count() == 0
 
 
