@@ -115,6 +115,7 @@ class Pieces:
                 if part not in known:
                     known[part] = self.merge(part)
             self.words[word] = b"".join([known[part] for part in parts])
+        new = [word for word in new if word]  # a blank alone has nothing to merge, and the library gives "" no blank
         for word, ids in zip(new, self.library.encode(new, num_threads=1), strict=True):
             if array("I", ids).tobytes() != self.words[word]:
                 self.differing.add(word)
