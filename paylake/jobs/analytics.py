@@ -10,6 +10,7 @@ from paylake.config import shared_root
 from paylake.jobs import _common as c
 from paylake.jobs.batch import SILVER_PAYMENTS_SQL
 from paylake.operators import customers, fraud_model, ledger, sketches, validation
+from paylake.operators.alerts import alert_context
 from paylake.operators.gold import rule_vs_label
 from paylake.operators.silver import clean_payments
 
@@ -236,3 +237,17 @@ SELECT d.customer_id, d.day, d.payments, d.amount, m.median_daily,
        d.payments >= 5 AND d.payments > 3.0 * m.median_daily AS burst
 FROM daily d JOIN med m ON d.customer_id = m.customer_id
 """
+
+
+def alert_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fraud alert with what its customer paid in the 24 hours up to it."""
+    return alert_context(c.silver(spark, tables_dir), c.alerts(spark, tables_dir))
+
+
+ALERT_CONTEXT_SQL = SILVER_PAYMENTS_SQL + """
+SELECT a.payment_id, a.customer_id, a.step, a.type, a.amount, count(*) AS recent_payments,
+       CAST(sum(CAST(p.amount AS DECIMAL(28, 2))) AS DOUBLE) AS recent_amount,
+       count(*) FILTER (WHERE p.fraud_flag = 'Yes') AS recent_alerts
+FROM silver a JOIN silver p ON p.customer_id = a.customer_id AND p.step BETWEEN a.step - 23 AND a.step
+WHERE a.fraud_flag = 'Yes' GROUP BY ALL
+"""

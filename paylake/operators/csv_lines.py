@@ -4,15 +4,17 @@ Export files arrive as lines (file_name, line_no, line).  Each file's first
 line is its header and columns map by header name, so files whose columns
 come in another order still load.  A line is quarantined when it repeats the
 header, has a different field count, or has a step, amount or isFraud that
-is not a number.  All of it is column expressions plus one join of lines to
+is not a number; a step or isFraud must be a whole one.  All of it is column expressions plus one join of lines to
 their file's header; no line is handled in Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paylake.config import run_dir
+
 # Export column -> payments column, for the columns that are loaded.
 COLUMN_MAP = {
     "step": "step",
@@ -29,8 +31,8 @@ NUMERIC_REQUIRED = ("step", "amount", "isFraud")
 # Plain or scientific notation; NaN, Infinity and suffixes such as 12d are no numbers here.
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# A comma that is outside double quotes (an even number of quotes follows it).
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Put for each comma that separates fields; export files are text and hold no such characters.
+_SEPARATOR = "\0\1"
 
 
 def _unquote(f: Column) -> Column:
@@ -40,8 +42,20 @@ def _unquote(f: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of one line, quotes removed and doubled quotes undone; inner text unchanged."""
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    """CSV fields of one line, quotes removed and doubled quotes undone; inner text unchanged.
+
+    A comma separates fields if an even number of quotes follows it.  The line is cut at its
+    quotes, so the work grows with its length only, however many quotes it holds.
+    """
+
+    def separate(pieces: Column) -> Column:
+        return F.transform(
+            pieces, lambda p, i: F.when((F.size(pieces) - i) % 2 == 1, F.replace(p, F.lit(","), F.lit(_SEPARATOR))).otherwise(p)
+        )
+
+    # As the element of an array, the pieces are made once and not again for each of them.
+    outside = F.transform(F.array(F.split(line, '"', -1)), separate)[0]
+    return F.transform(F.split(F.array_join(outside, '"'), _SEPARATOR, -1), _unquote)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -60,7 +74,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     def number(name: str) -> Column:
         return F.when(field(name).rlike(_NUMBER), field(name).try_cast("double"))
 
-    required = {"step": number("step").try_cast("bigint"), "amount": number("amount"), "isFraud": number("isFraud").try_cast("bigint")}
+    def whole(name: str) -> Column:
+        """A whole number in any notation, exactly as written; fractions are refused."""
+        exact = F.when(field(name).rlike(_NUMBER), F.trim(field(name)).try_cast("decimal(38,18)"))
+        return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+    required = {"step": whole("step"), "amount": number("amount"), "isFraud": whole("isFraud")}
     bad_number = F.lit(False)
     for name in NUMERIC_REQUIRED:
         bad_number = bad_number | required[name].isNull()
@@ -97,18 +116,31 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def read_export_lines(spark, path: str, glob: str = "*.csv") -> DataFrame:
-    """Read export files as (file_name, line_no, line), one row per physical line.
+def split_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """(file_name, block, at, line): the lines of all files under ``path``, large files cut into blocks.
 
-    Each file is read whole and split on newlines (files are a few thousand
-    lines); line numbers are 1-based within the file.
+    ``at`` rises by one from line to line within a block.  Store the result before numbering
+    it.  In a folder made of ``file_name=...`` folders, those give the names.
     """
-    files = (
-        spark.read.option("pathGlobFilter", glob)
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    exploded = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob).text(path)
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.col("_metadata.file_name")
+    block = F.col("_metadata.file_block_start").alias("block")
+    return lines.select(name.alias("file_name"), block, F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of stored ``split_files`` rows; line numbers count from 1 in each file.
+
+    Only the number of lines of each block is summed up, so no task holds a whole file.
+    """
+    runs = blocks.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n")
+    starts = runs.select("file_name", "block", (before - F.col("first") + 1).alias("shift"))
+    return blocks.join(starts, ["file_name", "block"]).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_export_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Read export files as (file_name, line_no, line), one row per physical line."""
+    stored = f"{run_dir(spark, 'export_lines')}/lines"
+    split_files(spark, path, glob).write.parquet(stored)
+    return number_lines(spark.read.parquet(stored))

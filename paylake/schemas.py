@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -13,6 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from paylake.config import MONEY_PRECISION, MONEY_SCALE
+
 
 def _s(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -84,6 +88,16 @@ LANDED_EVENTS = StructType(
     + [StructField("landed_ts", TimestampType(), True)]
 )
 
+# Event volume as stored by its refresh: exact amounts, and the runs that made it.
+EVENT_VOLUME = _s(
+    ("type", StringType()),
+    ("event_count", LongType()),
+    ("event_amount", DecimalType(MONEY_PRECISION, MONEY_SCALE)),
+    ("new_events", LongType()),
+    ("new_amount", DecimalType(MONEY_PRECISION, MONEY_SCALE)),
+)
+EVENT_VOLUME_RUNS = _s(("run", IntegerType()), ("upto", LongType()))
+
 POLICY_DOCS = _s(("file", StringType()), ("text", StringType()))
 POLICY_QUESTIONS = _s(("question_id", LongType()), ("question", StringType()))
 

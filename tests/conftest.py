@@ -17,6 +17,8 @@ TABLES = [
     "landed_events",
     "policy_docs",
     "policy_questions",
+    "payment_log_later",
+    "policy_searches",
 ]
 
 
