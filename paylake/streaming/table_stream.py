@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
 
-from paylake.sources.tables import read_parquet_or_none
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _sink_writer(sink: str, checkpoint: str):
-    """Append each micro-batch to ``sink`` once per checkpoint.
+def _sink_writer(location: str, checkpoint: str):
+    """Write each micro-batch to a folder of its own within the sink table.
 
-    After a batch is appended, a marker for its id is written in this query's
-    checkpoint folder; a batch replayed after a restart finds its marker and
-    is skipped.  Markers belong to the checkpoint, so a query on a new
-    checkpoint copies everything again.  (A driver crash between an append's
-    commit and its marker would append that batch again on replay.)
+    The folder is named for the query and the batch, so a batch that is replayed after a
+    restart replaces what it had written, wherever it had stopped.  A query on a new checkpoint
+    has a new name and copies everything again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{checkpoint}/sink_commits/{batch_id}"
-        if read_parquet_or_none(spark, marker) is not None:
-            return
-        batch.write.mode("append").saveAsTable(sink)
-        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(marker)
+        # The stream's engine writes its identifier here before the first batch.
+        query = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first().value)["id"]
+        batch.write.mode("overwrite").parquet(f"{location}/{query}-{batch_id}")
 
     return write
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
 def append_new_rows(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
     """Stream ``source``'s new rows into ``sink`` unchanged, then stop; returns the sink table.
 
@@ -36,10 +35,11 @@ def append_new_rows(spark: SparkSession, source: str, sink: str, checkpoint: str
     next run.  The source must only ever be appended to.
     """
     if not spark.catalog.tableExists(sink):
-        spark.table(source).limit(0).write.saveAsTable(sink)
+        # Its rows lie in one folder for each batch.
+        spark.table(source).limit(0).write.option("recursiveFileLookup", "true").saveAsTable(sink)
     q = (
         spark.readStream.table(source)
-        .writeStream.foreachBatch(_sink_writer(sink, checkpoint))
+        .writeStream.foreachBatch(_sink_writer(_location(spark, sink), checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -116,6 +116,32 @@ def test_bronze_to_silver_appends_only_new_rows(spark, sf01, tmp_path):
     assert again.count() == 2 * landed.count()
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_batch_that_stopped_before_its_commit_is_appended_once(spark, sf01, tmp_path, monkeypatch, written):
+    from paylake.sources.managed import ensure_database, overwrite_table
+    from paylake.streaming import table_stream
+
+    db = ensure_database(spark, f"stopped_{written}", str(tmp_path / "db"))
+    landed = spark.read.parquet(f"{sf01}/landed_events.parquet")
+    overwrite_table(landed, f"{db}.bronze")
+    writer = table_stream._sink_writer
+
+    def stopping(*args):
+        def write(batch, batch_id):
+            if written:
+                writer(*args)(batch, batch_id)
+            raise RuntimeError("stopped")
+
+        return write
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table_stream, "_sink_writer", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            table_stream.append_new_rows(spark, f"{db}.bronze", f"{db}.silver", str(tmp_path / "ck"))
+    out = table_stream.append_new_rows(spark, f"{db}.bronze", f"{db}.silver", str(tmp_path / "ck"))
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, landed.collect()), key=repr)
+
+
 def test_changelog_compaction_keeps_current_table(spark, sf01, tmp_path):
     from pyspark.sql.types import _parse_datatype_string
 
