@@ -9,6 +9,7 @@ from paylake.functions import default_stop_words
 from paylake.jobs import _common as c
 from paylake.operators import near_duplicates, retrieval
 from paylake.plans import search_index
+from paylake.plans.search_service import PolicySearch
 
 
 def _index(spark: SparkSession, tables_dir: str) -> search_index.SearchIndex:
@@ -64,11 +65,17 @@ def index_persist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_search_service_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers for every question, searched against the stored index rather than a rebuilt one."""
+    """Answers for every question from the search service over a stored index."""
     index_dir = f"{run_dir(spark, 'policy_search')}/index"
-    idx = search_index.load_or_build(spark, c.policy_docs(spark, tables_dir), index_dir)
-    _, answers = search_index.search(idx, c.policy_questions(spark, tables_dir), k=2)
-    return answers
+    search_index.load_or_build(spark, c.policy_docs(spark, tables_dir), index_dir)
+    return PolicySearch(spark, index_dir).answers(c.policy_questions(spark, tables_dir))
+
+
+def policy_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every answerable question its two source documents with title, text and score."""
+    index, questions = _index(spark, tables_dir), c.policy_questions(spark, tables_dir)
+    hits, _ = search_index.search(index, questions, k=2)
+    return retrieval.sources(questions, hits, index.documents, k=2)
 
 
 def term_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,6 +168,16 @@ LEFT JOIN (SELECT question_id, count(*) AS hits FROM ranked GROUP BY question_id
 LEFT JOIN ingested i ON i.file = b.file
 WHERE length(regexp_replace(q.question, '^\\s+|\\s+$', '', 'g')) >= 3
 """
+POLICY_SOURCES_SQL = POLICY_INDEX_CTE + """
+SELECT question_id, rank, file, title, text, score FROM (
+  SELECT q.question_id, i.file, i.title, i.text, coalesce(s.score, 0) AS score,
+         CAST(row_number() OVER (PARTITION BY q.question_id
+              ORDER BY s.score IS NULL, round(s.score, 6) DESC, i.file DESC) AS INTEGER) AS rank
+  FROM policy_questions q CROSS JOIN ingested i
+  LEFT JOIN scored s ON s.question_id = q.question_id AND s.file = i.file
+  WHERE length(regexp_replace(q.question, '^\\s+|\\s+$', '', 'g')) >= 3)
+WHERE rank <= 2
+"""
 TERM_DOCUMENT_FREQUENCY_SQL = POLICY_INDEX_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY df DESC, occurrences DESC, term) AS INTEGER) AS rank, term, df, occurrences
 FROM (SELECT term, count(*) AS df, sum(count) AS occurrences FROM terms GROUP BY term) t

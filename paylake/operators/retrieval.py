@@ -24,6 +24,7 @@ from paylake.functions import default_stop_words, strip_ws, token_array
 
 NO_MATCH_ANSWER = "No matching policy found."
 ANSWER_CHARS = 900
+MIN_QUESTION_CHARS = 3
 
 
 def ingest_docs(files: DataFrame) -> DataFrame:
@@ -69,6 +70,11 @@ def _exact_sum(c: Column) -> Column:
     return F.sum(c.cast(_EXACT)).cast("double")
 
 
+def exact_dot(a: Column, b: Column) -> Column:
+    """Sum of products, repeatable in any order of rows."""
+    return _exact_sum(a * b)
+
+
 def _unit_length(weighted: DataFrame, key: str) -> DataFrame:
     """Divide each raw weight by the L2 norm of its ``key``'s vector."""
     w = Window.partitionBy(key)
@@ -103,7 +109,7 @@ def scores(qvec: DataFrame, post: DataFrame) -> DataFrame:
     """
     q = qvec.select("question_id", "term", F.col("weight").alias("wq"))
     d = post.select("file", "term", F.col("weight").alias("wd"))
-    return q.join(d, "term").groupBy("question_id", "file").agg(_exact_sum(F.col("wq") * F.col("wd")).alias("score"))
+    return q.join(d, "term").groupBy("question_id", "file").agg(exact_dot(F.col("wq"), F.col("wd")).alias("score"))
 
 
 def top_k(scored: DataFrame, k: int = 2) -> DataFrame:
@@ -122,7 +128,7 @@ def top_k(scored: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
-def answerable(questions: DataFrame, min_chars: int = 3) -> DataFrame:
+def answerable(questions: DataFrame, min_chars: int = MIN_QUESTION_CHARS) -> DataFrame:
     """Questions whose stripped text has at least ``min_chars`` characters."""
     return questions.where(F.length(strip_ws("question")) >= min_chars)
 
@@ -148,6 +154,25 @@ def answers(questions: DataFrame, hits: DataFrame, docs: DataFrame) -> DataFrame
     )
 
 
+def sources(questions: DataFrame, hits: DataFrame, docs: DataFrame, k: int = 2) -> DataFrame:
+    """Exactly k documents with title, text and score for every answerable question, or the whole smaller corpus.
+
+    First come the ``hits``.  A question with fewer than k of them has met every document that
+    shares a term with it, so the places left go to the highest other file names, with score
+    0.  Those are among the k highest of the corpus, the only names read to the driver.
+    """
+    highest = [r.file for r in docs.select("file").orderBy(F.desc("file")).limit(k).collect()]
+    found = hits.groupBy("question_id").agg(F.sort_array(F.collect_list(F.struct("rank", "file", "score"))).alias("hits"))
+    found = answerable(questions).select("question_id").join(found, "question_id", "left")
+    own = F.coalesce(F.transform("hits", lambda h: F.struct(h["file"].alias("file"), h["score"].alias("score"))), F.array())
+    names = F.coalesce(F.transform("hits", lambda h: h["file"]), F.array().cast("array<string>"))
+    rest = F.array_except(F.array(*map(F.lit, highest)).cast("array<string>"), names)
+    filled = F.transform(rest, lambda file: F.struct(file.alias("file"), F.lit(0.0).alias("score")))
+    places = found.select("question_id", F.posexplode(F.slice(F.concat(own, filled), 1, k)).alias("place", "source"))
+    ranked = places.select("question_id", (F.col("place") + 1).alias("rank"), "source.file", "source.score")
+    return ranked.join(docs, "file").select("question_id", "rank", "file", "title", "text", "score")
+
+
 def top_terms(terms: DataFrame, k: int = 50) -> DataFrame:
     """The k most widespread terms: df desc, occurrences desc, term asc; with rank."""
     per = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("occurrences"))

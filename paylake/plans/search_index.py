@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import retrieval
+from paylake.sources.tables import read_parquet_or_none
 
 PARTS = ("documents", "vocabulary", "postings", "stop_words")
 
@@ -75,11 +75,10 @@ def load_or_build(
     spark: SparkSession, files: DataFrame, index_dir: str, stop_words: Sequence[str] | None = None
 ) -> SearchIndex:
     """The stored index if present; otherwise build it from ``files``, store it, and read it back."""
-    try:
-        return load_index(spark, index_dir)
-    except AnalysisException:
+    # The stop list is written last; other errors in reading are raised and leave the index as it is.
+    if read_parquet_or_none(spark, f"{index_dir}/stop_words") is None:
         write_index(build_index(files, stop_words), index_dir)
-        return load_index(spark, index_dir)
+    return load_index(spark, index_dir)
 
 
 def index_size(index: SearchIndex) -> DataFrame:
