@@ -18,12 +18,14 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from paylake.llm.texthash import slices
 
@@ -43,6 +45,7 @@ class Vocabulary:
     """The parts of a tokenizer file that encoding and decoding need."""
 
     def __init__(self, file_text: str):
+        self.file_text = file_text
         spec = json.loads(file_text)
         model = spec["model"]
         ids = dict(model["vocab"])
@@ -60,6 +63,11 @@ class Vocabulary:
         for token, i in (*ids.items(), *self.special.items()):
             self.tokens[i] = token
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizers library's reading of the file, loaded when a text needs it."""
+        return Tokenizer.from_str(self.file_text)
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Packed ids of each word."""
         found = {}
@@ -146,19 +154,29 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words = regex.compile(vocabulary.pattern).findall
+        self.pattern = regex.compile(vocabulary.pattern)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
         self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
         self.letters = 0
 
+    def _words(self, piece: str) -> list[str]:
+        """The words of a piece, normalised."""
+        if piece.isascii():
+            return self.pattern.findall(piece.lower())
+        if any(unicodedata.category(c) == "Cn" for c in piece):
+            # Characters that Python's tables lack may be letters in the library's.
+            library = self.vocabulary.library
+            text = library.normalizer.normalize_str(piece)
+            return [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        # Lower case letter by letter: a capital sigma has one small form, also at a word's end.
+        return self.pattern.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+
     def _learn(self, pieces: list[str]) -> None:
         split = []
         for piece in pieces:
             self.letters += len(piece)
-            text = piece if piece.isascii() else unicodedata.normalize("NFC", piece)
-            # Lower case letter by letter: a capital sigma has one small form, also at a word's end.
-            split.append(self.words(text.replace("Σ", "σ").lower()))
+            split.append(self._words(piece))
         self.known.update(self.vocabulary.encode_words(list(set().union(*split).difference(self.known))))
         known = self.known
         self.pieces.update(

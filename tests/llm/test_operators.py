@@ -272,7 +272,7 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    odd = ["ΟΔΟΣ. Don't STOP I'LL", "a<|endoftext|>b", "é ½ ² 가각 中文字", "z" * 3000, "\t\x1c\x85 x\r\ny"]
+    odd = ["ΟΔΟΣ. Don't STOP I'LL", "a<|endoftext|>b", "é ½ ² 가각 中文字", "z" * 3000, "\t\x1c\x85 x\r\ny", "a\u0558b \u1c89\u1c8a \ua7cex \U00016ea0"]
     table = docs.union(spark.createDataFrame([(200 + i, t, "en", None) for i, t in enumerate(odd)], SCHEMA))
     shared = word_bpe.load_vocabulary(spark, path)
     for r in word_bpe.decode(word_bpe.encode(table, shared), shared).collect():
