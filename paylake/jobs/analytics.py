@@ -6,13 +6,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.config import shared_root
+from paylake.config import run_dir, shared_root
 from paylake.jobs import _common as c
 from paylake.jobs.batch import SILVER_PAYMENTS_SQL
 from paylake.operators import customers, fraud_model, ledger, sketches, validation
 from paylake.operators.alerts import alert_context
 from paylake.operators.gold import rule_vs_label
 from paylake.operators.silver import clean_payments
+from paylake.plans.dashboard import label_key, publish_ledger
 
 
 def customer_payment_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,3 +252,16 @@ SELECT a.payment_id, a.customer_id, a.step, a.type, a.amount, count(*) AS recent
 FROM silver a JOIN silver p ON p.customer_id = a.customer_id AND p.step BETWEEN a.step - 23 AND a.step
 WHERE a.fraud_flag = 'Yes' GROUP BY ALL
 """
+
+
+def dashboard_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger transactions with their account's context, under labels in place of account numbers."""
+    root = run_dir(spark, "dashboard")
+    return publish_ledger(c.bank_transactions(spark, tables_dir), c.accounts(spark, tables_dir), root, label_key(spark))
+
+
+# Without the label, which depends on a secret.
+DASHBOARD_LEDGER_SQL = """
+SELECT transaction_id, account_type, bank, balance, date, replace(description, t.account_id, '****') AS description, amount
+FROM (SELECT DISTINCT * FROM bank_transactions) t LEFT JOIN accounts USING (account_id)
+"""

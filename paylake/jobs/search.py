@@ -10,6 +10,7 @@ from paylake.jobs import _common as c
 from paylake.operators import near_duplicates, retrieval
 from paylake.plans import search_index
 from paylake.plans.search_service import PolicySearch
+from paylake.sources.tables import read_table
 
 
 def _index(spark: SparkSession, tables_dir: str) -> search_index.SearchIndex:
@@ -78,6 +79,11 @@ def policy_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieval.sources(questions, hits, index.documents, k=2)
 
 
+def search_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often logged searches find the file that was then opened among their first ten results."""
+    return search_index.search_quality(_index(spark, tables_dir), read_table(spark, tables_dir, "policy_searches"))
+
+
 def term_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 most widespread non-stop terms with document frequency and occurrences."""
     return retrieval.top_terms(doc_terms_job(spark, tables_dir), k=50)
@@ -178,6 +184,15 @@ SELECT question_id, rank, file, title, text, score FROM (
   WHERE length(regexp_replace(q.question, '^\\s+|\\s+$', '', 'g')) >= 3)
 WHERE rank <= 2
 """
+_JUDGED = "(SELECT search_id AS question_id, question, opened_file FROM policy_searches WHERE opened_file IS NOT NULL)"
+SEARCH_QUALITY_SQL = POLICY_INDEX_CTE.replace("policy_questions", _JUDGED) + f"""
+SELECT count(*) AS searches, count(*) FILTER (WHERE r.rank = 1) AS found_first,
+       count(*) FILTER (WHERE r.rank <= 2) AS found_top2, count(*) FILTER (WHERE r.rank <= 10) AS found_top10,
+       avg(CASE WHEN r.rank <= 10 THEN 1.0 / r.rank ELSE 0 END) AS mean_reciprocal_rank
+FROM {_JUDGED} q LEFT JOIN (
+  SELECT question_id, file, row_number() OVER (PARTITION BY question_id ORDER BY round(score, 6) DESC, file DESC) AS rank
+  FROM scored) r ON r.question_id = q.question_id AND r.file = q.opened_file
+"""
 TERM_DOCUMENT_FREQUENCY_SQL = POLICY_INDEX_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY df DESC, occurrences DESC, term) AS INTEGER) AS rank, term, df, occurrences
 FROM (SELECT term, count(*) AS df, sum(count) AS occurrences FROM terms GROUP BY term) t

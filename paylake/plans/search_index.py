@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import retrieval
@@ -94,3 +94,28 @@ def search(index: SearchIndex, questions: DataFrame, k: int = 2) -> tuple[DataFr
     qv = retrieval.query_vectors(questions, index.vocabulary, index.stop_words)
     hits = retrieval.top_k(retrieval.scores(qv, index.postings), k)
     return hits, retrieval.answers(questions, hits, index.documents)
+
+
+def search_quality(index: SearchIndex, searches: DataFrame, k: int = 10) -> DataFrame:
+    """One row: how often the file that a searcher opened is among the first results.
+
+    ``searches`` has (question, opened_file); those that opened nothing are left out.  Each
+    question is searched once, however often it was asked.  A search that finds nothing, or
+    whose file is not among the ``k`` best, counts as 0 in the mean reciprocal rank.
+    """
+    judged = searches.where(F.col("opened_file").isNotNull()).groupBy("question", "opened_file").agg(F.count("*").alias("n"))
+    questions = judged.where(F.col("question").isNotNull()).select(F.col("question").alias("question_id"), "question").distinct()
+    hits, _ = search(index, questions, k)
+    own = hits.select(F.col("question_id").alias("question"), F.col("file").alias("opened_file"), "rank")
+    ranked = judged.join(own, ["question", "opened_file"], "left")
+
+    def within(rank: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("rank") <= rank, F.col("n")).otherwise(0)), F.lit(0))
+
+    return ranked.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("searches"),
+        within(1).alias("found_first"),
+        within(2).alias("found_top2"),
+        within(k).alias(f"found_top{k}"),
+        (F.sum(F.coalesce(F.col("n") / F.col("rank"), F.lit(0.0))) / F.sum("n")).alias("mean_reciprocal_rank"),
+    )

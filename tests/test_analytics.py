@@ -110,3 +110,15 @@ def test_account_problems(spark):
         ("A3", "type_missing"),
         ("A4", "type_missing"),
     ]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_dashboard_ledger_hides_account_numbers(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    found = analytics.dashboard_ledger_job(spark, tables_dir)
+    assert_same(found.drop("account_label"), duck(tables_dir), analytics.DASHBOARD_LEDGER_SQL)
+    ledger = spark.read.parquet(f"{tables_dir}/bank_transactions.parquet").select("transaction_id", "account_id").distinct()
+    pairs = {(r.account_id, r.account_label) for r in ledger.join(found, "transaction_id").collect()}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({label for _, label in pairs})
+    again = analytics.dashboard_ledger_job(spark, tables_dir)
+    assert found.select("account_label").distinct().exceptAll(again.select("account_label").distinct()).isEmpty()

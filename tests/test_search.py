@@ -22,6 +22,7 @@ CASES = [
     ("policy_answer_job", "POLICY_ANSWER_SQL", False),
     ("policy_search_service_job", "POLICY_ANSWER_SQL", False),
     ("policy_sources_job", "POLICY_SOURCES_SQL", False),
+    ("search_quality_job", "SEARCH_QUALITY_SQL", False),
     ("policy_index_build_job", "POLICY_INDEX_BUILD_SQL", False),
     ("term_document_frequency_job", "TERM_DOCUMENT_FREQUENCY_SQL", True),
     ("duplicate_policy_docs_job", "DUPLICATE_POLICY_DOCS_SQL", False),
