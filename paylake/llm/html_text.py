@@ -13,17 +13,22 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Comments and elements without text of their own; tags, where a quote counts after "=" only and a tag
+# without an end takes the rest of the page, as in browsers; declarations.  No part is ever read again.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
+    r"|<(script|style|textarea|title|noscript|template|iframe|svg|select)(?=[\s/>]).*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -31,54 +36,71 @@ BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 CUT = frozenset("nav footer aside form button dialog menu head object canvas audio video".split())
-# Words of class, id, role or label attributes that mark parts around an article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names of classes, ids, roles and labels that mark parts around an article.
 AROUND = frozenset(
     "ad ads adsbox advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disqus footer form gdpr masthead menu menubar modal nav navbar "
     "navigation newsletter notice notices notification popup promo promoted related respond replies reply search share "
     "sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in a name ("site-footer", "comment-list"); any other word makes it
+# a name of its own ("share-prices", "related-work").
+BESIDE = frozenset(
+    "area articles bar block bottom box buttons contact container content copyright email fixed global group icons inner "
+    "item items left legal links list login lower main outer page panel post posts primary privacy reader readers right "
+    "secondary section site slot sticky stories text thread top unit upper user wp wrap wrapper".split()
+)
 # Those of them that mark what readers wrote, which may be longer than the article.
 REPLIES = frozenset("comment comments disqus respond replies reply".split())
 WHOLE = frozenset(("article", "main", "body", "html"))
-# A start tag on the left ends open elements on the right, unless one of the last set stands between.
+# A start tag on the left ends the open elements on the right, up to the nearest other block.
 ENDS = {
-    **{tag: ({"p"}, {"button", "table", "td", "th"}) for tag in BLOCKS - {"tr", "td", "th", "tbody", "thead", "tfoot"}},
-    "li": ({"li", "p"}, {"ul", "ol", "menu"}),
-    "dt": ({"dt", "dd", "p"}, {"dl"}),
-    "dd": ({"dt", "dd", "p"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}),
-    "td": ({"td", "th"}, {"table", "tr"}),
-    "th": ({"td", "th"}, {"table", "tr"}),
+    **dict.fromkeys(BLOCKS - {"tbody", "thead", "tfoot"}, frozenset(("p",))),
+    "li": frozenset(("li", "p")),
+    "dt": frozenset(("dt", "dd", "p")),
+    "dd": frozenset(("dt", "dd", "p")),
+    "tr": frozenset(("tr", "td", "th")),
+    "td": frozenset(("td", "th")),
+    "th": frozenset(("td", "th")),
 }
 
 
 class Node:
-    __slots__ = ("chars", "children", "cut", "items", "link_chars", "link_tags", "parent", "tag", "tags")
+    __slots__ = ("block", "chars", "children", "cut", "items", "link_chars", "link_tags", "parent", "tag", "tags")
 
     def __init__(self, tag: str, parent: Node | None, cut: frozenset[str]):
         self.tag, self.parent, self.cut = tag, parent, cut
+        # The nearest element, itself included, that an implied end tag can't pass.
+        self.block: Node = self if parent is None or tag in BLOCKS or tag == "button" else parent.block
         self.items: list[Node | str] = []
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
-def _around(tag: str, attributes: str, parent: Node) -> frozenset[str]:
-    """What marks an element as surroundings of an article: its tag or words of its attributes."""
+@lru_cache(4096)
+def _marks(name: str) -> frozenset[str]:
+    """The words that make a whole name one of an article's surroundings."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - {""}
+    return AROUND.intersection(words) if words <= AROUND | BESIDE else frozenset()
+
+
+def _around(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """What marks an element as surroundings of an article: its tag or whole names in its attributes."""
     if tag in CUT:
         return frozenset((tag,))
-    if tag in WHOLE:
+    if tag in WHOLE or tag in HEADINGS:
         return frozenset()
     if tag == "header":  # an article's own header holds its title
-        while parent.parent is not None:
-            if parent.tag in ("article", "main"):
-                return frozenset()
-            parent = parent.parent
-        return frozenset((tag,))
-    if not attributes or "=" not in attributes:
+        return frozenset() if in_article else frozenset((tag,))
+    if "=" not in attributes:
         return frozenset()
-    names = " ".join("".join(values) for values in NAMES.findall(attributes))
-    return AROUND.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    found: frozenset[str] = frozenset()
+    for kind, *values in NAMES.findall(attributes):
+        value = "".join(values)
+        for name in value.split() if kind.lower() == "class" else [value]:
+            found |= _marks(name)
+    return found
 
 
 def _cut_surroundings(root: Node) -> None:
@@ -109,6 +131,7 @@ def _cut_surroundings(root: Node) -> None:
 def parse(page: str) -> Node:
     """The page's elements without those around its article; text is kept undecoded."""
     root = node = Node("html", None, frozenset())
+    opened: Counter[str] = Counter()
     at = 0
     for found in TOKEN.finditer(page):
         if found.start() > at:
@@ -118,28 +141,27 @@ def parse(page: str) -> Node:
         if tag is None:
             continue
         tag = tag.lower()
+        last = None  # the outermost element that ends here
+        if found[2]:
+            if opened[tag]:
+                last = node
+                while last.tag != tag:
+                    last = last.parent
+        elif tag in ENDS:
+            block = node.block
+            while block.tag in ENDS[tag]:
+                last, block = block, block.parent.block
+        if last is not None:
+            while node is not last.parent:
+                opened[node.tag] -= 1
+                node = node.parent
         if found[2]:
-            open_node = node
-            while open_node is not None and open_node.tag != tag:
-                open_node = open_node.parent
-            if open_node is not None and open_node.parent is not None:
-                node = open_node.parent
             continue
-        if tag in ENDS:
-            ended, walls = ENDS[tag]
-            open_node, last = node, None
-            while open_node is not None and open_node.tag not in walls:
-                if open_node.tag in ended:
-                    last = open_node
-                elif open_node.tag in BLOCKS:
-                    break
-                open_node = open_node.parent
-            if last is not None and last.parent is not None:
-                node = last.parent
-        new = Node(tag, node, _around(tag, found[4], node))
+        new = Node(tag, node, _around(tag, found[4], opened["article"] + opened["main"] > 0))
         node.items.append(new)
         node.children.append(new)
         if tag not in VOID and not found[4].endswith("/"):
+            opened[tag] += 1
             node = new
     if at < len(page):
         node.items.append(page[at:])
