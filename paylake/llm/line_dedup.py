@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm.components import stored
 from paylake.llm.membership import bitmap, marked
-from paylake.llm.texthash import Texts, group_bounds, grouped, mix, slices
+from paylake.llm.texthash import CONTINUATION, Texts, group_bounds, grouped, mix, slices
 
 COUNTER_BITS = 20
 COUNTERS = 1 << COUNTER_BITS
@@ -48,15 +48,20 @@ WIDE_SIZE = 48
 
 
 class Lines:
-    """The lines with at least ``min_words`` words of a run of texts."""
+    """The lines with at least ``min_words`` words, or ``min_chars`` characters if given, of a run of texts."""
 
-    def __init__(self, texts: Texts, min_words: int):
+    def __init__(self, texts: Texts, min_words: int, min_chars: int | None = None):
         word_starts, word_ends, counts = texts.words
         breaks = np.flatnonzero(texts.data == 10)
         first = np.unique(np.concatenate([np.searchsorted(word_starts, breaks), np.cumsum(counts) - counts]))
         first = first[first < len(word_starts)]
         last = np.append(first[1:], len(word_starts))
         long = last - first >= max(min_words, 1)
+        if min_chars is not None:
+            starts, ends = word_starts[first], word_ends[last - 1]
+            if len(few := np.flatnonzero(~long & (ends - starts >= min_chars))):
+                chars = np.append(0, np.cumsum(~CONTINUATION[texts.data]))
+                long[few] = chars[ends[few]] - chars[starts[few]] >= min_chars
         self.first, self.last = first[long], last[long]
         begin = word_starts[self.first]
         self.text = np.searchsorted(texts.offsets, begin, "right") - 1
@@ -107,13 +112,13 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
 
 
-def occurrences(docs: DataFrame, min_words: int) -> DataFrame:
+def occurrences(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
     """(line, doc_id, number) of every line, and with a null doc_id (counter, null, words counted)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch, texts in slices(batches, "text"):
-            lines = Lines(texts, min_words)
+            lines = Lines(texts, min_words, min_chars)
             np.add.at(counts, (texts.word_hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)[lines.text]
             yield _batch(line=lines.hash, doc_id=ids.astype(np.int64), number=lines.number)
@@ -213,13 +218,23 @@ def _by_group(rows: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("group", "doc_id", "number", "line")
 
 
-def _each_once(table: pa.Table) -> pa.Table:
-    """The first row of each line in each group."""
-    group, line = table["group"].to_numpy(), table["line"].to_numpy()
-    order = np.lexsort((line, group))
-    new = np.ones(len(order), bool)
-    new[1:] = (line[order][1:] != line[order][:-1]) | (group[order][1:] != group[order][:-1])
-    return table if new.all() else table.take(np.sort(order[new]))
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole groups of rows sorted by ``key``, with ``group``: each line once, where it comes first, in that order.
+
+    Most keys belong to one row only and are left out before anything else is done.
+    """
+    low = np.int64(LOW_BITS)
+    keyed = (batch.append_column("group", pa.array(batch["key"].to_numpy() >> low)) for batch in batches)
+    for table in grouped(keyed, ["group"]):
+        bounds = group_bounds(table, ["group"])
+        sizes = np.diff(bounds)
+        table = table.take(np.flatnonzero(np.repeat(sizes > 1, sizes)))
+        group, line, doc_id, number = (table[name].to_numpy() for name in ("group", "line", "doc_id", "number"))
+        order = np.lexsort((number, doc_id, line, group))
+        new = np.ones(len(order), bool)
+        new[1:] = (line[order][1:] != line[order][:-1]) | (group[order][1:] != group[order][:-1])
+        order = order[new]
+        yield table.take(order[np.lexsort((line[order], number[order], doc_id[order], group[order]))])
 
 
 def _partners(table: pa.Table, similarity: float) -> tuple[np.ndarray, ...]:
@@ -268,7 +283,7 @@ def candidates(rows: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in map(_each_once, grouped(batches, ["group"])):
+        for table in _meeting(batches):
             line = table["line"].to_numpy()
             later, earlier, more, crowd = _partners(table, similarity)
             none = pa.nulls(len(later), pa.int64())
@@ -279,7 +294,8 @@ def candidates(rows: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame
 
     names = ["a", "b", "more", "key", "doc_id", "number"]
     schema = "a long, b long, more boolean, key long, doc_id long, number long"
-    found = stored(_by_group(rows).mapInArrow(run, schema), "line-dedup")
+    dealt = rows.repartition(F.shiftright("key", LOW_BITS)).sortWithinPartitions("key")
+    found = stored(dealt.mapInArrow(run, schema), "line-dedup")
     pairs = found.where("b IS NOT NULL").groupBy("a", "b").agg(F.bool_or("more").alias("more"))
     members = found.where("b IS NULL").select("key", F.col("a").alias("line"), "doc_id", "number")
     return pairs, members
@@ -357,13 +373,14 @@ def matched_in_groups(members: DataFrame, unmatched: DataFrame, docs: DataFrame,
     return _by_group(members.join(sets, "line")).mapInArrow(compare, "line long").distinct()
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, min_chars: int = 40) -> DataFrame:
     """(doc_id, numbers): the lines, counted from 0, that are similar to an earlier line.
 
-    Earlier means in a document with a smaller doc_id, or above in the same one.
+    Earlier means in a document with a smaller doc_id, or above in the same one.  Of rows with the
+    same doc_id, equal lines at the same place don't count as copies.  Rows without a doc_id are left out.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    found = stored(occurrences(docs, min_words), "line-dedup")
+    found = stored(occurrences(docs, min_words, min_chars), "line-dedup")
     lines = found.where("doc_id IS NOT NULL")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.select("line", "first", "n"), "line-dedup")
@@ -385,15 +402,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, min_chars: int = 40) -> DataFrame:
     """``docs`` (doc_id, text, any others) without the lines similar to an earlier one, and ``removed_lines``.
 
     Two lines are similar if at least ``similarity`` of their distinct words are common
-    to both.  Lines of fewer than ``min_words`` words are short enough to recur by
-    chance and always stay.  ``removed_lines`` lists the lines taken out, counted from 0;
+    to both.  Lines of fewer than ``min_words`` words are removed only as exact copies, and
+    only from ``min_chars`` characters on, as in scripts without blanks; shorter ones recur
+    by chance and always stay.  ``removed_lines`` lists the lines taken out, counted from 0;
     a column of that name is replaced.  A null text stays null.
     """
-    gone = repeated_lines(docs, similarity, min_words).withColumnRenamed("numbers", "removed_lines")
+    gone = repeated_lines(docs, similarity, min_words, min_chars).withColumnRenamed("numbers", "removed_lines")
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("removed_lines", i.cast("long")))
     joined = docs.drop("removed_lines").join(gone, "doc_id", "left")

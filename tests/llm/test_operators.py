@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -161,6 +162,13 @@ def test_line_dedup(docs, nothing):
     assert dedup_lines(nothing).count() == 0
 
 
+def test_line_dedup_removes_copies_of_long_lines_without_blanks(spark):
+    line, short = "研究人员在报告中指出这一方法能够显著提高系统的整体效率并且降低了运行成本和维护难度同时改善用户体验", "第一章绪论"
+    rows = [(2, f"{line}\n{short}"), (1, f"{short}\n{line}"), (3, line[:-1])]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: f"{short}\n{line}", 2: short, 3: line[:-1]}
+
+
 def test_line_dedup_in_a_crowd_of_half_similar_lines(spark):
     base, rng = words(1, 40), random.Random(5)
     rows = []
@@ -260,6 +268,34 @@ def test_page_text_inside_wrappers_named_like_surroundings(spark):
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(4), "The first long part of it.\nThe second long part of it.")
 
 
+def test_page_text_keeps_headings_and_sections_named_after_their_subject(spark):
+    parts = [
+        ('<h2 id="social-effects">', "Social effects"),
+        ('<h2 id=share-prices class="notice">', "Share prices"),
+        ('<section class="related-work">', "Related work"),
+        ('<p data-id="comments">', "A paragraph with a number of its own."),
+        ("<p title=a\"b>", "One with a stray quote."),
+        ("<p><svg class=icon />", "One after a drawing."),
+    ]
+    around = ["site-footer", "comment-list", "adSlot", "cookie-notice", "social share", "nav_menu"]
+    text = "".join(f"{tag}{words}</{tag[1:].split()[0].split('>')[0]}>" for tag, words in parts)
+    page = f"<article>{text}{''.join(f'<div class="{name}">Elsewhere</div>' for name in around)}</article>"
+    found = html_text.extract_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text
+    assert found.split("\n") == [words for _, words in parts]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<i>", "<i></b>", "<i><p>", '<a b="', "<a b='\">", "<!-", "<script", "<header>", "= <a ="])
+def test_pages_of_broken_tags_take_time_in_proportion(part):
+    def seconds(size: int) -> float:
+        page = part * (size // len(part))
+        start = time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - start
+
+    small = min(seconds(100_000) for _ in range(3))
+    assert seconds(800_000) < 8 * 4 * small + 0.2
+
+
 def test_page_text_of_an_article_that_holds_another(spark):
     inner = "<article>" + "<p>A long paragraph of the report quoted here.</p>" * 5 + "</article>"
     page = f"<main><h1>Site</h1><article><p>Introduction.</p>{inner}<p>Closing words.</p></article></main>"
