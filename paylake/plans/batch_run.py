@@ -79,7 +79,7 @@ def run_batch(
     search_index.write_index(search_index.build_index(policy_files), cfg.index_dir)
 
     def publish_step() -> None:
-        publish(spark, cfg.publish_root, bronze("payments"), bronze("accounts"), ledger).collect()
+        publish(spark, cfg.publish_root, bronze("payments"), bronze("accounts"), ledger, silver, gold)
         if cfg.catalog_database:
             register_lake(
                 spark, cfg.catalog_database, root, cfg.landing_root, ledger_schema=schemas.BANK_TRANSACTIONS
