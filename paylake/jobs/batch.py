@@ -10,7 +10,7 @@ from paylake import schemas
 from paylake.config import run_dir
 from paylake.jobs import _common as c
 from paylake.operators import gold, quality, reports
-from paylake.operators.silver import fraud_alerts, silver_payments
+from paylake.operators.silver import silver_payments
 from paylake.plans.batch_run import BatchConfig, run_batch
 from paylake.plans.medallion import run_medallion
 from paylake.schemas import GOLD_DAILY_VOLUME
@@ -77,8 +77,7 @@ def silver_volume_ranked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each of the three gold models."""
-    models = gold.gold_models(c.silver(spark, tables_dir), c.accounts(spark, tables_dir))
-    return reports.row_counts(models)
+    return reports.gold_row_counts(c.silver(spark, tables_dir), c.accounts(spark, tables_dir))
 
 
 def gold_volume_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,9 +193,7 @@ FROM bank_transactions
 
 
 def _quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    silver = c.silver(spark, tables_dir)
-    checks = quality.default_checks(silver, fraud_alerts(silver), gold.gold_daily_volume(silver))
-    return quality.quality_report(checks)
+    return quality.quality_report(quality.silver_checks(c.silver(spark, tables_dir)))
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

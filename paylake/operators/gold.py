@@ -7,7 +7,7 @@ row per key and map task regardless of skew.  Money is summed exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions import exact_sum
@@ -16,12 +16,13 @@ def _flagged():
     return F.col("fraud_flag") == "Yes"
 
 
-def gold_daily_volume(silver: DataFrame) -> DataFrame:
-    """Per type: txn_count, txn_amount, fraud_count.  Not split by day despite the name."""
+def gold_daily_volume(silver: DataFrame, **more: Column) -> DataFrame:
+    """Per type: txn_count, txn_amount, fraud_count, and ``more`` aggregates by name.  Not split by day despite the name."""
     return silver.groupBy("type").agg(
         F.count(F.lit(1)).alias("txn_count"),
         exact_sum("amount").alias("txn_amount"),
         F.count_if(_flagged()).alias("fraud_count"),
+        *[value.alias(name) for name, value in more.items()],
     )
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.operators.gold import gold_daily_volume
+from paylake.operators.gold import gold_account_balances, gold_daily_volume
 
 VOLUME_COLUMNS = ("type", "txn_count", "txn_amount", "fraud_count")
 
@@ -43,6 +43,18 @@ def row_counts(models: dict[str, DataFrame], name_col: str = "model") -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
+def gold_row_counts(silver: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(model, rows) of the three gold models before any is stored, with one pass over silver.
+
+    The fraud summary has a row for each type of the volume model with a flagged payment.
+    """
+    volume = gold_daily_volume(silver).agg(
+        F.count(F.lit(1)).alias("gold_daily_volume"), F.count_if(F.col("fraud_count") > 0).alias("gold_fraud_summary")
+    )
+    payment_models = volume.unpivot([], ["gold_daily_volume", "gold_fraud_summary"], "model", "rows")
+    return payment_models.unionByName(row_counts({"gold_account_balances": gold_account_balances(accounts)}))
+
+
 def table_preview(silver: DataFrame, limit: int = 50, alerts_only: bool = False) -> DataFrame:
     """First ``limit`` silver payments in payment_id order; filter first when alerts_only.
 

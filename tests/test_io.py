@@ -4,11 +4,14 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylake import schemas
 from paylake.jobs import batch, io
 from paylake.operators import csv_lines
+from paylake.plans.publish import written_rows
 from paylake.sources import changefeed, csv_files, lake, managed, warehouse
+from paylake.sources.lake import write_lake
 from tests.conftest import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -41,6 +44,28 @@ def test_overwrite_with_fewer_rows(spark, sf01, tmp_path):
     assert managed.overwrite_table(accounts.limit(3), "ow_test.t").count() == 3
 
 
+def test_a_table_is_replaced_in_one_step(spark, tmp_path):
+    name = managed.ensure_database(spark, "one_step", f"{tmp_path}/it's") + ".t"
+    managed.overwrite_table(spark.range(5), name)
+    reader = spark.table(name)
+    reader.count()
+    assert sorted(r.id for r in managed.overwrite_table(spark.table(name).where("id > 1"), name).collect()) == [2, 3, 4]
+    assert reader.count() == 5  # planned before, so it still reads the whole old version
+    with pytest.raises(Exception, match="broken"):
+        managed.overwrite_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).alias("id")), name)
+    assert spark.table(name).count() == 3
+    assert managed.overwrite_table(spark.range(2).selectExpr("id", "'x' AS other"), name).columns == ["id", "other"]
+    assert managed.overwrite_table(spark.table(name).limit(1), name).count() == 1
+    spark.sql(f"DROP TABLE {name}")
+    assert managed.overwrite_table(spark.range(3), name).count() == 3
+
+
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    for df, rows in ((spark.range(1000).repartition(7), 1000), (spark.range(5).where("id > 9"), 0), (spark.createDataFrame([], "a int"), 0)):
+        path, counted = written_rows(df, lambda d, n=rows: write_lake(d, str(tmp_path), "x", f"t{n}"))
+        assert counted == rows == spark.read.parquet(path).count()
+
+
 def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     # Made-up member names: padding, accents, commas, quotes, newline, empty string, null.
     rows = [
