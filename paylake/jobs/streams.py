@@ -25,11 +25,14 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _paths(spark: SparkSession, job: str) -> jobs.IngestPaths:
     root = run_dir(spark, job)
-    return jobs.IngestPaths(landing=f"{root}/landing", audit=f"{root}/audit", checkpoints=f"{root}/checkpoints")
+    return jobs.IngestPaths(*(f"{root}/{part}" for part in ("landing", "audit", "checkpoints", "report")))
 
 
 def event_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the log into the hour-folder landing zone, then restart; returns the landed events."""
+    """Stream the log into the hour-folder landing zone, then restart; returns the landed events.
+
+    The counts of records, invalid ones, duplicates and landed events are stored beside them.
+    """
     paths = _paths(spark, "event_stream_ingest")
     for _ in range(RESTARTS):
         jobs.run_ingest(_log(spark, tables_dir), paths)

@@ -2,9 +2,10 @@
 
 All share one front end: decode each record, split off invalid ones, and
 drop redeliveries with a keyed de-duplication on event_id whose state is
-checkpointed.  No watermark is used: redeliveries come days later and late
-events are landed, never dropped, so the state keeps every id seen (in
-RocksDB, off-heap).  Each query then writes to its own sink with its own
+checkpointed.  By default no watermark is used: redeliveries come days later and
+late events are landed, never dropped, so the state keeps every id seen (in
+RocksDB, off-heap).  Where redeliveries are known to end, ingestion takes a
+horizon and forgets older ids.  Each query then writes to its own sink with its own
 checkpoint.
 """
 
@@ -30,10 +31,18 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def unique_valid_events(log: DataFrame) -> DataFrame:
-    """Valid decoded records, each event_id once across all micro-batches and restarts."""
-    decoded = decode_log(log)
-    return decoded.where(F.col("valid")).dropDuplicates(["event_id"])
+def unique_valid_events(log: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Valid decoded records, each event_id once across all micro-batches and restarts.
+
+    With a ``horizon`` such as ``"7 days"``, an id is forgotten once the log's arrival times are
+    that far past it, so the state stops growing.  A redelivery after that counts as a new
+    event.  Event times play no part: late events are kept.  The log must be in order of arrival
+    to within the horizon, as records that lag behind it by more are dropped.
+    """
+    valid = decode_log(log).where(F.col("valid"))
+    if horizon is None:
+        return valid.dropDuplicates(["event_id"])
+    return valid.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark(["event_id"])
 
 
 @dataclass(frozen=True)
@@ -41,10 +50,11 @@ class IngestPaths:
     landing: str
     audit: str
     checkpoints: str
+    report: str | None = None
 
 
 def start_ingest(
-    log: DataFrame, paths: IngestPaths, hour_spread: int = HOUR_SPREAD
+    log: DataFrame, paths: IngestPaths, hour_spread: int = HOUR_SPREAD, horizon: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Land each valid event once as JSON under event-hour folders; audit every record.
 
@@ -58,10 +68,13 @@ def start_ingest(
     replay of many hours then writes few files per folder; a live stream,
     whose micro-batches fall mostly into the current hour, should raise it
     towards the number of writer tasks a batch needs.
+
+    ``horizon`` bounds how long event ids are remembered (``unique_valid_events``).  A
+    checkpoint keeps the choice between a horizon and none.
     """
     spark = log.sparkSession
     use_rocksdb_state(spark)
-    ev = unique_valid_events(log)
+    ev = unique_valid_events(log, horizon)
     landed = spread_by_hour(ev.select(*EVENT_FIELDS, *event_hour_parts(parse_event_ts("event_ts"))), hour_spread)
     q1 = (
         landed.writeStream.format("json")
@@ -87,9 +100,12 @@ def start_ingest(
     return q1, q2
 
 
-def run_ingest(log: DataFrame, paths: IngestPaths, hour_spread: int = HOUR_SPREAD) -> None:
-    for q in start_ingest(log, paths, hour_spread):
+def run_ingest(log: DataFrame, paths: IngestPaths, hour_spread: int = HOUR_SPREAD, horizon: str | None = None) -> None:
+    """Ingest what is new in the log; with ``paths.report``, store the counts of the whole log there."""
+    for q in start_ingest(log, paths, hour_spread, horizon):
         _run(q)
+    if paths.report:
+        ingest_report(log.sparkSession, paths).write.mode("overwrite").json(paths.report)
 
 
 def landed_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:

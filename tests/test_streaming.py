@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 
 from paylake.jobs import streams
+from paylake.schemas import PAYMENT_LOG
 from paylake.streaming import heavy_hitters, jobs
 from paylake.streaming.sources import log_stream
 from tests.conftest import assert_same, duck
@@ -38,7 +41,7 @@ def test_ingest_across_batches_and_restarts(spark, sf01, tmp_path):
     log_dir = tmp_path / "log"
     log_dir.mkdir()
     files = _split_log(f"{sf01}/payment_log.parquet", str(log_dir), 6)
-    paths = jobs.IngestPaths(str(tmp_path / "landing"), str(tmp_path / "audit"), str(tmp_path / "ck"))
+    paths = jobs.IngestPaths(*(str(tmp_path / part) for part in ("landing", "audit", "ck", "report")))
     hv_out, hv_ck = str(tmp_path / "hv"), str(tmp_path / "hv_ck")
     # First half of the files, one file per micro-batch; then a restart with the rest.
     for stage in (files[:3], files[3:]):
@@ -53,9 +56,30 @@ def test_ingest_across_batches_and_restarts(spark, sf01, tmp_path):
     from paylake.jobs.events import EVENT_INGEST_COUNTS_SQL, EVENT_QUARANTINE_SQL
 
     assert_same(jobs.ingest_report(spark, paths), con, EVENT_INGEST_COUNTS_SQL)
+    stored = spark.read.json(paths.report).select("records", "invalid", "duplicates", "landed")
+    assert_same(stored, con, EVENT_INGEST_COUNTS_SQL)
     assert_same(jobs.quarantined(spark, paths), con, EVENT_QUARANTINE_SQL)
 
 
+def test_ids_are_forgotten_beyond_the_horizon(spark, tmp_path):
+    log_dir = str(tmp_path / "log")
+    paths = jobs.IngestPaths(str(tmp_path / "landing"), str(tmp_path / "audit"), str(tmp_path / "ck"))
+    states = []
+    for day in range(12):
+        # Events made up for the test: a new one a day, sent again the next day, and the first one once more at the end.
+        names = [f"e{day}", f"e{max(day - 1, 0)}"] + ["e0"] * (day == 11)
+        at = dt.datetime(2026, 1, 1 + day, 12)
+        rows = [(day * 10 + i, "s", "k", at, f'{{"event_id": "{n}", "event_ts": "2020-01-01T00:00:00Z"}}') for i, n in enumerate(names)]
+        spark.createDataFrame(rows, PAYMENT_LOG).coalesce(1).write.mode("append").parquet(log_dir)
+        landing, audit = jobs.start_ingest(log_stream(spark, log_dir), paths, horizon="2 days")
+        landing.awaitTermination()
+        audit.awaitTermination()
+        states.append(landing.lastProgress["stateOperators"][0]["numRowsTotal"])
+    landed = sorted(r.event_id for r in jobs.landed_events(spark, paths).collect())
+    assert landed == sorted([f"e{day}" for day in range(12)] + ["e0"])
+    assert max(states) <= 5
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_heavy_hitters_within_bounds(spark, request, which):
     tables_dir = request.getfixturevalue(which)
