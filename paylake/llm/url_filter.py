@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.config import run_dir
+
 BLOCK, ALLOW = "block", "allow"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = 1 << 14
@@ -65,7 +67,10 @@ def fit(labelled: DataFrame) -> PipelineModel:
         featuresCol="url_features", probabilityCol="url_odds", rawPredictionCol="url_raw", predictionCol="url_class",
         regParam=0.02, maxIter=30,
     ).fit(hashing.transform(rows).select("url_features", "label").coalesce(1).cache())
-    return PipelineModel([hashing, model])
+    # A model as fitted carries a training summary with the session, which cannot always be sent to tasks.
+    path = run_dir(labelled.sparkSession, "url-classifier")
+    PipelineModel([hashing, model]).write().save(path)
+    return PipelineModel.load(path)
 
 
 def matching_rule(rules: dict[str, str]) -> Column:

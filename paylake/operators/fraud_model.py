@@ -67,9 +67,9 @@ def train(silver: DataFrame, model_path: str, seed: int = 11) -> DataFrame:
     """Fit on the training share, save the model, and report train_rows, test_rows, test_auc."""
     ex = examples(silver).withColumn("_holdout", is_holdout())
     ex = ex.persist()
-    model = _pipeline(seed).fit(ex.where(~F.col("_holdout")))
-    model.write().overwrite().save(model_path)
-    test = model.transform(ex.where(F.col("_holdout")))
+    _pipeline(seed).fit(ex.where(~F.col("_holdout"))).write().overwrite().save(model_path)
+    # A model as fitted carries a training summary with the session, which cannot always be sent to tasks.
+    test = PipelineModel.load(model_path).transform(ex.where(F.col("_holdout")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC").evaluate(test)
     counts = ex.agg(F.count_if(~F.col("_holdout")).alias("train_rows"), F.count_if("_holdout").alias("test_rows"))
     out = counts.select("train_rows", "test_rows", F.lit(float(auc)).alias("test_auc"))

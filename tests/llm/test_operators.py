@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from paylake.config import run_dir
 from paylake.llm import html_text, quality_rules, sharding, url_filter, warc, word_bpe
@@ -75,6 +77,14 @@ def test_url_rules_and_classifier(spark):
     assert got[10][:2] == ("h", "")
 
 
+def test_url_filter_works_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(str(tmp_path / "rows"))
+    assert seen.get == {"rows": 5}
+    pages = spark.createDataFrame([("http://a.example/news",), (None,)], "url string")
+    assert len(url_filter.filter_urls(pages, {}, url_filter.labelled_urls(spark)).collect()) == 2
+
+
 def test_url_classifier_on_held_out_addresses(spark):
     labelled = url_filter.labelled_urls(spark).cache()
     held_out = "pmod(xxhash64(url), 4) = 0"

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paylake.operators import fraud_model
@@ -47,3 +48,13 @@ def test_review_queue_orders_every_alert(spark, sf01, tmp_path):
     keys = [(-r.fraud_score, r.payment_id) for r in rows]
     assert keys == sorted(keys)
     assert fraud_model.model_exists(spark, path) and not fraud_model.model_exists(spark, str(tmp_path / "none"))
+
+
+def test_training_works_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(str(tmp_path / "rows"))
+    assert seen.get == {"rows": 5}
+    columns = {"payment_id": "id", "type": "'TRANSFER'", "amount": "id % 9 * 1000D", "old_balance": "9000D", "new_balance": "0D"}
+    payments = spark.range(400).selectExpr(*[f"{e} AS {c}" for c, e in columns.items()], "1 AS step", "int(id % 9 > 6) AS is_fraud")
+    report = fraud_model.train(payments, str(tmp_path / "model")).first()
+    assert report.train_rows + report.test_rows == 400 and report.test_auc == 1.0
