@@ -13,6 +13,7 @@ from paylake.config import run_dir
 from paylake.jobs import _common as c
 from paylake.jobs.events import DECODED_LOG_SQL
 from paylake.sources.managed import overwrite_table
+from paylake.sources.tables import table_path
 from paylake.streaming import heavy_hitters, jobs, table_stream
 from paylake.streaming.sources import log_stream
 
@@ -20,7 +21,8 @@ RESTARTS = 2
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_stream(spark, tables_dir, glob="payment_log.parquet")
+    # The braces make this a pattern, which Spark's file stream needs to read a table that is one file; a folder works too.
+    return log_stream(spark, table_path(tables_dir, "{payment_log}"), glob="*")
 
 
 def _paths(spark: SparkSession, job: str) -> jobs.IngestPaths:

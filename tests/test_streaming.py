@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -208,3 +209,16 @@ def test_an_alert_keeps_its_smallest_seq_no_in_any_order(spark, tmp_path):
         batch = spark.createDataFrame([(seq_no, *row.values())], schema)
         jobs._alert_writer(out)(batch, batch_id)
     assert [(r.event_id, r.first_seq_no) for r in jobs.fraud_alerts(spark, out).collect()] == [("e", 2)]
+
+
+def test_log_table_may_be_a_folder_of_files(spark, tmp_path):
+    # Events made up for the test; e3 is delivered twice, in different files.
+    schema = pa.schema([("seq_no", pa.int64()), ("shard_id", pa.string()), ("partition_key", pa.string()), ("arrival_ts", pa.timestamp("us", "UTC")), ("payload", pa.string())])
+    arrived = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    (tmp_path / "payment_log.parquet").mkdir()
+    for part, names in enumerate((["e1", "e2", "e3"], ["e3", "e4"])):
+        events = [f'{{"event_id": "{e}", "event_ts": "2026-03-01T09:0{e[1]}:00Z", "type": "DEBIT", "amount": 5.0}}' for e in names]
+        rows = [{"seq_no": 10 * part + i, "shard_id": "s", "partition_key": "k", "arrival_ts": arrived, "payload": e} for i, e in enumerate(events)]
+        pq.write_table(pa.Table.from_pylist(rows, schema), str(tmp_path / "payment_log.parquet" / f"part-{part}.parquet"))
+    assert sorted(r.event_id for r in streams.event_stream_ingest_job(spark, str(tmp_path)).collect()) == ["e1", "e2", "e3", "e4"]
+    assert sum(r.events for r in streams.stream_hourly_volume_job(spark, str(tmp_path)).collect()) == 4
