@@ -10,7 +10,7 @@ from paylake import schemas
 from paylake.jobs import batch, io
 from paylake.operators import csv_lines
 from paylake.plans.publish import written_rows
-from paylake.sources import changefeed, csv_files, lake, managed, warehouse
+from paylake.sources import changefeed, csv_files, lake, landing, managed, warehouse
 from paylake.sources.lake import write_lake
 from tests.conftest import assert_same, duck, rows_of_spark
 
@@ -260,3 +260,18 @@ def test_published_lake_registers_with_its_alerts_and_reports(spark, sf001, tmp_
     fraud = reports.rank_fraud(gold.gold_fraud_summary(clean)).collect()
     assert saved_report(spark, "published_lake", "gold_fraud").collect() == fraud
     assert [tuple(r) for r in saved_report(spark, "published_lake", "stream_volume").collect()] == [("DEBIT", 1, 2.5)]
+
+
+def test_landing_zone_is_read_some_folders_at_a_time(spark, tmp_path, monkeypatch):
+    root, keys = tmp_path / "zone", []
+    for i in range(24):
+        keys.append(["2026/03/0{0}/05/e{1}.json", "2026/04/0{0}/06/e{1}.json", "2026/e{1}.json"][i % 3].format(i % 4 + 1, i))
+    for i, key in enumerate([*keys, "_draft/x.json", "2026/.old/x.json", "2026/03/01/note.txt"]):
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_text(f'{{"event_id": "e{i}", "amount": {i}.5}}\n')
+    reads, read = [], landing._read_objects
+    monkeypatch.setattr(landing, "_read_objects", lambda *a: reads.append(read(*a)) or reads[-1])
+    found = landing.scan_objects(spark, str(root), with_key=True, at_once=8)
+    assert len(reads) > 3 and max(len(r.inputFiles()) for r in reads) < len(keys)
+    assert sorted((r.object_key, r.event_id, r.amount) for r in found.collect()) == sorted((k, f"e{i}", i + 0.5) for i, k in enumerate(keys))
+    assert landing.scan_objects(spark, f"file://{root}").count() == len(keys)
