@@ -16,7 +16,11 @@ decimal sums, so results do not depend on partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +29,9 @@ from paylake.functions import default_stop_words, strip_ws, token_array
 NO_MATCH_ANSWER = "No matching policy found."
 ANSWER_CHARS = 900
 MIN_QUESTION_CHARS = 3
+# Documents and questions that one task compares.
+DOCUMENTS_AT_ONCE = 8192
+QUESTIONS_AT_ONCE = 65_536
 
 
 def ingest_docs(files: DataFrame) -> DataFrame:
@@ -128,6 +135,86 @@ def top_k(scored: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
+def _rounded_exactly(products: np.ndarray) -> int:
+    """Millionths of the sum of ``products``, added and rounded as ``scores`` and ``top_k`` do."""
+    total = sum(Decimal(repr(p)).quantize(Decimal("1e-18"), ROUND_HALF_UP) for p in products.tolist())
+    return int(Decimal(repr(float(total))).quantize(Decimal("1e-6"), ROUND_HALF_UP).scaleb(6))
+
+
+def _best_of_block(k: int):
+    """Function from the vectors of some questions and some documents to each question's k best documents."""
+
+    def best(questions: pa.Table, documents: pa.Table) -> pa.Table:
+        files = documents["file"].combine_chunks().dictionary_encode()
+        order = pc.sort_indices(files.dictionary).to_numpy()
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        terms = documents["term"].combine_chunks().dictionary_encode()
+        by_term = np.argsort(terms.indices.to_numpy(), kind="stable")
+        owner = place[files.indices.to_numpy()][by_term]
+        weight = documents["weight"].to_numpy()[by_term]
+        starts = np.searchsorted(terms.indices.to_numpy()[by_term], np.arange(len(terms.dictionary) + 1))
+
+        known = pc.index_in(questions["term"], value_set=terms.dictionary)
+        asked = questions.append_column("known", known).filter(pc.is_valid(known))
+        ids = asked["question_id"].combine_chunks().dictionary_encode()
+        by_question = np.argsort(ids.indices.to_numpy(), kind="stable")
+        ends = np.cumsum(np.bincount(ids.indices.to_numpy(), minlength=len(ids.dictionary)))
+        known, asked_weight = (asked[c].to_numpy()[by_question] for c in ("known", "weight"))
+
+        n, common, found = len(order), {}, []
+        for question, end in enumerate(ends.tolist()):
+            held = range(ends[question - 1] if question else 0, end)
+            score = np.zeros(n)
+            for i in held:
+                at = slice(starts[known[i]], starts[known[i] + 1])
+                if at.stop - at.start > n // 8:  # a term of many documents: one weight for each document is faster
+                    if known[i] not in common:
+                        common[known[i]] = np.zeros(n)
+                        common[known[i]][owner[at]] = weight[at]
+                    score += asked_weight[i] * common[known[i]]
+                else:
+                    score[owner[at]] += asked_weight[i] * weight[at]
+            millionths = score * 1e6
+            rounded = np.floor(millionths + 0.5).astype(np.int64)
+            # Where the order of adding could decide how a score is rounded, it is added exactly.
+            for doc in np.flatnonzero(np.abs(millionths - np.floor(millionths) - 0.5) < 1e-6):
+                at = [(i, starts[known[i]] + np.flatnonzero(owner[starts[known[i]] : starts[known[i] + 1]] == doc)) for i in held]
+                rounded[doc] = _rounded_exactly(np.concatenate([asked_weight[i] * weight[rows] for i, rows in at]))
+            # Higher scores first, then later file names.
+            key = np.where(score > 0, rounded * n + np.arange(n), -1)
+            top = np.argpartition(key, n - k)[n - k :] if n > k else np.arange(n)
+            top = top[key[top] >= 0]
+            found.append((np.full(len(top), question), top, rounded[top]))
+        question, top, rounded = (np.concatenate(c) if found else np.zeros(0, np.int64) for c in (zip(*found) if found else [()] * 3))
+        columns = [ids.dictionary.take(pa.array(question)), files.dictionary.take(pa.array(order[top])), pa.array(rounded)]
+        return pa.table(columns, ["question_id", "file", "millionths"])
+
+    return best
+
+
+def best_documents(qvec: DataFrame, post: DataFrame, k: int, questions: int, documents: int) -> DataFrame:
+    """(question_id, rank, file) as ``top_k`` of ``scores`` gives them, for very many questions.
+
+    ``scores`` has a row for every question and document that share a term.  Here each task compares
+    a block of questions with a block of documents and returns only the k best of the block.
+    ``questions`` and ``documents`` are their numbers, by which the blocks are cut.
+    """
+    q_blocks, d_blocks = 1 + questions // QUESTIONS_AT_ONCE, 1 + documents // DOCUMENTS_AT_ONCE
+
+    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        return df.select(key, "term", "weight", block.alias(own), every.alias(other))
+
+    asked = dealt(qvec, "question_id", "q_block", q_blocks, "d_block", d_blocks).groupBy("q_block", "d_block")
+    held = dealt(post, "file", "d_block", d_blocks, "q_block", q_blocks).groupBy("q_block", "d_block")
+    id_type = qvec.schema["question_id"].dataType.simpleString()
+    found = asked.cogroup(held).applyInArrow(_best_of_block(k), f"question_id {id_type}, file string, millionths long")
+    order = Window.partitionBy("question_id").orderBy(F.desc("millionths"), F.desc("file"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("question_id", "rank", "file")
+
+
 def answerable(questions: DataFrame, min_chars: int = MIN_QUESTION_CHARS) -> DataFrame:
     """Questions whose stripped text has at least ``min_chars`` characters."""
     return questions.where(F.length(strip_ws("question")) >= min_chars)

@@ -105,7 +105,8 @@ def search_quality(index: SearchIndex, searches: DataFrame, k: int = 10) -> Data
     """
     judged = searches.where(F.col("opened_file").isNotNull()).groupBy("question", "opened_file").agg(F.count("*").alias("n"))
     questions = judged.where(F.col("question").isNotNull()).select(F.col("question").alias("question_id"), "question").distinct()
-    hits, _ = search(index, questions, k)
+    vectors = retrieval.query_vectors(questions, index.vocabulary, index.stop_words)
+    hits = retrieval.best_documents(vectors, index.postings, k, questions.count(), index.documents.count())
     own = hits.select(F.col("question_id").alias("question"), F.col("file").alias("opened_file"), "rank")
     ranked = judged.join(own, ["question", "opened_file"], "left")
 

@@ -3,6 +3,7 @@ import statistics
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylake import schemas
 from paylake.functions import default_stop_words
@@ -162,3 +163,35 @@ def test_weights_and_scores_do_not_depend_on_partitioning(spark, sf01):
         hits, _ = search_index.search(idx, questions.repartition(parts))
         runs.append((sorted(map(tuple, idx.postings.collect())), sorted(map(tuple, hits.collect()))))
     assert runs[0] == runs[1]
+
+
+def test_best_documents_are_the_top_of_all_scores(spark, sf01, monkeypatch):
+    monkeypatch.setattr(retrieval, "DOCUMENTS_AT_ONCE", 12)
+    monkeypatch.setattr(retrieval, "QUESTIONS_AT_ONCE", 60)
+    files = spark.read.parquet(f"{sf01}/policy_docs.parquet")
+    copies = files.unionByName(files.withColumn("file", F.concat(F.lit("copy_"), "file")))
+    index = search_index.build_index(copies)
+    asked = spark.read.parquet(f"{sf01}/policy_questions.parquet")
+    vectors = retrieval.query_vectors(asked, index.vocabulary, index.stop_words)
+    wanted = retrieval.top_k(retrieval.scores(vectors, index.postings), 7).drop("score")
+    found = retrieval.best_documents(vectors, index.postings, 7, asked.count(), copies.count())
+    assert sorted(map(tuple, found.collect())) == sorted((r.question_id, r.rank, r.file) for r in wanted.collect())
+
+
+def test_scores_halfway_between_two_roundings_are_added_exactly(spark):
+    halves = [("a.md", "x", 0.0000005), ("a.md", "y", 0.5), ("b.md", "y", 0.500001), ("c.md", "y", 0.5000004)]
+    postings = spark.createDataFrame(halves, "file string, term string, weight double")
+    vectors = spark.createDataFrame([(1, "x", 1.0), (1, "y", 1.0)], "question_id long, term string, weight double")
+    wanted = retrieval.top_k(retrieval.scores(vectors, postings), 3).select("question_id", "rank", "file").collect()
+    assert retrieval.best_documents(vectors, postings, 3, 1, 3).collect() == wanted
+    assert [r.file for r in wanted] == ["b.md", "a.md", "c.md"]
+
+
+def test_search_quality_makes_no_row_for_every_question_and_document(spark):
+    docs = spark.createDataFrame([(f"d{i:03}.md", f"payment limit {i}") for i in range(300)], "file string, text string")
+    searches = spark.createDataFrame([(f"payment number {i}", f"d{i:03}.md") for i in range(300)], "question string, opened_file string")
+    df = search_index.search_quality(search_index.build_index(docs), searches)
+    with_scores = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [question_id" in line and "file" in line]
+    assert not with_scores
+    row = df.first()
+    assert row.searches == 300 and row.found_top10 >= 10
