@@ -154,6 +154,19 @@ def test_near_duplicates_against_brute_force(spark, sf01):
         assert truth[pair] >= 0.7 and abs(truth[pair] - s) <= 0.1
 
 
+def test_copies_are_paired_without_comparing_each(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = {"a": " ".join(words), "b": " ".join([*words, "end"]), "c": " ".join(words[::-1])}
+    rows = [(f"{name}{i:02}", text) for name, text in texts.items() for i in range(20)]
+    docs = spark.createDataFrame(rows, "file string, text string")
+    sets = near_duplicates.shingle_sets(docs).select("set", "shingles").dropDuplicates(["set"])
+    assert sets.count() == 3 and near_duplicates.candidates(sets, 0.8).count() == 1
+    found = near_duplicates.near_duplicates(docs).collect()
+    files = sorted(file for file, _ in rows)
+    alike = {(a, b): 1.0 if a[0] == b[0] else 58 / 59 for a in files for b in files if a < b and (a[0] == b[0] or "c" not in a + b)}
+    assert len(found) == len(alike) and {(r.file_a, r.file_b): r.similarity for r in found} == alike
+
+
 def test_weights_and_scores_do_not_depend_on_partitioning(spark, sf01):
     files = spark.read.parquet(f"{sf01}/policy_docs.parquet")
     questions = spark.read.parquet(f"{sf01}/policy_questions.parquet")
