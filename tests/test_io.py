@@ -275,3 +275,15 @@ def test_landing_zone_is_read_some_folders_at_a_time(spark, tmp_path, monkeypatc
     assert len(reads) > 3 and max(len(r.inputFiles()) for r in reads) < len(keys)
     assert sorted((r.object_key, r.event_id, r.amount) for r in found.collect()) == sorted((k, f"e{i}", i + 0.5) for i, k in enumerate(keys))
     assert landing.scan_objects(spark, f"file://{root}").count() == len(keys)
+
+
+def test_landing_zone_below_other_folders_is_read_in_portions(spark, tmp_path, monkeypatch):
+    keys = [f"landing/payments/2026/01/0{i % 2 + 1}/0{i % 4}/e{i}.json" for i in range(16)]
+    for key in keys:
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_text('{"event_id": "made up for the test"}')
+    reads, read = [], landing._read_objects
+    monkeypatch.setattr(landing, "_read_objects", lambda *a: reads.append(read(*a)) or reads[-1])
+    found = landing.scan_objects(spark, str(tmp_path), with_key=True, at_once=4)
+    assert sorted(r.object_key for r in found.collect()) == sorted(keys)
+    assert max(len(r.inputFiles()) for r in reads) == 4
