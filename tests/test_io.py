@@ -287,3 +287,17 @@ def test_landing_zone_below_other_folders_is_read_in_portions(spark, tmp_path, m
     found = landing.scan_objects(spark, str(tmp_path), with_key=True, at_once=4)
     assert sorted(r.object_key for r in found.collect()) == sorted(keys)
     assert max(len(r.inputFiles()) for r in reads) == 4
+
+
+def test_rolled_up_landing_zone_has_the_same_rows_in_few_files(spark, tmp_path):
+    # Events made up for the test; the last object is broken on purpose.
+    texts = [f'{{"event_id": "e{i}", "amount": {i}.1, "type": null, "customer_id": "\u00e9 \\" {i}"}}' for i in range(30)] + ["{broken"]
+    for i, text in enumerate(texts):
+        path = tmp_path / "zone" / f"landing/2026/01/01/0{i % 2}/e{i}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    (tmp_path / "zone" / "late.json").write_text('{"event_id": "no hour"}')
+    out = landing.roll_up(spark, str(tmp_path / "zone"), str(tmp_path / "rolled"))
+    rolled = landing._read_objects(spark, out, [out], False)
+    assert sorted(map(str, rolled.collect())) == sorted(map(str, landing.scan_objects(spark, str(tmp_path / "zone")).collect()))
+    assert rolled.count() == 32 and len(rolled.inputFiles()) < 12
