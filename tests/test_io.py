@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from paylake import schemas
@@ -301,3 +302,12 @@ def test_rolled_up_landing_zone_has_the_same_rows_in_few_files(spark, tmp_path):
     rolled = landing._read_objects(spark, out, [out], False)
     assert sorted(map(str, rolled.collect())) == sorted(map(str, landing.scan_objects(spark, str(tmp_path / "zone")).collect()))
     assert rolled.count() == 32 and len(rolled.inputFiles()) < 12
+
+
+def test_names_of_landed_objects_are_not_kept_once_read(spark, tmp_path, monkeypatch):
+    (tmp_path / "e.json").write_text('{"event_id": "e"}')
+    name = "spark.sql.hive.filesourcePartitionFileCacheSize"
+    before, seen, read = spark.conf.get(name), [], DataFrameReader.json
+    monkeypatch.setattr(DataFrameReader, "json", lambda *a, **k: seen.append(spark.conf.get(name)) or read(*a, **k))
+    assert landing.scan_objects(spark, str(tmp_path)).count() == 1
+    assert seen == ["0"] and spark.conf.get(name) == before
