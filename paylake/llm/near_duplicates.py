@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylake.config import setting
 from paylake.llm.components import components, stored
 from paylake.llm.texthash import Texts, group_bounds, grouped, mix, slices, windows
 
@@ -41,6 +42,8 @@ SHARED_ROWS = 16
 # Rows of a bucket that one task searches for further partners, and how many of them a text is first compared with.
 SEARCH_ROWS = 4096
 FIRST_PARTNERS = 4
+# Texts go to the Python workers in batches of this size; Spark's own default can take a few hundred MB of an executor.
+BATCH_BYTES = "4m"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -302,11 +305,13 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     its exact copies only.  Rows with a null doc_id are left out.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    signed = stored(signatures(docs), "near-duplicates")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
-    members = stored(signed.select("doc_id", "digest").join(copies, "digest").select("doc_id", "copy_of"), "near-duplicates")
-    distinct = signed.join(members.where("doc_id = copy_of"), "doc_id", "left_semi")
-    groups = components(linked(distinct, docs, min_similarity))
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        signed = stored(signatures(docs), "near-duplicates")
+        copies = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
+        members = stored(signed.select("doc_id", "digest").join(copies, "digest").select("doc_id", "copy_of"), "near-duplicates")
+        distinct = signed.join(members.where("doc_id = copy_of"), "doc_id", "left_semi")
+        links = linked(distinct, docs, min_similarity)
+    groups = components(links)
     return (
         members.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
         .withColumn("group_id", F.coalesce("root", "copy_of"))

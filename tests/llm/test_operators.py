@@ -12,6 +12,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from paylake.config import run_dir
+from paylake.llm import near_duplicates as near_duplicates_module
 from paylake.llm import html_text, quality_rules, sharding, url_filter, warc, word_bpe
 from paylake.llm.components import components
 from paylake.llm.decontaminate import contaminated
@@ -144,6 +145,14 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_send_texts_in_small_batches(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, seen, stored = spark.conf.get(name), [], near_duplicates_module.stored
+    monkeypatch.setattr(near_duplicates_module, "stored", lambda *a: seen.append(spark.conf.get(name)) or stored(*a))
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string"))
+    assert set(seen) == {near_duplicates_module.BATCH_BYTES} and spark.conf.get(name) == before
+
+
 def test_near_duplicates_that_are_alike_only_through_their_original(spark):
     original, rows = words(9, 200), []
     for i in range(1200):
