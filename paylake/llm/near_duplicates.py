@@ -16,8 +16,8 @@ multisets of linked texts are then compared exactly, and the links that pass are
 followed to groups.
 
 A link that fails may have hidden a better one.  Texts still apart from others of a
-bucket are therefore compared with its best connected member, and then with their
-next likely partners in the whole bucket, more of them each time, until none is left.
+bucket are therefore compared exactly with the whole bucket, inside the tasks, which
+give only the links that join two groups.
 """
 
 from __future__ import annotations
@@ -39,9 +39,8 @@ REGISTERS = BANDS * BAND_ROWS
 # Rows of a bucket that one task links; a larger bucket is dealt over several such parts.
 PART_ROWS = 512
 SHARED_ROWS = 16
-# Rows of a bucket that one task searches for further partners, and how many of them a text is first compared with.
-SEARCH_ROWS = 4096
-FIRST_PARTNERS = 4
+# Shingles of a bucket that one task searches for further partners; the texts of a larger bucket are dealt over several.
+SEARCH_SHINGLES = 1 << 19
 # Texts go to the Python workers in batches of this size; Spark's own default can take a few hundred MB of an executor.
 BATCH_BYTES = "4m"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -103,11 +102,12 @@ def bag_signatures(owners: np.ndarray, hashes: np.ndarray, weights: np.ndarray,
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, sketch, bands): digest of the text, 16 bits per register, a hash per band."""
+    """(doc_id, digest, sketch, bands, size): digest of the text, 16 bits per register, a hash per band, number of shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
-            signature = bag_signatures(*shingles(texts), len(texts)).view(np.uint64)
+            owners, hashes, counts = shingles(texts)
+            signature = bag_signatures(owners, hashes, counts, len(texts)).view(np.uint64)
             sketch = (mix(signature) >> np.uint64(48)).astype(np.uint16)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS)).copy()
             for r in range(BAND_ROWS):
@@ -119,12 +119,14 @@ def signatures(docs: DataFrame) -> DataFrame:
             rows = pa.FixedSizeBinaryArray.from_buffers(
                 pa.binary(2 * REGISTERS), len(texts), [None, pa.py_buffer(np.ascontiguousarray(sketch))]
             )
+            sizes = pa.array(np.bincount(owners, counts, minlength=len(texts)).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["digest"], rows.cast(pa.binary()), bands], ["doc_id", "digest", "sketch", "bands"]
+                [batch["doc_id"], batch["digest"], rows.cast(pa.binary()), bands, sizes],
+                ["doc_id", "digest", "sketch", "bands", "size"],
             )
 
     texts = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"))
-    return texts.mapInArrow(sign, "doc_id long, digest binary, sketch binary, bands array<long>")
+    return texts.mapInArrow(sign, "doc_id long, digest binary, sketch binary, bands array<long>, size long")
 
 
 def spanning_links(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,13 +195,11 @@ def verified(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFr
     """The pairs (u, v) whose texts are at least ``min_similarity`` alike, with that ``similarity``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                piece = batch.slice(start, 256)
-                alike = _overlap(Texts(piece["text_u"]), Texts(piece["text_v"]))
-                keep = pa.array(alike >= min_similarity)
-                rows = [piece["u"], piece["v"], pa.array(alike)]
-                yield pa.RecordBatch.from_arrays(rows, ["u", "v", "similarity"]).filter(keep)
+        for batch, texts in slices(batches, "text_u"):
+            alike = _overlap(texts, Texts(batch["text_v"]))
+            keep = pa.array(alike >= min_similarity)
+            rows = [batch["u"], batch["v"], pa.array(alike)]
+            yield pa.RecordBatch.from_arrays(rows, ["u", "v", "similarity"]).filter(keep)
 
     texts = docs.select("doc_id", "text")
     linked = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
@@ -209,90 +209,112 @@ def verified(pairs: DataFrame, docs: DataFrame, min_similarity: float) -> DataFr
 
 
 def crowded_buckets(signed: DataFrame) -> DataFrame:
-    """(doc_id, bucket) of buckets of three texts or more; the one link of a smaller bucket has been tested."""
-    banded = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    return banded.join(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2"), "bucket").select("doc_id", "bucket")
+    """(doc_id, bucket, size) of buckets of three texts or more; the one link of a smaller bucket has been tested."""
+    banded = signed.select("doc_id", F.explode("bands").alias("bucket"), "size")
+    crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2")
+    return banded.join(crowded, "bucket").select("doc_id", "bucket", "size")
 
 
 def divided_buckets(crowded: DataFrame, alike: DataFrame) -> DataFrame:
-    """(doc_id, bucket, root, home, hub, n) of buckets whose texts the links ``alike`` leave in several groups.
+    """(doc_id, bucket, root, home, parts, places) of buckets whose texts the links ``alike`` leave in several groups.
 
-    ``root`` names the text's group, ``home`` the largest group of the bucket and
-    ``hub`` the bucket's member with most links; ``n`` counts its members.
+    ``root`` names the text's group and ``home`` the largest group of the bucket.  The
+    bucket's texts fill ``parts`` tasks, those outside ``home`` alone ``places`` tasks.
     """
-    links = alike.select(F.explode(F.array("u", "v")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
-    known = components(alike).withColumnRenamed("node", "doc_id").join(links, "doc_id")
-    members = crowded.join(known, "doc_id", "left").select(
-        "doc_id", "bucket", F.coalesce("root", "doc_id").alias("root"), F.coalesce("links", F.lit(0)).alias("links")
-    )
-    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.max(F.struct("links", "doc_id")).alias("best"))
-    divided = groups.groupBy("bucket").agg(
-        F.max(F.struct("n", "root"))["root"].alias("home"),
-        F.max("best")["doc_id"].alias("hub"),
-        F.sum("n").alias("n"),
-        F.count("*").alias("groups"),
+    known = components(alike).withColumnRenamed("node", "doc_id")
+    members = crowded.join(known, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("n", "root", "size"))
+    divided = groups.groupBy("bucket").agg(largest.alias("most"), F.sum("size").alias("size"), F.count("*").alias("groups"))
+    divided = divided.where("groups > 1").select(
+        "bucket",
+        F.col("most.root").alias("home"),
+        F.ceil(F.col("size") / SEARCH_SHINGLES).alias("parts"),
+        F.ceil((F.col("size") - F.col("most.size")) / SEARCH_SHINGLES).alias("places"),
     )
-    return members.drop("links").join(divided.where("groups > 1").drop("groups"), "bucket")
+    return members.drop("size").join(divided, "bucket")
+
+
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """(doc_id, shingles): a hash for each shingle of the text, and another each time that it comes again."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches, "text"):
+            owners, hashes, counts = shingles(texts)
+            again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes = mix(np.repeat(hashes, counts) + again.astype(np.uint64) * GOLDEN)
+            ends = np.cumsum(np.bincount(owners, counts, minlength=len(texts)).astype(np.int64))
+            sets = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
 
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, shingles array<long>")
 
-def further_links(divided: DataFrame, signed: DataFrame, min_estimate: float, partners: int) -> DataFrame:
-    """(u, v, more): likeliest links of every text outside its bucket's largest group to texts of other groups.
 
-    Each part of a bucket gives up to ``partners`` links a text; ``more`` tells that it holds others.
+def joining_links(sets: pa.ListArray, roots: np.ndarray, seeks: np.ndarray, min_similarity: float) -> Iterator[tuple[int, int]]:
+    """Links (row, row) of texts at least ``min_similarity`` alike, each of which joins two of the groups ``roots``.
+
+    Rows that seek are compared with all rows that do not.
+    """
+    sizes = np.diff(sets.offsets.to_numpy())
+    names, ids = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    held, seekers = np.flatnonzero(~seeks), np.flatnonzero(seeks)
+    inside = np.repeat(~seeks, sizes)
+    # The held rows of each shingle, one shingle after the other.
+    order = np.argsort(ids[inside], kind="stable")
+    rows = np.repeat(np.arange(len(held), dtype=np.int32), sizes[held])[order]
+    bounds = np.append(0, np.cumsum(np.bincount(ids[inside], minlength=len(names))))
+    starts = np.append(0, np.cumsum(sizes))
+    group = np.unique(roots, return_inverse=True)[1]
+    for seeker in seekers.tolist():
+        if (group[held] == group[seeker]).all():
+            continue
+        own = ids[starts[seeker] : starts[seeker + 1]]
+        met = [rows[a:b] for a, b in zip(bounds[own].tolist(), bounds[own + 1].tolist(), strict=True)]
+        common = np.bincount(np.concatenate(met), minlength=len(held))
+        alike = np.flatnonzero(common / (sizes[held] + sizes[seeker] - common) >= min_similarity)
+        for other in held[alike].tolist():
+            if group[other] != group[seeker]:
+                yield seeker, other
+                group[group == group[other]] = group[seeker]
+
+
+def further_links(divided: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """(u, v): links that join the groups of a bucket, found by comparing its texts outside the largest group with all.
+
+    A task compares texts itself and gives only links that join two groups, so that
+    a large bucket of texts just below the threshold never becomes pairs.
     """
-    parts = F.ceil(F.col("n") / SEARCH_ROWS)
-    place = F.pmod(F.xxhash64("doc_id", "bucket"), parts)
-    members = divided.select("doc_id", "bucket", "root", F.lit(False).alias("seeks"), place.alias("part"))
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    seekers = divided.where("root != home").select("doc_id", "bucket", "root", F.lit(True).alias("seeks"), everywhere.alias("part"))
-    rows = members.union(seekers).join(signed.select("doc_id", "sketch"), "doc_id")
+    part, place = (F.pmod(F.xxhash64("doc_id", "bucket"), F.col(n)) for n in ("parts", "places"))
+    every_part, every_place = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("parts", "places"))
+    held = divided.select("doc_id", "bucket", "root", F.lit(False).alias("seeks"), part.alias("part"), every_place.alias("place"))
+    outside = divided.where("root != home")
+    seekers = outside.select("doc_id", "bucket", "root", F.lit(True).alias("seeks"), every_part.alias("part"), place.alias("place"))
+    texts = docs.join(divided.select("doc_id").distinct(), "doc_id", "left_semi")
+    members = held.union(seekers).join(shingle_sets(texts), "doc_id")
+    keys = ["bucket", "part", "place"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in grouped(batches, ["bucket", "part"]):
-            bounds = group_bounds(table, ["bucket", "part"])
-            ids, roots, seeks = (table[name].to_numpy() for name in ("doc_id", "root", "seeks"))
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        for table in grouped(batches, keys):
+            bounds = group_bounds(table, keys)
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                inside = start + np.flatnonzero(~seeks[start:end])
-                held, found = sketches[inside], []
-                for seeker in (start + np.flatnonzero(seeks[start:end])).tolist():
-                    same = (held == sketches[seeker]).mean(axis=1)
-                    likely = np.flatnonzero((same >= min_estimate) & (roots[inside] != roots[seeker]))
-                    best = likely[np.lexsort((ids[inside[likely]], -same[likely]))[:partners]]
-                    others = ids[inside[best]]
-                    more = np.full(len(best), len(likely) > partners)
-                    found.append((np.minimum(others, ids[seeker]), np.maximum(others, ids[seeker]), more))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["u", "v", "more"])
+                rows = table.slice(start, end - start)
+                ids, roots, seeks = (rows[name].to_numpy() for name in ("doc_id", "root", "seeks"))
+                links = list(joining_links(rows["shingles"].combine_chunks(), roots, seeks, min_similarity))
+                if links:
+                    pairs = np.sort(ids[np.array(links)], axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
 
-    dealt = rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return dealt.mapInArrow(search, "u long, v long, more boolean").groupBy("u", "v").agg(F.max("more").alias("more"))
+    return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "u long, v long").distinct()
 
 
 def linked(signed: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """Links (u, v) that connect all texts of ``signed`` which a chain of alike texts of common buckets connects."""
     # Four standard deviations of the estimate below the threshold; the exact test follows.
     min_estimate = min_similarity - 4 * (min_similarity * (1 - min_similarity) / REGISTERS) ** 0.5
-    tested = stored(candidate_links(signed, min_estimate), "near-duplicates")
-    alike = stored(verified(tested, docs, min_similarity).select("u", "v"), "near-duplicates")
-    crowded = stored(crowded_buckets(signed), "near-duplicates")
-    partners = 0
-    while True:
-        divided = stored(divided_buckets(crowded, alike), "near-duplicates")
-        if divided.isEmpty():
-            return alike
-        if partners:
-            found = stored(further_links(divided, signed, min_estimate, partners), "near-duplicates")
-            more = not found.where("more").isEmpty()
-        else:
-            ends = F.least("doc_id", "hub").alias("u"), F.greatest("doc_id", "hub").alias("v")
-            found, more = divided.where("root != home AND doc_id != hub").select(*ends).distinct(), True
-        fresh = stored(found.select("u", "v").join(tested, ["u", "v"], "left_anti"), "near-duplicates")
-        tested = tested.union(fresh)
-        alike = alike.union(stored(verified(fresh, docs, min_similarity).select("u", "v"), "near-duplicates"))
-        if not more:
-            return alike
-        partners = partners * 8 or FIRST_PARTNERS
+    likely = candidate_links(signed, min_estimate)
+    alike = stored(verified(likely, docs, min_similarity).select("u", "v"), "near-duplicates")
+    divided = stored(divided_buckets(crowded_buckets(signed), alike), "near-duplicates")
+    return alike.union(stored(further_links(divided, docs, min_similarity), "near-duplicates"))
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators against plain restatements on small tables; all texts and pages here are made up."""
 
 import hashlib
+import itertools
 import os
 import random
 import time
@@ -165,6 +166,31 @@ def test_near_duplicates_that_are_alike_only_through_their_original(spark):
     assert {r.group_id for r in found} == {0} and len(found) == len(rows)
 
 
+def test_near_duplicates_just_below_the_threshold_never_become_pairs(spark, monkeypatch):
+    original, rows = words(9, 200), []
+    for i in range(600):
+        rng, copy = random.Random(i), list(original)
+        for place in (rng.randrange(5, 60), rng.randrange(70, 125), rng.randrange(135, 195)):
+            copy[place] = f"w{i}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(196)} for _, text in rows]
+    group = list(range(len(rows)))
+    for i, j in itertools.combinations(range(len(rows)), 2):
+        if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    written, stored = [], near_duplicates_module.stored
+
+    def counted(df, job):
+        written.append((kept := stored(df, job)).count())
+        return kept
+
+    monkeypatch.setattr(near_duplicates_module, "stored", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+    assert max(written) <= near_duplicates_module.BANDS * len(rows)
+
+
 def test_line_dedup(docs, nothing):
     seen, want = [], {}
     for doc_id, text, *_ in sample():
