@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paylake.config import run_dir
 from paylake.llm import near_duplicates as near_duplicates_module
 from paylake.llm import html_text, quality_rules, sharding, url_filter, warc, word_bpe
@@ -154,6 +155,23 @@ def test_near_duplicates_send_texts_in_small_batches(spark, monkeypatch):
     assert set(seen) == {near_duplicates_module.BATCH_BYTES} and spark.conf.get(name) == before
 
 
+def test_corpus_stages_send_texts_in_small_batches(spark, monkeypatch, tmp_path):
+    name, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before = spark.conf.get(name)
+    spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", lambda _, docs, folder: seen.append(spark.conf.get(name)) or docs)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert seen == [near_duplicates_module.BATCH_BYTES] and spark.conf.get(name) == before
+
+
+def test_corpus_tokens_take_one_python_worker_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenise(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {r.doc_id: r.decoded.split() for r in tokens.collect()} == {1: ["a</w>", "b</w>"], 2: []}
+
+
 def test_near_duplicates_that_are_alike_only_through_their_original(spark):
     original, rows = words(9, 200), []
     for i in range(1200):
